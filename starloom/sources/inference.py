@@ -1,0 +1,79 @@
+"""Column types of delimited files that come without a declared schema."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.operators.profiling import summarize_columns
+from starloom.sources.delimited import CSV, Dialect, read_delimited
+
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\z"
+
+# What a cell can be, as (kind, Spark type, spelling). Among the numbers, and among the times, a
+# later type holds every value of an earlier one.
+_NUMBER_TYPES = [
+    ("integer", "bigint", _INTEGER),
+    ("integer", "decimal(38,0)", _INTEGER),
+    ("number", "double", _NUMBER),
+]
+_TIME_TYPES = [("time", "date", _DATE), ("time", "timestamp_ntz", _TIMESTAMP)]
+_CELL_TYPES = _NUMBER_TYPES + _TIME_TYPES
+
+
+def infer_column_types(cells: DataFrame) -> DataFrame:
+    """Judge each text column by all of its filled cells, in one scan.
+
+    One row per column: ``column_name``, ``position`` from 1, ``kind`` (integer, number, time or
+    text), the narrowest ``data_type`` that holds every value, and ``filled_cells``. A column
+    without values is text.
+    """
+    positions = {name: position for position, name in enumerate(cells.columns, start=1)}
+    ranks = cells.select([_type_rank(F.col(f"`{name}`")).alias(name) for name in positions])
+    summary = summarize_columns(
+        ranks,
+        lambda rank, field: {
+            "position": F.lit(positions[field.name]),
+            "lowest": F.min(rank),
+            "highest": F.max(rank),
+            "filled_cells": F.count(rank),
+        },
+    )
+    unmixed = (F.col("highest") < len(_NUMBER_TYPES)) | (F.col("lowest") >= len(_NUMBER_TYPES))
+    rank = F.when(unmixed, F.col("highest"))
+    kinds, data_types, _ = map(list, zip(*_CELL_TYPES))
+    return summary.select(
+        "column_name",
+        "position",
+        F.coalesce(F.get(F.lit(kinds), rank), F.lit("text")).alias("kind"),
+        F.coalesce(F.get(F.lit(data_types), rank), F.lit("string")).alias("data_type"),
+        "filled_cells",
+    )
+
+
+def read_undeclared(
+    spark: SparkSession, location: str, dialect: Dialect = CSV, as_text: bool = False
+) -> DataFrame:
+    """Read files with names from their header and types from :func:`infer_column_types`.
+
+    ``as_text`` skips the inference pass and leaves every column as text.
+    """
+    cells = read_delimited(spark, location, dialect=dialect)
+    if as_text:
+        return cells
+    one_row_per_column = infer_column_types(cells).collect()
+    return cells.withColumns(
+        {
+            row.column_name: F.col(f"`{row.column_name}`").cast(row.data_type)
+            for row in one_row_per_column
+        }
+    )
+
+
+def _type_rank(cell: Column) -> Column:
+    """Index of the first type that holds the cell, one past the last for text, null if empty."""
+    rank = F.when(cell.isNull(), F.lit(None).cast("int"))
+    for index, (_, data_type, spelling) in enumerate(_CELL_TYPES):
+        rank = rank.when(cell.rlike(spelling) & cell.try_cast(data_type).isNotNull(), index)
+    return rank.otherwise(len(_CELL_TYPES))
