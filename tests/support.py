@@ -2,12 +2,25 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Settings under which a few thousand rows are planned like a table too large to broadcast.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+}
 
 
 def sample_data(name: str) -> str:
@@ -15,6 +28,28 @@ def sample_data(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def frame_of(spark: SparkSession, columns: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A DataFrame of literal rows. A row given as a dict has nulls in the columns it omits."""
+    schema = StructType.fromDDL(columns)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], data_type: str, values: Sequence
+) -> list:
+    """Apply a column function to each of some values."""
+    rows = frame_of(spark, f"value {data_type}", [(value,) for value in values])
+    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+
+
+def write_file(path: Path, *lines: str) -> str:
+    """Write lines to a file, making its folders, and return its location."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows as sorted tuples, with instants as UTC clock times."""
     return _sorted_rows(frame.toArrow())
@@ -54,6 +89,23 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def flood_fill(edges: Iterable[tuple]) -> dict:
+    """The smallest node that each node of a graph is connected to, found by brute force."""
+    neighbours = defaultdict(set)
+    for one, other in edges:
+        neighbours[one].add(other)
+        neighbours[other].add(one)
+    smallest = {}
+    for start in sorted(neighbours):
+        waiting = [start]
+        while waiting:
+            node = waiting.pop()
+            if node not in smallest:
+                smallest[node] = start
+                waiting.extend(neighbours[node])
+    return smallest
+
+
 def _plain_schema(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [
         (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
