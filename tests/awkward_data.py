@@ -84,12 +84,13 @@ def write_tables(source: str, target: Path) -> None:
         rows = table.to_pylist()
         if name == "activity_log":
             by_key = {(r["sessionid"], r["iteminsession"], r["file_date"]): r for r in rows}
-            rows = list(by_key.values())
+            rows = sorted(by_key.values(), key=lambda r: (r["page"] != "Home", not r["userid"]))
+        # The first row stays sound, so that its copies get through every join and filter.
         if name not in ("nation", "region"):
-            _sprinkle(rows, table.schema, ODD_CELLS if name in _TSV_TABLES else ODD_TEXT, chance)
+            odd_text = ODD_CELLS if name in _TSV_TABLES else ODD_TEXT
+            _sprinkle(rows[1:], table.schema, odd_text, chance)
         if name in _TABLES_WITH_COPIES:
-            visits = [row for row in rows if row.get("page") == "Home" and row["userid"] == "10"]
-            rows += [(visits or rows)[0]] * (len(rows) // 2)
+            rows += rows[:1] * (len(rows) // 2)
         chance.shuffle(rows)
         folder = target / f"{name}.parquet"
         folder.mkdir()

@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import itertools
 import math
 import os
 from collections import defaultdict
@@ -89,6 +90,19 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def fail_on_call(monkeypatch, owner: object, name: str, call: int) -> None:
+    """Imitate a stop: the function's given call, counted from 1, raises after doing its work."""
+    function, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*arguments, **keywords):
+        result = function(*arguments, **keywords)
+        if next(calls) == call:
+            raise InterruptedError(name)
+        return result
+
+    monkeypatch.setattr(owner, name, interrupted)
+
+
 def flood_fill(edges: Iterable[tuple]) -> dict:
     """The smallest node that each node of a graph is connected to, found by brute force."""
     neighbours = defaultdict(set)
