@@ -29,6 +29,11 @@ def whole_part(text: Column) -> Column:
     return F.when(is_whole, text.try_cast("bigint")).when(fits, number.try_cast("bigint"))
 
 
+def fits_money(amount: Column) -> Column:
+    """Whether :func:`to_money` gives a value, as a range that a scan can test."""
+    return (amount > -1e16) & (amount < 1e16)
+
+
 def to_money(amount: Column) -> Column:
     """A double rounded half-up to cents, as ``decimal(18,2)``.
 

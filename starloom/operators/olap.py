@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,27 @@ from starloom.operators.reports import stack_labelled
 
 @dataclass(frozen=True)
 class Star:
-    """A fact and its named dimensions. Dimension ``x`` is joined on the column ``x_key``."""
+    """A fact and its named dimensions. Dimension ``x`` is joined on the column ``x_key``.
+
+    Attributes:
+        parents: For a fact whose keys are not checked yet, the table that each key must occur in.
+            A dimension holds only such keys, so joining it makes that check unnecessary.
+    """
 
     fact: DataFrame
     dimensions: Mapping[str, DataFrame]
+    parents: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def joined(self, names: Sequence[str] = ()) -> DataFrame:
+        """The valid facts, aliased ``fact``, joined in the given order to dimensions by name."""
+        rows = self.fact
+        for name, parent in self.parents.items():
+            if name not in names:
+                rows = rows.join(parent, f"{name}_key", "left_semi")
+        rows = rows.alias("fact")
+        for name in names:
+            rows = rows.join(self.dimensions[name].alias(name), f"{name}_key")
+        return rows
 
 
 @dataclass(frozen=True)
@@ -61,10 +78,9 @@ class Cube:
 
     def cells(self) -> DataFrame:
         """One row for each combination of axis values that has facts."""
-        joined = self.star.fact.alias("fact")
-        used = [*self.axes, *(axis for axis, _ in self.restrictions)]
-        for name in dict.fromkeys(axis.split(".")[0] for axis in used if "." in axis):
-            joined = joined.join(self.star.dimensions[name].alias(name), f"{name}_key")
+        restricted_first = [*(axis for axis, _ in self.restrictions), *self.axes]
+        dimensions = [axis.split(".")[0] for axis in restricted_first if "." in axis]
+        joined = self.star.joined(list(dict.fromkeys(dimensions)))
         for axis, values in self.restrictions:
             joined = joined.where(_column(axis).isin(list(values)))
         return joined.groupBy(*[_column(axis).alias(_label(axis)) for axis in self.axes]).agg(
@@ -98,7 +114,7 @@ class Cube:
         )
         return (
             self.cells()
-            .groupingSets([[_label(axis) for axis in kept] for kept in sets.values()], *self._labels)
+            .groupingSets([list(map(_label, kept)) for kept in sets.values()], *self._labels)
             .agg(name_of_set.alias("grouping_set"), self._sum_of_cells)
             .select("grouping_set", *self._labels, self.total)
         )

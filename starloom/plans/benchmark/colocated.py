@@ -53,12 +53,13 @@ def store_together(warehouse: Warehouse, tables: OrderTables) -> None:
 
 def lines_with_products(warehouse: Warehouse) -> DataFrame:
     """Join the stored lines to their products without shuffling either."""
-    lines, products = warehouse.read(DATED_LINES.name), warehouse.read(PRODUCTS.name)
+    lines, products = warehouse.table(DATED_LINES), warehouse.read(PRODUCTS.name)
 
     def folder(rows: DataFrame, best_seller: bool) -> DataFrame:
         return rows.where(F.col("best_seller") == best_seller).drop("best_seller")
 
-    ordinary = folder(lines, False).join(folder(products, False), "product_key")
+    ordinary = folder(lines.read(), False).join(folder(products, False), "product_key")
     # There are fewer best sellers than buckets.
-    best_selling = folder(lines, True).join(F.broadcast(folder(products, True)), "product_key")
+    best_sellers = F.broadcast(folder(products, True))
+    best_selling = folder(lines.read_unbucketed(), True).join(best_sellers, "product_key")
     return ordinary.unionByName(best_selling)

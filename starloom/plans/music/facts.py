@@ -13,6 +13,13 @@ from starloom.sources.tables import TableSpec
 
 PLAY_PAGE = "NextSong"
 
+_STAR_NAMES = {
+    "sessionid": "session_id",
+    "useragent": "user_agent",
+    "firstname": "first_name",
+    "lastname": "last_name",
+}
+
 # The play columns that each rule compares, from the loosest rule to the strictest.
 MATCH_RULES = {
     "title": ["song"],
@@ -31,14 +38,14 @@ SONGPLAYS = TableSpec(
 
 
 def plays_in(events: DataFrame) -> DataFrame:
-    """The events in which a song was played, with the fact's columns added to their own."""
-    return events.where(F.col("page") == PLAY_PAGE).withColumns(
-        {
-            "start_time": to_whole_second(F.col("ts")),
-            "user_id": F.col("userid").cast("string"),
-            "session_id": F.col("sessionid"),
-            "user_agent": F.col("useragent"),
-        }
+    """The events in which a song was played, with only what the star needs, under its names."""
+    return (
+        events.where(F.col("page") == PLAY_PAGE)
+        .withColumns(
+            {"start_time": to_whole_second(F.col("ts")), "user_id": F.col("userid").cast("string")}
+        )
+        .withColumnsRenamed(_STAR_NAMES)
+        .drop("userid", "page", "auth", "method", "status", "registration")
     )
 
 

@@ -18,17 +18,18 @@ def count_annotated(
     posts: DataFrame, annotations: str = "pos", tags: Sequence[str] = PROPER_NOUN_TAGS
 ) -> DataFrame:
     """Count the words that a column of annotations marks with one of the ``tags``."""
-    words = posts.select(F.inline(annotations)).select(
-        F.col("metadata.word").alias("word"), F.col("result").alias("tag")
-    )
-    return _count_tagged(words, tags)
+    wanted = posts.select(F.inline(annotations)).where(F.col("result").isin(list(tags)))
+    return count_values(wanted.select("metadata.word"), "word", "occurrences")
 
 
 def count_in_files(
     spark: SparkSession, posts: str, tagger: Tagger, tags: Sequence[str] = PROPER_NOUN_TAGS
 ) -> DataFrame:
     """Tag the titles in JSON post files and count the words that get one of the ``tags``."""
-    return _count_tagged(tagger(read_posts(spark, posts)), tags)
+    # A filter on the tag would be pushed down and repeat the tagger's expressions, so count instead.
+    occurrences = F.count_if(F.col("tag").isin(list(tags))).alias("occurrences")
+    counts = tagger(read_posts(spark, posts)).groupBy("word").agg(occurrences)
+    return counts.where(F.col("occurrences") > 0)
 
 
 def train_and_save_model(spark: SparkSession, posts: str, model: str) -> None:
@@ -42,7 +43,3 @@ def train_and_save_model(spark: SparkSession, posts: str, model: str) -> None:
 def write_proper_noun_counts(spark: SparkSession, posts: str, model: str, output: str) -> None:
     """Tag JSON posts with a saved model and write their proper-noun counts as new Parquet files."""
     count_in_files(spark, posts, model_tagger(PipelineModel.load(model))).write.parquet(output)
-
-
-def _count_tagged(words: DataFrame, tags: Sequence[str]) -> DataFrame:
-    return count_values(words.where(F.col("tag").isin(list(tags))), "word", "occurrences")

@@ -37,7 +37,7 @@ def train_model(posts: DataFrame) -> PipelineModel | None:
     labelled = posts.where(F.array_size("pos") == F.array_size(title_tokens()))
     examples = _tokens_with_clues(labelled, F.col("pos.result")).dropna(subset="known_tag")
     indexer = StringIndexer(inputCol="known_tag", outputCol="label", stringOrderType="alphabetAsc")
-    tags = indexer.fit(examples)
+    tags = indexer.fit(labelled.select(F.explode("pos.result").alias("known_tag")).dropna())
     if not tags.labels:
         return None
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_CLUE_SLOTS)
@@ -86,15 +86,13 @@ def _tag_with_model(model: PipelineModel | None, posts: DataFrame) -> DataFrame:
 
 def _tokens_with_clues(posts: DataFrame, known_tags: Column) -> DataFrame:
     """One row per token, with what the title alone says about its word class."""
-    title = F.col("data.title")
+    # A capital means little in a title where every word has one, or none does.
+    has_initial = [F.col("data.title").rlike(rf"(^| )\p{{{case}}}") for case in ("Lu", "Ll")]
     titles = posts.select(
         "post_id",
         title_tokens().alias("token"),
         known_tags.alias("known_tag"),
-        # A capital means little in a title where every word has one, or none does.
-        F.concat_ws(
-            "/", title.rlike(r"(^| )\p{Lu}").cast("string"), title.rlike(r"(^| )\p{Ll}").cast("string")
-        ).alias("style"),
+        F.array(*has_initial).cast("string").alias("style"),
     ).withColumn("word", F.transform("token", _without_punctuation))
     count, edge = F.array_size("word"), F.array(F.lit(" "))
     neighbours = [

@@ -1,8 +1,7 @@
 """The normalized order tables. All but ``lineitem`` are unique on their first column."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +52,7 @@ class OrderTables:
     spark: SparkSession
     data_dir: str
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         """One row per order line; ``amount`` is its ``price`` in exact cents."""
         lines = self._read(
@@ -69,7 +68,7 @@ class OrderTables:
         )
         return lines.withColumn("amount", to_money(F.col("price")))
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         """One row per order."""
         return self._read(
@@ -80,7 +79,7 @@ class OrderTables:
             order_total="o_totalprice",
         )
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         """One row per customer."""
         return self._read(
@@ -91,7 +90,7 @@ class OrderTables:
             nation_key="c_nationkey",
         )
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         """One row per product."""
         return self._read(
@@ -104,21 +103,21 @@ class OrderTables:
             retail_price="p_retailprice",
         )
 
-    @property
+    @cached_property
     def stores(self) -> DataFrame:
         """One row per store."""
         return self._read(
             SUPPLIER, store_key="s_suppkey", store_name="s_name", nation_key="s_nationkey"
         )
 
-    @property
+    @cached_property
     def nations(self) -> DataFrame:
         """One row per nation."""
         return self._read(
             NATION, nation_key="n_nationkey", nation="n_name", region_key="n_regionkey"
         )
 
-    @property
+    @cached_property
     def places(self) -> DataFrame:
         """One row per nation, with its region."""
         regions = self._read(REGION, region_key="r_regionkey", region="r_name")

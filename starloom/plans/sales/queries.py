@@ -50,7 +50,7 @@ def sales_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the lines and revenue that building the star loses."""
     tables = OrderTables(spark, data_dir)
-    return star.reconcile(tables, star.sales_fact(tables))
+    return star.reconcile(tables, star.derive_star(tables, AS_OF))
 
 
 def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:

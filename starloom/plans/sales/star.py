@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, date_key_parts
-from starloom.functions.numbers import to_money
+from starloom.functions.numbers import fits_money, to_money
 from starloom.operators.olap import Cube, Star
 from starloom.operators.reports import stack
 from starloom.plans.sales.inputs import OrderTables
@@ -93,41 +93,39 @@ def product_dimension(tables: OrderTables) -> DataFrame:
     return tables.products.withColumn("retail_price", to_money(F.col("retail_price")))
 
 
-def sales_fact(tables: OrderTables) -> DataFrame:
-    """The lines with an amount and a date whose order, customer, product and store all exist."""
-    orders = tables.orders.join(tables.customers, "customer_key", "left_semi")
+def derive_star(tables: OrderTables, as_of: date) -> Star:
+    """The star as plans over the normalized tables; nothing is stored.
+
+    A sale is a line with an amount and a date whose order, customer, product and store all exist.
+    """
     sales = (
-        tables.lines.where(F.col("amount").isNotNull() & F.col("sale_time").isNotNull())
-        .join(tables.products, "product_key", "left_semi")
-        .join(tables.stores, "store_key", "left_semi")
-        .join(orders, "order_key")
-    )
-    return sales.select(
-        "order_key",
-        "line_number",
-        date_key(F.col("sale_time")).alias("date_key"),
-        "customer_key",
-        "product_key",
-        "store_key",
-        F.col("amount").alias("sales_amount"),
+        tables.lines.where(fits_money(F.col("price")) & F.col("sale_time").isNotNull())
+        .withColumn("date_key", date_key(F.col("sale_time")))
+        .join(tables.orders, "order_key")
+        .select(
+            "order_key",
+            "line_number",
+            "date_key",
+            "customer_key",
+            "product_key",
+            "store_key",
+            F.col("amount").alias("sales_amount"),
+        )
     )
-
-
-def derive_star(tables: OrderTables, as_of: date) -> Star:
-    """The star as plans over the normalized tables; nothing is stored."""
     dimensions = {
         "date": date_dimension(tables),
         "customer": customer_dimension(tables, as_of),
         "product": product_dimension(tables),
         "store": store_dimension(tables, as_of),
     }
-    return Star(_with_date_parts(sales_fact(tables)), dimensions)
+    parents = {"customer": tables.customers, "product": tables.products, "store": tables.stores}
+    return Star(_with_date_parts(sales), dimensions, parents)
 
 
 def build_star(warehouse: Warehouse, source: str, as_of: date) -> None:
     """Turn the normalized order tables in a folder into the five tables of the sales star."""
     star = derive_star(OrderTables(warehouse.spark, source), as_of)
-    contents = {FACT_SALES: star.fact}
+    contents = {FACT_SALES: star.joined()}
     contents |= {spec: star.dimensions[name] for name, spec in DIMENSIONS.items()}
     reloads = [partial(warehouse.create(spec).reload, rows) for spec, rows in contents.items()]
     run_together(warehouse.spark, *reloads)
@@ -149,14 +147,14 @@ def store_revenue_cube(warehouse: Warehouse, axes: Sequence[str]) -> None:
     warehouse.replace(REVENUE_CUBE, revenue_cube(read_star(warehouse), axes).subtotals())
 
 
-def reconcile(tables: OrderTables, fact: DataFrame) -> DataFrame:
-    """Compare the lines and revenue of each month in the source with those in the fact."""
+def reconcile(tables: OrderTables, star: Star) -> DataFrame:
+    """Compare the lines and revenue of each month in the source with those in the star."""
     time = F.col("sale_time")
     in_source = tables.lines.groupBy(F.year(time).alias("year"), F.month(time).alias("month")).agg(
         F.count("*").alias("source_lines"), F.sum("amount").alias("source_revenue")
     )
     in_star = (
-        _with_date_parts(fact)
+        star.joined()
         .groupBy("year", "month")
         .agg(F.count("*").alias("star_lines"), F.sum("sales_amount").alias("star_revenue"))
     )

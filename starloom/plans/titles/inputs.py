@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +48,24 @@ class TitleSources:
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> TitleSources:
         """Read the same cells from Parquet tables."""
-        return cls(*[_with_nulls(read_table(spark, data_dir, spec)) for spec in TITLE_TABLES])
+        return cls(*[read_cells(spark, data_dir, spec) for spec in TITLE_TABLES])
+
+    def without(self, title_keys: DataFrame) -> TitleSources:
+        """Leave out some titles, so that nothing is spent on resolving their crews."""
+        unwanted = title_keys.toDF("tconst")
+        return replace(
+            self,
+            titles=self.titles.join(unwanted, "tconst", "left_anti"),
+            crew=self.crew.join(unwanted, "tconst", "left_anti"),
+        )
+
+
+def read_cells(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Read one of the sources from its Parquet table, with missing values as nulls."""
+    return _with_nulls(read_table(spark, data_dir, spec))
 
 
 def _with_nulls(cells: DataFrame) -> DataFrame:
     key, *others = cells.columns
-    return cells.select(key, *[null_if_missing(F.col(name), _MISSING).alias(name) for name in others])
+    values = [null_if_missing(F.col(name), _MISSING).alias(name) for name in others]
+    return cells.select(key, *values)

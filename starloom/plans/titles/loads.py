@@ -6,7 +6,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.merges import insert_ignore
 from starloom.operators.quality import check_columns, enforce
 from starloom.plans.titles.inputs import TitleSources
 from starloom.plans.titles.wide_table import TITLE_DETAILS, title_details
@@ -48,14 +47,16 @@ def load_wide_table(
     return enforce(report) if enforcing else report
 
 
-def add_new_titles(warehouse: Warehouse, details: DataFrame, load_number: int) -> None:
-    """Append the rows of a wide table whose titles are not stored yet, marked with their load."""
-    insert_ignore(
-        warehouse.create(DAILY_TITLES), details.withColumn("load_number", F.lit(load_number))
-    )
+def add_new_titles(warehouse: Warehouse, sources: TitleSources, load_number: int) -> None:
+    """Append the wide rows of the titles that are not stored yet, marked with their load.
+
+    A load that is repeated after a stop therefore adds only what the first attempt did not.
+    """
+    table = warehouse.create(DAILY_TITLES)
+    new = title_details(sources.without(table.read().select("title_key")))
+    table.append(new.withColumn("load_number", F.lit(load_number)))
 
 
 def append_daily(warehouse: Warehouse, source: str, load_number: int) -> None:
     """Add the new titles in the day's four TSV files; stored titles are not rewritten."""
-    details = title_details(TitleSources.from_tsv(warehouse.spark, source))
-    add_new_titles(warehouse, details, load_number)
+    add_new_titles(warehouse, TitleSources.from_tsv(warehouse.spark, source), load_number)

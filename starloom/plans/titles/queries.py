@@ -1,22 +1,25 @@
 """Title reports and loads over the Parquet tables in a folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import parse_integer
 from starloom.functions.text import comma_list
 from starloom.operators.normal_forms import extract_lookup, split_items, unnest
 from starloom.plans.titles import loads, questions
-from starloom.plans.titles.inputs import TitleSources
-from starloom.plans.titles.wide_table import describe_titles, resolve_crew, title_details
+from starloom.plans.titles.inputs import TITLE_BASICS, TitleSources, read_cells
+from starloom.plans.titles.wide_table import crew_lists, describe_titles, title_details
 from starloom.session import run_together
 from starloom.sources import paths
-from starloom.sources.scratch import cached, scratch_folder
+from starloom.sources.scratch import scratch_folder
 from starloom.sources.warehouse import Warehouse
 
 
 def title_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags and counts for every title, including two that the wide table leaves out."""
-    return describe_titles(TitleSources.from_parquet(spark, data_dir).titles).select(
+    return describe_titles(read_cells(spark, data_dir, TITLE_BASICS)).select(
         "title_key", "is_tv_episode", "is_adult", "num_of_genres", "has_ended", "release_year"
     )
 
@@ -24,7 +27,7 @@ def title_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_crew_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crew list as names in credit order, with how many of its ids are known."""
     sources = TitleSources.from_parquet(spark, data_dir)
-    return resolve_crew(sources.crew, sources.names).where(F.col("listed") > 0)
+    return crew_lists(sources.crew, sources.names)
 
 
 def title_search(spark: SparkSession, data_dir: str, text: str = "drumel thavir") -> DataFrame:
@@ -39,7 +42,7 @@ def top_rated_thrillers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of movies released in each year."""
-    titles = TitleSources.from_parquet(spark, data_dir).titles
+    titles = read_cells(spark, data_dir, TITLE_BASICS)
     return questions.count_movies_by_year(describe_titles(titles))
 
 
@@ -53,10 +56,10 @@ def title_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_daily_append(spark: SparkSession, data_dir: str, recent_from: int = 2015) -> DataFrame:
     """Load the back catalogue, then all titles twice, and show which load added each title."""
     warehouse = Warehouse.temporary(spark)
-    with cached(_details(spark, data_dir)) as details:
-        back_catalogue = details.where(F.col("release_year") < recent_from)
-        for number, offered in enumerate([back_catalogue, details, details], start=1):
-            loads.add_new_titles(warehouse, offered, number)
+    sources = TitleSources.from_parquet(spark, data_dir)
+    older = sources.titles.where(parse_integer(F.col("startyear")) < recent_from)
+    for number, offered in enumerate([replace(sources, titles=older), sources, sources], start=1):
+        loads.add_new_titles(warehouse, offered, number)
     stored = warehouse.read(loads.DAILY_TITLES.name)
     return stored.select("title_key", "primary_title", "release_year", "load_number")
 
@@ -91,7 +94,7 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flat_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TitleSources.from_parquet(spark, data_dir).titles.select(
+    return read_cells(spark, data_dir, TITLE_BASICS).select(
         F.col("tconst").alias("title_key"),
         F.col("primarytitle").alias("primary_title"),
         F.col("titletype").alias("title_type"),

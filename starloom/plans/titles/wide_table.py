@@ -44,45 +44,51 @@ def describe_titles(titles: DataFrame) -> DataFrame:
     )
 
 
-def resolve_crew(crew: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per title and role, with the ids ``listed``, those ``resolved``, and their ``names``.
+def describe_crews(crew: DataFrame, names: DataFrame) -> DataFrame:
+    """For each crew row and role: ``has_<role>``, ``num_<role>``, ``known_<role>`` and the names.
 
-    ``names`` holds the first five in credit order. It is empty if no id is known, and null for a
-    role without a list. A group here is a single cell's list, so it is as small as its input row.
+    Column ``<role>`` holds the first five known names in credit order. It is empty if no id is
+    known, and null without a list. A title's group is never larger than its own input row.
     """
-    credits = crew.unpivot("tconst", list(CREW_ROLES), "crew_role", "ids").select(
+    credits = crew.unpivot("tconst", list(CREW_ROLES), "role", "ids").select(
         F.col("tconst").alias("title_key"),
-        "crew_role",
+        "role",
         F.posexplode_outer(comma_list(F.col("ids"))).alias("place", "nconst"),
     )
-    named = F.when(F.col("primaryname").isNotNull(), F.struct("place", "primaryname"))
-    first_names = F.slice(F.sort_array(F.collect_list(named)), 1, _NAMES_SHOWN)["primaryname"]
+
+    def summary(role: str) -> list[Column]:
+        is_listed = (F.col("role") == role) & F.col("place").isNotNull()
+        is_known = is_listed & F.col("primaryname").isNotNull()
+        known = F.collect_list(F.when(is_known, F.struct("place", "primaryname")))
+        first_names = F.slice(F.sort_array(known), 1, _NAMES_SHOWN)["primaryname"]
+        listed = F.count_if(is_listed).cast("int")
+        return [
+            (listed > 0).alias(f"has_{role}"),
+            listed.alias(f"num_{role}"),
+            F.array_size(known).alias(f"known_{role}"),
+            F.when(listed > 0, F.array_join(first_names, ", ")).alias(role),
+        ]
+
     return (
         credits.join(names, "nconst", "left")
-        .groupBy("title_key", "crew_role")
-        .agg(
-            F.count("place").cast("int").alias("listed"),
-            F.count("primaryname").cast("int").alias("resolved"),
-            F.when(F.count("place") > 0, F.array_join(first_names, ", ")).alias("names"),
-        )
+        .groupBy("title_key")
+        .agg(*[column for role in CREW_ROLES for column in summary(role)])
     )
 
 
-def describe_crews(crew: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per title that has a crew row, with each role's names, presence and size."""
-
-    def of_role(role: str, column: str) -> Column:
-        return F.first(F.when(F.col("crew_role") == role, F.col(column)), ignorenulls=True)
-
-    return (
-        resolve_crew(crew, names)
-        .groupBy("title_key")
-        .agg(
-            *[of_role(role, "names").alias(role) for role in CREW_ROLES],
-            *[(of_role(role, "listed") > 0).alias(f"has_{role}") for role in CREW_ROLES],
-            *[of_role(role, "listed").alias(f"num_{role}") for role in CREW_ROLES],
+def crew_lists(crew: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per crew list, with the ids ``listed``, those ``resolved``, and the first ``names``."""
+    lists = [
+        F.struct(
+            F.lit(role).alias("crew_role"),
+            F.col(f"num_{role}").alias("listed"),
+            F.col(f"known_{role}").alias("resolved"),
+            F.col(role).alias("names"),
         )
-    )
+        for role in CREW_ROLES
+    ]
+    by_role = describe_crews(crew, names).select("title_key", F.inline(F.array(*lists)))
+    return by_role.where(F.col("listed") > 0)
 
 
 def title_details(sources: TitleSources) -> DataFrame:

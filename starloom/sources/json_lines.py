@@ -1,14 +1,17 @@
 """JSON-lines files, read directly or staged field by field."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Every ``*.json`` file at any depth counts; marker files and folder names do not.
 TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
+_JSON_PATH = re.compile(r"\$(\.(?P<dotted>[^.\[]+)|\['(?P<bracketed>[^']+)'\])(?P<deeper>.*)")
+
 
 def read_json_tree(
     spark: SparkSession, location: str | Sequence[str], schema: StructType | str | None = None
@@ -29,32 +32,29 @@ def fields_by_name(
     spark: SparkSession, location: str | Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """One text column per name, from the top-level key that equals it in any letter case."""
+    lines = spark.read.options(**TREE_OPTIONS).text(location).where(F.trim("value") != "")
     record = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
-    parsed = (
-        _records(spark, location)
-        .select(record.alias("record"))
-        .select(
-            F.transform(F.map_keys("record"), lambda key: F.lower(key)).alias("keys"),
-            F.map_values("record").alias("values"),
-        )
-    )
-    return parsed.select(
-        [
-            F.get("values", (F.array_position("keys", name.lower()) - 1).cast("int")).alias(name)
-            for name in columns
-        ]
-    )
+    parsed = lines.select(F.transform_keys(record, lambda key, _: F.lower(key)).alias("record"))
+    return parsed.select([F.col("record")[name.lower()].alias(name) for name in columns])
 
 
 def fields_by_path(
     spark: SparkSession, location: str | Sequence[str], json_paths: Mapping[str, str]
 ) -> DataFrame:
-    """One text column per entry of a mapping such as ``{"city": "$.address.city"}``."""
-    parsed = _records(spark, location).select(F.parse_json("value").alias("record"))
-    return parsed.select(
-        [F.variant_get("record", path, "string").alias(name) for name, path in json_paths.items()]
-    )
-
+    """One text column per entry of a mapping such as ``{"city": "$.address.city"}``.
 
-def _records(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
-    return spark.read.options(**TREE_OPTIONS).text(location).where(F.trim("value") != "")
+    The reader picks out the top-level keys in one parse. Only a path that leads deeper has its
+    part of the record parsed again.
+    """
+    top_level_keys, fields = {}, []
+    for name, path in json_paths.items():
+        steps = _JSON_PATH.fullmatch(path)
+        if not steps:
+            raise ValueError(f"Column {name} needs a path like $.key or $['key'], not {path}")
+        key = steps["dotted"] or steps["bracketed"]
+        top_level_keys[key] = StructField(key, StringType())
+        value = F.col(f"`{key}`")
+        if steps["deeper"]:
+            value = F.get_json_object(value, "$" + steps["deeper"])
+        fields.append(value.alias(name))
+    return read_json_tree(spark, location, StructType([*top_level_keys.values()])).select(fields)

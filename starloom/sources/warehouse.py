@@ -120,6 +120,11 @@ class Table:
         """The current rows, with the columns in declared order."""
         return self.warehouse.read(self.name).select(*self.spec.column_names)
 
+    def read_unbucketed(self) -> DataFrame:
+        """Like :meth:`read`, but always split into tasks by size and never by bucket."""
+        files = self.spark.read.schema(self.spec.schema).parquet(self.location)
+        return files.select(*self.spec.column_names)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
         self._laid_out(rows).write.insertInto(self.identifier)
@@ -184,6 +189,10 @@ class SwappedTable(Table):
         super().__init__(warehouse, spec)
         self._copies = [Table(warehouse, spec, f"{spec.name}__{side}") for side in "ab"]
 
+    @property
+    def location(self) -> str:
+        return self._live().location
+
     def create(self) -> None:
         for copy in self._copies:
             copy.create()
