@@ -23,7 +23,7 @@ _CELL_TYPES = _NUMBER_TYPES + _TIME_TYPES
 
 
 def infer_column_types(cells: DataFrame) -> DataFrame:
-    """Judge each text column by all of its filled cells, in one scan.
+    """Type each text column by all of its filled cells, in one scan.
 
     One row per column: ``column_name``, ``position`` from 1, ``kind`` (integer, number, time or
     text), the narrowest ``data_type`` that holds every value, and ``filled_cells``. A column

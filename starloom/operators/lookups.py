@@ -6,9 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.merges import first_per_key
 from starloom.operators.ordering import number_rows
-from starloom.operators.skew import reshuffled
 from starloom.sources.tables import TableSpec
 from starloom.sources.warehouse import Table
 
@@ -34,13 +32,6 @@ def look_up(table: Table, *values: object) -> DataFrame:
     return number_rows(found, "position", key).orderBy("position")
 
 
-def first_match(
-    rows: DataFrame, candidates: DataFrame, on: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Give every row the first candidate that equals it in ``on``, or nulls if there is none."""
-    return rows.join(reshuffled(first_per_key(candidates, on, order_by)), list(on), "left")
-
-
 def join_in_role(
     rows: DataFrame, dimension: DataFrame, key: str, role: str, required: bool
 ) -> DataFrame:

@@ -31,12 +31,12 @@ def insert_ignore(table: Table, batch: DataFrame, order_by: Sequence[str] = ())
     key = _key_of(table)
     offered = batch.dropna(subset=key)
     offered = first_per_key(offered, key, order_by) if order_by else offered.dropDuplicates(key)
-    table.append(offered.join(table.read().select(*key), key, "left_anti"))
+    table.append(offered.join(table.read_unbucketed().select(*key), key, "left_anti"))
 
 
 def insert_new_rows(table: Table, batch: DataFrame) -> None:
     """Append the distinct rows that a table without a key lacks; nulls count as equal."""
-    table.append(table.spec.conform(batch).distinct().subtract(table.read()))
+    table.append(table.spec.conform(batch).distinct().subtract(table.read_unbucketed()))
 
 
 def upsert_rows(
@@ -53,7 +53,7 @@ def upsert_rows(
         batch = batch.withColumn(count_in, F.lit(1))
         tallies.append(count_in)
     offered = table.spec.conform(batch.dropna(subset=key)).withColumn("_is_new", F.lit(True))
-    both = table.read().withColumn("_is_new", F.lit(False)).unionByName(offered)
+    both = table.read_unbucketed().withColumn("_is_new", F.lit(False)).unionByName(offered)
     table.reload(_one_per_key(both, key, [*order_by, "_is_new"], F.max_by, summed=tallies))
 
 
@@ -72,7 +72,7 @@ def upsert_columns(
     updated = [*update, "last_seen"]
     kept = [name for name in table.spec.column_names if name not in key + updated]
     merged = (
-        table.read()
+        table.read_unbucketed()
         .unionByName(table.spec.conform(offered))
         .groupBy(*key)
         .agg(

@@ -13,7 +13,10 @@ from starloom.operators.reports import stack_labelled
 
 
 class QualityError(ValueError):
-    """Data failed a check that was enforced."""
+    """Data failed checks that were enforced."""
+
+    def __init__(self, failures: Sequence[str]):
+        super().__init__("Failed checks: " + "; ".join(failures))
 
 
 def enforce(report: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def enforce(report: DataFrame) -> DataFrame:
         for check in report.where(~F.col("passed")).drop("passed").collect()
     ]
     if failures:
-        raise QualityError("Failed checks: " + "; ".join(failures))
+        raise QualityError(failures)
     return report
 
 
@@ -33,6 +36,13 @@ def check_has_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled(counts, "table_name").withColumn("passed", F.col("row_count") > 0)
 
 
+def require_rows(tables: Mapping[str, DataFrame]) -> None:
+    """The gate of :func:`check_has_rows`, reading one row of each table rather than all files."""
+    empty = [f"table_name={name}, row_count=0" for name, rows in tables.items() if rows.isEmpty()]
+    if empty:
+        raise QualityError(empty)
+
+
 def check_columns(
     rows: DataFrame, not_null: Sequence[str] = (), non_negative: Sequence[str] = ()
 ) -> DataFrame:

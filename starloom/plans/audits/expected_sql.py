@@ -72,7 +72,7 @@ CHECK_UNIQUE_KEYS = " UNION ALL ".join(
         _unique_key("event", "SELECT sessionid, iteminsession FROM activity_log"),
         _unique_key(
             "play_id",
-            "SELECT sessionid, floor(ts / 1000) AS second FROM activity_log WHERE page = 'NextSong'",
+            "SELECT sessionid, floor(ts / 1000) AS sec FROM activity_log WHERE page = 'NextSong'",
         ),
         _unique_key("song", "SELECT song_id FROM song_catalog"),
         _unique_key("song_match", "SELECT title, artist_name, duration FROM song_catalog"),

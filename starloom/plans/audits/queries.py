@@ -12,13 +12,13 @@ from starloom.operators import profiling
 from starloom.operators.quality import check_foreign_key, check_has_rows, check_unique_key
 from starloom.operators.reports import stack
 from starloom.plans.bikes.tables import BIKE_STATIONS, BIKE_TRIPS
-from starloom.plans.cities.queries import CITY_POINTS
+from starloom.plans.cities.files import CITY_POINTS
 from starloom.plans.music.facts import plays_in
 from starloom.plans.music.inputs import ACTIVITY_LOG, SONG_CATALOG
 from starloom.plans.posts.fields import FORUM_POSTS
 from starloom.plans.reviews.columnar import PRODUCT_REVIEWS
 from starloom.plans.titles.inputs import TITLE_TABLES, TitleSources
-from starloom.plans.weblogs.queries import ACCESS_LOG
+from starloom.plans.weblogs.parsing import ACCESS_LOG
 from starloom.sources.tables import read_table
 
 INPUT_TABLES = (

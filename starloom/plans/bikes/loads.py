@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import reload_checked, roomy_schema
-from starloom.operators.quality import check_has_rows, enforce
+from starloom.operators.quality import check_has_rows, enforce, require_rows
 from starloom.operators.reports import stack
 from starloom.plans.bikes.tables import MONTHLY_TRIPS, STATIONS, TRIPS
 from starloom.session import run_together
@@ -75,12 +75,12 @@ def backfill(warehouse: Warehouse, template: str, first_month: date, last_month:
         locations = [location for found in files.values() for location in found]
         trips = read_delimited(spark, locations, TRIPS.schema, recursive=True)
         table.replace_partitions(trips.withColumn("file_month", paths.file_month()), files)
-    enforce(check_has_rows({table.name: table.read()}))
+    require_rows({table.name: table.read()})
     return monthly_summary(table.read())
 
 
 def monthly_summary(trips: DataFrame) -> DataFrame:
-    """For each month's file: its trips, the distinct and the late ones, and their total duration."""
+    """For each month's file: its trips, the distinct and the late ones, and their duration."""
     month = F.col("file_month")
     return trips.groupBy(F.year(month).alias("year"), F.month(month).alias("month")).agg(
         F.count("*").alias("trips"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import null_if_missing
 from starloom.operators.lookups import join_in_role
-from starloom.operators.quality import check_has_rows, enforce
+from starloom.operators.quality import require_rows
 from starloom.operators.reports import group_facts, stack_labelled
 from starloom.plans.bikes.loads import reload_all_trips
 from starloom.plans.bikes.tables import STATIONS, TRIPS
@@ -49,7 +49,7 @@ def store_group_facts(
 
 def rebuild_trip_facts(warehouse: Warehouse, trips: str) -> None:
     """Reload the trips from CSV files, stop if there are none, and store each bike's durations."""
-    enforce(check_has_rows({TRIPS.name: reload_all_trips(warehouse, trips)}))
+    require_rows({TRIPS.name: reload_all_trips(warehouse, trips)})
     store_group_facts(warehouse, TRIPS.name, TRIP_FACTS, "bikeid", "tripduration")
 
 

@@ -7,13 +7,22 @@ from starloom.functions.numbers import parse_fraction
 from starloom.session import run_together
 from starloom.sources import paths
 from starloom.sources.delimited import read_delimited, write_delimited
+from starloom.sources.tables import TableSpec
+
+CITY_POINTS = TableSpec(
+    "city_points",
+    """
+    id BIGINT, name STRING, coords STRING, start_year INT, url_name STRING, country STRING,
+    country_state STRING
+    """,
+)
 
 IN_FOLDERS = "in_folders"
 BALANCED = "balanced"
 
 
 def point_coordinates(point: Column) -> dict[str, Column]:
-    """The ``longitude`` and ``latitude`` in text like ``POINT(4.9 52.4)``; null where unreadable."""
+    """The ``longitude`` and ``latitude`` in text like ``POINT(4.9 52.4)``, or nulls."""
     pieces = F.split(F.regexp_extract(point, r"\A[^(]*\(([^)]*)\)", 1), " ")
     return {
         "longitude": parse_fraction(F.get(pieces, 0)),

@@ -5,15 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.lookups import translate
-from starloom.sources.tables import TableSpec, read_table
-
-CITY_POINTS = TableSpec(
-    "city_points",
-    """
-    id BIGINT, name STRING, coords STRING, start_year INT, url_name STRING, country STRING,
-    country_state STRING
-    """,
-)
+from starloom.plans.cities.files import CITY_POINTS
+from starloom.sources.tables import read_table
 
 # Country names and the codes that reports show for them.
 COUNTRY_CODES = {"Netherlands": "NL", "Germany": "DE", "France": "FR", "United States": "USA"}

@@ -31,7 +31,10 @@ def estimate_listeners(plays: DataFrame) -> DataFrame:
     daily = (
         plays.where(is_filled(F.col("user_id")))
         .groupBy(utc_clock(F.col("start_time")).cast("date").alias("day"))
-        .agg(F.count("*").alias("plays"), F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("ids"))
+        .agg(
+            F.count("*").alias("plays"),
+            F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("listeners"),
+        )
     )
     day = F.col("day").cast("string")
     periods = F.array(day, F.substring_index(day, "-", 2), F.lit("all"))
@@ -40,7 +43,7 @@ def estimate_listeners(plays: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("plays").alias("plays"),
-            F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("listeners_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("listeners_estimate"),
         )
     )
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.user_code import SqlFunction, run_sql
 from starloom.operators.ranking import count_values, most_frequent
+from starloom.operators.skew import reshuffled
 from starloom.plans.listening import audience, journeys
-from starloom.plans.music.facts import plays_in, with_first_song
+from starloom.plans.music.facts import first_songs, plays_in, with_song
 from starloom.plans.music.inputs import ACTIVITY_LOG, SONG_CATALOG
 from starloom.sources.tables import read_table
 
@@ -66,8 +67,8 @@ def song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_songs_by_month(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most played catalogue songs of each month and plan."""
     plays = plays_in(_events(spark, data_dir))
-    records = read_table(spark, data_dir, SONG_CATALOG)
-    return audience.monthly_chart(with_first_song(plays, records), k)
+    songs = first_songs(read_table(spark, data_dir, SONG_CATALOG))
+    return audience.monthly_chart(with_song(plays, reshuffled(songs)), k)
 
 
 def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:

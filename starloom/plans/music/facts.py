@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import to_whole_second, utc_clock
-from starloom.operators.lookups import first_match
+from starloom.operators.merges import first_per_key
 from starloom.sources.tables import TableSpec
 
 PLAY_PAGE = "NextSong"
@@ -74,10 +74,15 @@ def hashed_plays(plays: DataFrame, records: DataFrame) -> DataFrame:
     return identified.join(_as_played(records), _FULL_MATCH, "left")
 
 
-def with_first_song(plays: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the ids of the fully matching record with the smallest song id, or nulls."""
+def first_songs(records: DataFrame) -> DataFrame:
+    """For each title, artist and length, the ids of the record with the smallest song id."""
     songs = _as_played(records).dropna(subset="song_id")
-    return first_match(plays, songs, _FULL_MATCH, order_by=["song_id", "artist_id"])
+    return first_per_key(songs, _FULL_MATCH, order_by=["song_id", "artist_id"])
+
+
+def with_song(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Give each play the ids of its entry in :func:`first_songs`, or nulls."""
+    return plays.join(songs, _FULL_MATCH, "left")
 
 
 def audit_match_rules(plays: DataFrame, records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from starloom.operators.ranking import count_values
 from starloom.operators.reports import stack_labelled
 from starloom.plans.music import dimensions
 from starloom.plans.music.dimensions import CURRENT_USERS, TIME
-from starloom.plans.music.facts import plays_in, with_first_song
+from starloom.plans.music.facts import first_songs, plays_in, with_song
 from starloom.plans.music.inputs import CATALOG_ORDER, read_songs_in_order, stream_events
 from starloom.session import run_together
 from starloom.sources.file_streams import load_batches
@@ -85,12 +85,12 @@ def load_logs(warehouse: Warehouse, logs: str, files_per_batch: int = 10_000) ->
     table = warehouse.table
     fact = table(SONGPLAYS)
     names = table(ARTISTS).read().select("artist_id", F.col("name").alias("artist_name"))
-    stored_songs = table(SONGS).read().join(names, "artist_id")
+    songs = materialize(first_songs(table(SONGS).read().join(names, "artist_id")))
 
     def load(plays: DataFrame, batch_id: int) -> None:
         in_batch = plays.withColumn("batch_id", F.lit(batch_id))
         accepted, rejected = split_rejected(in_batch, SONGPLAYS, empty_is_missing=True)
-        numbered = with_first_song(accepted, stored_songs).withColumn(
+        numbered = with_song(accepted, songs).withColumn(
             "songplay_id", F.monotonically_increasing_id() + _first_free_id(fact, batch_id)
         )
         rejected = rejected.withColumns(

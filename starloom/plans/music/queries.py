@@ -79,7 +79,7 @@ def artists_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def library_last_write(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Write the catalogue to a library keyed by artist and year, counting what each row replaced."""
+    """Write the catalogue to a library keyed by artist and year, counting each key's writes."""
     table = library.open_library(Warehouse.temporary(spark), key=["artist_name", "year"])
     records = read_table(spark, data_dir, SONG_CATALOG)
     for batch in consecutive_batches(records, "song_file", batches):

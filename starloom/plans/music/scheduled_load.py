@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import Weekday
 from starloom.operators.merges import insert_new_rows
-from starloom.operators.quality import check_has_rows, enforce
+from starloom.operators.quality import check_has_rows, require_rows
 from starloom.plans.music import dimensions, facts, staging
 from starloom.plans.music.dimensions import ARTISTS, SONGS, TIME, USERS
 from starloom.session import run_together
@@ -73,4 +73,6 @@ def load_days(
         lambda: fill(star["songs"], dimensions.distinct_songs(records)),
         lambda: fill(star["artists"], dimensions.distinct_artists(records)),
     )
-    return enforce(check_has_rows({name: table.read() for name, table in star.items()}))
+    loaded = {name: table.read() for name, table in star.items()}
+    require_rows(loaded)
+    return check_has_rows(loaded)

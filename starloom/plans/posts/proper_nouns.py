@@ -26,7 +26,7 @@ def count_in_files(
     spark: SparkSession, posts: str, tagger: Tagger, tags: Sequence[str] = PROPER_NOUN_TAGS
 ) -> DataFrame:
     """Tag the titles in JSON post files and count the words that get one of the ``tags``."""
-    # A filter on the tag would be pushed down and repeat the tagger's expressions, so count instead.
+    # A filter on the tag would be pushed down and tag every token twice, so count instead.
     occurrences = F.count_if(F.col("tag").isin(list(tags))).alias("occurrences")
     counts = tagger(read_posts(spark, posts)).groupBy("word").agg(occurrences)
     return counts.where(F.col("occurrences") > 0)

@@ -10,7 +10,7 @@ from functools import partial
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +19,9 @@ Tagger = Callable[[DataFrame], DataFrame]
 _TAGGED_COLUMNS = ("post_id", "position", "token", "word", "tag")
 
 # Clues are hashed into a fixed number of slots, so the model takes half a megabyte per tag however
-# large the vocabulary. Tagging is then a map over the posts, without any shuffle.
+# large the vocabulary. It is sent to every executor, and tagging then needs no shuffle.
 _CLUE_SLOTS = 1 << 16
+_MAX_TAGS = 500
 _SMOOTHING = 0.01
 
 
@@ -35,20 +36,18 @@ def train_model(posts: DataFrame) -> PipelineModel | None:
     Training only counts, so it is exactly repeatable. Without labels there is no model.
     """
     labelled = posts.where(F.array_size("pos") == F.array_size(title_tokens()))
-    examples = _tokens_with_clues(labelled, F.col("pos.result")).dropna(subset="known_tag")
-    indexer = StringIndexer(inputCol="known_tag", outputCol="label", stringOrderType="alphabetAsc")
-    tags = indexer.fit(labelled.select(F.explode("pos.result").alias("known_tag")).dropna())
-    if not tags.labels:
+    labels = labelled.select(F.explode("pos.result")).dropna().distinct()
+    tags = sorted(row[0] for row in labels.take(_MAX_TAGS + 1))
+    if not tags:
         return None
+    if len(tags) > _MAX_TAGS:
+        raise ValueError(f"The labels hold over {_MAX_TAGS} word classes and are likely corrupt")
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_CLUE_SLOTS)
+    numbering = StringIndexerModel.from_labels(tags, "known_tag", "label", handleInvalid="skip")
+    examples = numbering.transform(_tokens_with_clues(labelled, F.col("pos.result")))
     classifier = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-    return PipelineModel(
-        [
-            hashing,
-            classifier.fit(hashing.transform(tags.transform(examples))),
-            IndexToString(inputCol="prediction", outputCol="tag", labels=tags.labels),
-        ]
-    )
+    naming = IndexToString(inputCol="prediction", outputCol="tag", labels=tags)
+    return PipelineModel([hashing, classifier.fit(hashing.transform(examples)), naming])
 
 
 def model_tagger(model: PipelineModel | None) -> Tagger:

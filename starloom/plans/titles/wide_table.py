@@ -77,7 +77,7 @@ def describe_crews(crew: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def crew_lists(crew: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per crew list, with the ids ``listed``, those ``resolved``, and the first ``names``."""
+    """One row per crew list, with the ids ``listed`` and ``resolved`` and the first names."""
     lists = [
         F.struct(
             F.lit(role).alias("crew_role"),

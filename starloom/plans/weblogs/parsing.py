@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import parse_digits
+from starloom.sources.tables import TableSpec
+
+ACCESS_LOG = TableSpec("access_log", "log_file STRING, log_line STRING")
 
 # Common Log Format: host ident user [time] "method endpoint protocol" status size. The protocol is
 # optional together with the space before it, which keeps matching linear in a long endpoint.
@@ -18,7 +21,7 @@ _TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse the column ``log_line`` into nine more; a line that does not fit keeps nulls in them.
 
-    An impossible time or an unreadable size is null but leaves the line valid. A size of ``-`` is 0.
+    An impossible time or unreadable size is null but leaves the line valid. A size of ``-`` is 0.
     """
     # Extracting groups one by one would match each line nine times. Instead the line is rewritten
     # once as its fields, and the time goes last as the only one that holds white space.

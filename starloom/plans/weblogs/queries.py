@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.ranking import largest_first, top_k, top_k_per_group
-from starloom.plans.weblogs.parsing import parse_lines
-from starloom.sources.tables import TableSpec, read_table
-
-ACCESS_LOG = TableSpec("access_log", "log_file STRING, log_line STRING")
+from starloom.plans.weblogs.parsing import ACCESS_LOG, parse_lines
+from starloom.sources.tables import read_table
 
 
 def log_top_values(

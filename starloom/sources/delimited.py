@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -15,8 +16,6 @@ class Dialect:
     cannot be told apart: both are read as null.
 
     Attributes:
-        multiline: Values may hold line breaks. Each file is then read by a single task, so turn
-            this off for very large files whose values are known to hold none.
         line_ending: End of a record. With a header it is detected; without one the first line
             break might lie inside a value, so it must be stated.
         quote_all: Quote every field on writing, not only those that need it.
@@ -24,7 +23,6 @@ class Dialect:
 
     delimiter: str = ","
     header: bool = True
-    multiline: bool = True
     line_ending: str = "\n"
     quote_all: bool = False
     compression: str = "none"
@@ -32,6 +30,9 @@ class Dialect:
 
 CSV = Dialect()
 
+# A file up to this size is quickly read by one task.
+LARGE_FILE_BYTES = 64 << 20
+
 # Spark's default would cut times off at the millisecond.
 _TIME_TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -47,13 +48,16 @@ def read_delimited(
 
     Without a ``schema`` the header names the columns and every column is text. Subfolders named
     ``column=value`` add that column, unless ``recursive`` asks for all files at any depth.
+
+    Spark can split a file over tasks only if no value holds a line break. So when there are large
+    files, a quick scan first finds out whether that is the case.
     """
     return spark.read.csv(
         location,
         schema=schema,
         sep=dialect.delimiter,
         header=dialect.header,
-        multiLine=dialect.multiline,
+        multiLine=not _should_split(spark, location, recursive),
         lineSep=None if dialect.header else dialect.line_ending,
         escape='"',
         enforceSchema=False,
@@ -91,3 +95,13 @@ def read_unquoted_tsv(spark: SparkSession, location: str, columns: Sequence[str]
     Columns are found through the header, so the files may hold others as well.
     """
     return spark.read.csv(location, sep="\t", header=True, quote="").select(*columns)
+
+
+def _should_split(spark: SparkSession, location: str | Sequence[str], recursive: bool) -> bool:
+    """Whether a file is large and not gzip, and every line is a record: its quotes pair up."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=recursive)
+    large = files.where((F.col("length") > LARGE_FILE_BYTES) & ~F.col("path").endswith(".gz"))
+    if large.select("path").isEmpty():
+        return False
+    lines = spark.read.text(location, recursiveFileLookup=recursive)
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() == 0

@@ -70,9 +70,3 @@ class TableSpec:
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(spec.schema).parquet(paths.join(data_dir, f"{spec.name}.parquet"))
-
-
-def spread_over_cores(scanned: DataFrame) -> DataFrame:
-    """Shuffle a scan that has too few splits to keep the cores busy; leave a large one alone."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 < cores else scanned

@@ -121,7 +121,9 @@ class Table:
         return self.warehouse.read(self.name).select(*self.spec.column_names)
 
     def read_unbucketed(self) -> DataFrame:
-        """Like :meth:`read`, but always split into tasks by size and never by bucket."""
+        """Like :meth:`read`, but split into tasks by size, so that a hot bucket is shared out."""
+        if not self.spec.bucket_by:
+            return self.read()
         files = self.spark.read.schema(self.spec.schema).parquet(self.location)
         return files.select(*self.spec.column_names)
 

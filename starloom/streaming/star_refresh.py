@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import Weekday
 from starloom.operators.merges import insert_ignore
-from starloom.operators.quality import QualityError, check_has_rows, enforce
+from starloom.operators.quality import QualityError, require_rows
 from starloom.plans.music import dimensions, facts
 from starloom.plans.music.dimensions import ARTISTS, CURRENT_USERS, SONGS, TIME
 from starloom.plans.music.inputs import CATALOG_ORDER, read_songs_in_order, stream_events
@@ -58,7 +58,7 @@ def refresh_star(
             lambda: insert_ignore(star["time"], times),
         )
         try:
-            enforce(check_has_rows({name: table.read() for name, table in star.items()}))
+            require_rows({name: table.read() for name, table in star.items()})
         except QualityError as failure:
             if enforcing:
                 raise
@@ -93,4 +93,5 @@ def listener_summary(warehouse: Warehouse) -> DataFrame:
             F.max("start_time").alias("last_play"),
         )
     )
-    return warehouse.table(CURRENT_USERS).read().select("user_id", "level").join(listening, "user_id")
+    users = warehouse.table(CURRENT_USERS).read()
+    return users.select("user_id", "level").join(listening, "user_id")

@@ -77,7 +77,7 @@ _FILES_PER_TABLE = 3
 
 
 def write_tables(source: str, target: Path) -> None:
-    """Copy the tables with a tenth of the cells made odd, and a third of the rows alike if allowed."""
+    """Copy tables with a tenth of the cells made odd and, if allowed, a third of rows alike."""
     chance = random.Random(7)
     for name in [*_TSV_TABLES, *_KEYED_TABLES, *_TABLES_WITH_COPIES, "nation", "region"]:
         table = pq.read_table(f"{source}/{name}.parquet")

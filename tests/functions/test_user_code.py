@@ -1,7 +1,7 @@
 import pytest
 
 from starloom.functions.user_code import PythonFunction, SqlFunction, apply_functions, run_sql
-from tests.support import frame_of, rows_of
+from tests.support import final_plan, frame_of, rows_of
 
 
 def test_python_functions_see_nulls_and_may_return_maps(spark):
@@ -24,3 +24,10 @@ def test_sql_can_nest_queries_and_call_a_registered_function(spark, double):
     sql = "WITH twice AS (SELECT doubled(n) AS n FROM numbers) SELECT sum(n) FROM (FROM twice)"
     numbers = frame_of(spark, "n INT", [(1,), (2,)])
     assert rows_of(run_sql(spark, sql, {"numbers": numbers}, {"doubled": double})) == [(6,)]
+
+
+def test_a_comma_join_runs_as_an_equality_join(spark):
+    tables = {"odd": spark.range(1, 10, 2), "small": spark.range(4)}
+    joined = run_sql(spark, "SELECT odd.id FROM odd, small WHERE odd.id = small.id", tables)
+    assert rows_of(joined) == [(1,), (3,)]
+    assert "HashJoin" in final_plan(joined)

@@ -34,7 +34,8 @@ def test_one_key_is_read_from_one_bucket(albums):
 def test_a_strict_translation_names_the_unknown_value(spark):
     rows = frame_of(spark, "country STRING", [("France",), ("france",)])
     codes = {"France": "FR"}
-    assert rows_of(translate(rows, "country", codes, "code")) == [("France", "FR"), ("france", None)]
+    lenient = translate(rows, "country", codes, "code")
+    assert rows_of(lenient) == [("France", "FR"), ("france", None)]
     assert rows_of(translate(rows.limit(1), "country", codes, "code", True)) == [("France", "FR")]
     with pytest.raises(Exception, match="Unknown country: 'france'"):
         translate(rows, "country", codes, "code", strict=True).collect()

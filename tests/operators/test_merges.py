@@ -48,7 +48,8 @@ def test_updated_columns_take_the_last_value_and_others_keep_the_first(spark, wa
     table = warehouse.create(spec)
     for batch in batches:
         upsert_columns(table, frame_of(spark, COLUMNS, batch), ["at"], update=["level"])
-    assert rows_of(table.read().select("id", "name", "level")) == [(1, None, None), (2, "Bo", "free")]
+    merged = table.read().select("id", "name", "level")
+    assert rows_of(merged) == [(1, None, None), (2, "Bo", "free")]
 
 
 def test_a_merge_needs_a_key(spark, warehouse):

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.lookups import first_match
+from starloom.operators.merges import first_per_key
 from starloom.operators.ranking import largest_first, top_k_per_group
-from starloom.operators.skew import hot_keys, pad_childless
+from starloom.operators.skew import hot_keys, pad_childless, reshuffled
 from starloom.session import using_settings
 from tests.support import AS_IF_LARGE, final_plan, rows_of
 
@@ -22,10 +22,11 @@ def test_hot_keys_are_those_above_a_fair_share(skewed):
     assert rows_of(hot_keys(skewed.where("false"), ["key"])) == []
 
 
-def test_a_first_match_splits_its_hot_key(spark, skewed):
+def test_a_join_to_a_reshuffled_aggregate_splits_its_hot_key(spark, skewed):
     candidates = spark.range(4000).selectExpr("id % 1000 AS key", "id AS choice")
+    firsts = first_per_key(candidates, ["key"], ["choice"])
     with using_settings(spark, AS_IF_LARGE):
-        matched = first_match(skewed, candidates, ["key"], ["choice"])
+        matched = skewed.join(reshuffled(firsts), "key", "left")
         assert "skew=true" in final_plan(matched)
     assert matched.where("choice = key").count() == 9000
 

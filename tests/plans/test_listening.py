@@ -17,7 +17,8 @@ def assert_close_to_exact(estimates, exact):
 def test_listener_estimates_are_close_to_exact_counts(spark, data_dir):
     sql = f"""
         SELECT period, count(*), count(DISTINCT userid)
-        FROM {PLAYS}, unnest([start_time::DATE::VARCHAR, strftime(start_time, '%Y-%m'), 'all']) t(period)
+        FROM {PLAYS},
+             unnest([start_time::DATE::VARCHAR, strftime(start_time, '%Y-%m'), 'all']) t(period)
         WHERE userid <> '' GROUP BY period
     """
     assert_close_to_exact(approx_daily_listeners(spark, data_dir), run_sql(sql, data_dir))

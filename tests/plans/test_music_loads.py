@@ -56,7 +56,8 @@ def test_the_warehouse_numbers_plays_and_sets_bad_ones_aside(warehouse, tmp_path
     for _ in range(2):
         warehouse_build.create_tables(warehouse)
         warehouse_build.load_tables(warehouse, logs, songs)
-    assert columns(warehouse, "songplays", "songplay_id", "song_id") == [(n, "s2") for n in range(4)]
+    plays = columns(warehouse, "songplays", "songplay_id", "song_id")
+    assert plays == [(number, "s2") for number in range(4)]
     assert columns(warehouse, "songplays_rejected", "reasons") == [("missing:user_id",)]
     assert columns(warehouse, "users", "user_id", "level") == [
         ("7", "free"),

@@ -12,7 +12,9 @@ from tests.support import assert_matches_sql, rows_of, run_sql, sample_data, wri
 TOKENS = """
     SELECT post_id, generate_subscripts(tokens, 1)::INT AS position, unnest(tokens) AS token,
            unnest(if(len(pos) = len(tokens), pos, [])).result AS label
-    FROM (SELECT *, [t FOR t IN string_split(data.title, ' ') IF t <> ''] AS tokens FROM forum_posts)
+    FROM (
+        SELECT *, [t FOR t IN string_split(data.title, ' ') IF t <> ''] AS tokens FROM forum_posts
+    )
 """
 
 
@@ -67,7 +69,8 @@ def test_a_saved_model_counts_proper_nouns(spark, post_files, tmp_path):
 
 def test_any_python_model_can_tag(spark, post_files):
     tagger = python_tagger(lambda: lambda tokens: ["NNPS"] + ["NN"] * (len(tokens) - 1))
-    assert rows_of(proper_nouns.count_in_files(spark, post_files, tagger)) == [("Ada", 2), ("Bo", 1)]
+    counts = proper_nouns.count_in_files(spark, post_files, tagger)
+    assert rows_of(counts) == [("Ada", 2), ("Bo", 1)]
 
 
 def test_paths_through_lists_skip_nulls(spark, post_files):
@@ -75,6 +78,12 @@ def test_paths_through_lists_skip_nulls(spark, post_files):
     assert rows_of(flat) == [(1, "NNP VBD NNP"), (2, "NNP NNP"), (3, None), (4, None)]
 
 
+def test_paths_also_look_up_map_keys(spark):
+    rows = spark.sql("SELECT map('word', 'Ada') AS metadata")
+    flat = flatten(rows, {"word": "metadata.word", "absent": "metadata.lemma"})
+    assert rows_of(flat) == [("Ada", None)]
+
+
 def test_a_preview_shows_five_different_posts(spark, awkward_dir):
     posts = run_sql("SELECT post_id, data.title, data.author FROM forum_posts", awkward_dir)
     shown = rows_of(queries.post_preview(spark, awkward_dir))

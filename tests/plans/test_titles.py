@@ -5,7 +5,9 @@ from starloom.plans.titles import loads, questions
 from starloom.plans.titles.wide_table import TITLE_DETAILS
 from tests.support import frame_of, rows_of, write_file
 
-BASICS = "tconst|titleType|primaryTitle|originalTitle|isAdult|startYear|endYear|runtimeMinutes|genres"
+BASICS = (
+    "tconst|titleType|primaryTitle|originalTitle|isAdult|startYear|endYear|runtimeMinutes|genres"
+)
 
 
 def write_sources(folder, *more_titles):

@@ -5,10 +5,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from starloom.operators.inference import infer_column_types, read_undeclared
 from starloom.session import using_settings
-from starloom.sources import paths
+from starloom.sources import delimited, paths
 from starloom.sources.delimited import Dialect, read_delimited, read_unquoted_tsv, write_delimited
-from starloom.sources.inference import infer_column_types, read_undeclared
 from starloom.sources.json_lines import (
     fields_by_name,
     fields_by_path,
@@ -35,6 +35,19 @@ def test_delimited_files_return_every_character(spark, tmp_path, dialect):
     assert rows_of(read_back) == rows_of(rows.replace("", None))
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_values_hold_line_breaks(
+    spark, tmp_path, monkeypatch, text, is_split
+):
+    rows = frame_of(spark, "n INT, text STRING", [(n, text) for n in range(500)])
+    write_delimited(rows.coalesce(1), str(tmp_path / "out"))
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read_back = read_delimited(spark, str(tmp_path / "out"), rows.schema)
+        assert (read_back.rdd.getNumPartitions() > 1) == is_split
+        assert rows_of(read_back) == rows_of(rows)
+
+
 def test_delimited_files_never_replace_an_output(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_delimited(spark.range(1), str(tmp_path))
