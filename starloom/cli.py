@@ -26,6 +26,7 @@ from starloom.plans.music import (
     lookup_tables,
     scheduled_load,
     staging,
+    star_checks,
     warehouse_build,
 )
 from starloom.plans.posts import proper_nouns
@@ -66,6 +67,7 @@ JOBS = {
     "music-load-days": scheduled_load.load_days,
     "music-keyed-build": keyed_load.build_keyed_star,
     "music-keyed-resume": keyed_load.load_logs,
+    "music-check-star": star_checks.check_star,
     "music-lookup-tables": lookup_tables.build_lookup_tables,
     "look-up-session-item": lookup_tables.session_item,
     "look-up-user-session": lookup_tables.user_session,

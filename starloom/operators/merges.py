@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.sources.warehouse import Table
 
 
@@ -29,7 +30,7 @@ def insert_ignore(table: Table, batch: DataFrame, order_by: Sequence[str] = ())
     missing. Leave out ``order_by`` if the rows of one key are all alike.
     """
     key = _key_of(table)
-    offered = batch.dropna(subset=key)
+    offered = batch.where(not_null(*key))
     offered = first_per_key(offered, key, order_by) if order_by else offered.dropDuplicates(key)
     table.append(offered.join(table.read_unbucketed().select(*key), key, "left_anti"))
 
@@ -52,8 +53,9 @@ def upsert_rows(
     if count_in:
         batch = batch.withColumn(count_in, F.lit(1))
         tallies.append(count_in)
-    offered = table.spec.conform(batch.dropna(subset=key)).withColumn("_is_new", F.lit(True))
-    both = table.read_unbucketed().withColumn("_is_new", F.lit(False)).unionByName(offered)
+    stored = table.read_unbucketed().withColumn("_is_new", F.lit(False))
+    offered = table.spec.conform(batch.where(not_null(*key))).withColumn("_is_new", F.lit(True))
+    both = stored.unionByName(offered)
     table.reload(_one_per_key(both, key, [*order_by, "_is_new"], F.max_by, summed=tallies))
 
 
@@ -68,7 +70,7 @@ def upsert_columns(
     """
     key = _key_of(table)
     seen = F.struct(*order_by)
-    offered = batch.dropna(subset=key).withColumns({"first_seen": seen, "last_seen": seen})
+    offered = batch.where(not_null(*key)).withColumns({"first_seen": seen, "last_seen": seen})
     updated = [*update, "last_seen"]
     kept = [name for name in table.spec.column_names if name not in key + updated]
     merged = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.operators.ordering import number_rows
 
 
@@ -31,6 +32,6 @@ def extract_lookup(
 
     Non-null values are numbered from 1 in order of the smallest ``key`` that holds them.
     """
-    values = rows.dropna(subset=column).groupBy(column).agg(F.min(key).alias("_first_key"))
+    values = rows.where(not_null(column)).groupBy(column).agg(F.min(key).alias("_first_key"))
     lookup = number_rows(values, lookup_id, ["_first_key", column]).select(lookup_id, column)
     return rows.join(lookup, column, "left").drop(column), lookup

@@ -43,6 +43,7 @@ def running_totals(
     tie_breakers: Sequence[str] = (),
     by_row: str | None = None,
     by_range: str | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums of a whole-number ``value`` within each group; null counts as 0.
 
@@ -53,13 +54,15 @@ def running_totals(
             ``order_by`` are ordered by ``tie_breakers``, and copies take consecutive places.
         by_range: Name for the sum that also includes every row tied with it in ``order_by``
             (a ``RANGE`` frame).
+        hot: The :func:`hot_keys`, if they are cheaper to find in the table that ``rows`` came from.
     """
     order = [F.desc(name) if descending else F.asc(name) for name in order_by]
     full_order = [*order, *tie_breakers]
     rows = rows.withColumn("_value", F.coalesce(value.cast("bigint"), F.lit(0)))
     unsliced = {"_slice": F.lit(0), "_before": F.lit(0), "_tied_after": F.lit(0)}
 
-    hot = hot_keys(rows, partition_by)
+    if hot is None:
+        hot = hot_keys(rows, partition_by)
     if hot.isEmpty():
         rows = rows.withColumns(unsliced)
     else:

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions import nulls
 from starloom.operators.reports import stack_labelled
 
 
@@ -64,7 +65,7 @@ def check_columns(
 
 def check_unique_key(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Test a candidate primary key: it passes if it is never null and never repeats."""
-    complete = _all_present(key)
+    complete = nulls.not_null(*key)
     return (
         rows.groupBy(*key)
         .agg(F.count("*").alias("_rows"))
@@ -88,7 +89,7 @@ def check_foreign_key(
     before they meet, so a popular parent costs one row.
     """
     key = list(columns)
-    wanted = child.where(_all_present(key)).groupBy(*key).agg(F.count("*").alias("_rows"))
+    wanted = child.where(nulls.not_null(*key)).groupBy(*key).agg(F.count("*").alias("_rows"))
     known = parent.select(*columns.values()).toDF(*key).distinct()
     is_orphan = F.col("_known").isNull()
     return (
@@ -103,12 +104,5 @@ def check_foreign_key(
     )
 
 
-def _all_present(columns: Sequence[str]) -> Column:
-    present = F.lit(True)
-    for name in columns:
-        present &= F.col(name).isNotNull()
-    return present
-
-
 def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))

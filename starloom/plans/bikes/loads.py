@@ -74,7 +74,8 @@ def backfill(warehouse: Warehouse, template: str, first_month: date, last_month:
     if files:
         locations = [location for found in files.values() for location in found]
         trips = read_delimited(spark, locations, TRIPS.schema, recursive=True)
-        table.replace_partitions(trips.withColumn("file_month", paths.file_month()), files)
+        dated = trips.withColumn("file_month", paths.file_month())
+        table.replace_partitions(dated, files.keys(), grouped=True)
     require_rows({table.name: table.read()})
     return monthly_summary(table.read())
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_clock
+from starloom.functions.nulls import not_null
 from starloom.functions.text import is_filled, null_if_missing
 from starloom.operators.profiling import SKETCH_PRECISION
 from starloom.operators.ranking import largest_first, top_k_per_group
@@ -13,7 +14,7 @@ def monthly_chart(songplays: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played catalogue songs per month and plan, from a fact of one row per play."""
     clock = utc_clock(F.col("start_time"))
     counts = (
-        songplays.dropna(subset="song_id")
+        songplays.where(not_null("song_id"))
         .groupBy(F.year(clock).alias("year"), F.month(clock).alias("month"), "level", "song_id")
         .agg(
             F.count("*").alias("plays"),
@@ -56,7 +57,7 @@ def users_per(events: DataFrame, column: str) -> DataFrame:
 def pages_unseen_when_logged_out(events: DataFrame) -> DataFrame:
     """The pages that occur in the log, but never with the empty user id."""
     return (
-        events.dropna(subset="page")
+        events.where(not_null("page"))
         .groupBy("page")
         .agg(F.bool_or(F.col("userid").eqNullSafe("")).alias("reached"))
         .where(~F.col("reached"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import is_filled
 from starloom.operators.merges import last_per_key
 from starloom.operators.ordering import running_totals
+from starloom.operators.skew import hot_keys
 from starloom.plans.music.event_files import with_artist
 from starloom.plans.music.facts import PLAY_PAGE
 
@@ -87,6 +88,7 @@ def playlists(events: DataFrame) -> DataFrame:
         partition_by=session,
         order_by=["iteminsession"],
         by_row="position",
+        hot=hot_keys(heard, session),
     )
     return numbered.select(*key, F.col("position").cast("int"), *details)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.nulls import not_null
 from starloom.functions.user_code import SqlFunction, run_sql
 from starloom.operators.ranking import count_values, most_frequent
 from starloom.operators.skew import reshuffled
@@ -60,8 +61,8 @@ def top_artists(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each whole title was played."""
-    titles = plays_in(_events(spark, data_dir)).select(F.col("song").alias("title")).dropna()
-    return count_values(titles, "title", "plays")
+    titles = plays_in(_events(spark, data_dir)).select(F.col("song").alias("title"))
+    return count_values(titles.where(not_null("title")), "title", "plays")
 
 
 def top_songs_by_month(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

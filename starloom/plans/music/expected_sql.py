@@ -48,6 +48,32 @@ MUSIC_MATCH_AUDIT = f"""
     GROUP BY match_rule
 """
 
+MUSIC_STAR_CHECKS = f"""
+    WITH songs AS ({DIM_SONGS}), artists AS ({DIM_ARTISTS}), users AS ({DIM_USERS}),
+    times AS ({DIM_TIME}),
+    fact AS (
+        FROM {PLAYS}
+        LEFT JOIN song_catalog ON title = song AND artist_name = artist AND duration = length
+    ),
+    checks(check_name, checked, sound) AS (
+        SELECT 'time.start_time', count(*), count(DISTINCT start_time) FROM times
+        UNION ALL SELECT 'users.user_id', count(*), count(DISTINCT user_id) FROM users
+        UNION ALL SELECT 'songs.song_id', count(*), count(DISTINCT song_id) FROM songs
+        UNION ALL SELECT 'artists.artist_id', count(*), count(DISTINCT artist_id) FROM artists
+        UNION ALL SELECT 'songplays -> time', count(start_time),
+            count(*) FILTER (start_time IN (SELECT start_time FROM times)) FROM fact
+        UNION ALL SELECT 'songplays -> users', count(userid),
+            count(*) FILTER (userid IN (SELECT user_id FROM users)) FROM fact
+        UNION ALL SELECT 'songplays -> songs', count(song_id),
+            count(*) FILTER (song_id IN (SELECT song_id FROM songs)) FROM fact
+        UNION ALL SELECT 'songplays -> artists', count(artist_id),
+            count(*) FILTER (artist_id IN (SELECT artist_id FROM artists)) FROM fact
+        UNION ALL SELECT 'songs -> artists', count(artist_id),
+            count(*) FILTER (artist_id IN (SELECT artist_id FROM artists)) FROM songs
+    )
+    SELECT check_name, checked, checked - sound AS violations, checked = sound AS passed FROM checks
+"""
+
 EVENT_SURROGATE_KEYS = """
     SELECT *, row_number() OVER (ORDER BY ts, sessionid, iteminsession, file_date) - 1 AS event_key
     FROM (SELECT DISTINCT sessionid, iteminsession, file_date, ts FROM activity_log)

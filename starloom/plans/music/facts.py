@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import to_whole_second, utc_clock
+from starloom.functions.nulls import not_null
 from starloom.operators.merges import first_per_key
 from starloom.sources.tables import TableSpec
 
@@ -76,7 +77,7 @@ def hashed_plays(plays: DataFrame, records: DataFrame) -> DataFrame:
 
 def first_songs(records: DataFrame) -> DataFrame:
     """For each title, artist and length, the ids of the record with the smallest song id."""
-    songs = _as_played(records).dropna(subset="song_id")
+    songs = _as_played(records).where(not_null("song_id"))
     return first_per_key(songs, _FULL_MATCH, order_by=["song_id", "artist_id"])
 
 

@@ -2,22 +2,26 @@
 
 import uuid
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import Weekday
+from starloom.functions.nulls import not_null
 from starloom.functions.text import is_filled
 from starloom.functions.user_code import PythonFunction, apply_functions
 from starloom.operators.lookups import look_up
 from starloom.operators.merges import insert_ignore
 from starloom.operators.ordering import consecutive_batches, number_rows
-from starloom.plans.music import dimensions, library, lookup_tables
+from starloom.plans.music import dimensions, library, lookup_tables, star_checks
 from starloom.plans.music.dimensions import ARTISTS, CURRENT_USERS, USERS
 from starloom.plans.music.event_files import with_artist
-from starloom.plans.music.facts import audit_match_rules, plays_in
+from starloom.plans.music.facts import audit_match_rules, hashed_plays, plays_in
 from starloom.plans.music.inputs import ACTIVITY_LOG, CATALOG_ORDER, EVENT_ORDER, SONG_CATALOG
+from starloom.session import run_together
 from starloom.sources.jdbc import SqlDatabase
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
 from starloom.sources.warehouse import Warehouse
 
@@ -53,6 +57,20 @@ def music_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_match_rules(_plays(spark, data_dir), read_table(spark, data_dir, SONG_CATALOG))
 
 
+def music_star_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which primary and foreign keys would hold in a star of distinct rows and hashed plays."""
+    plays, records = _plays(spark, data_dir), read_table(spark, data_dir, SONG_CATALOG)
+    star = {
+        "songplays": hashed_plays(plays, records).select(*star_checks.DIMENSION_KEYS.values()),
+        "time": dimensions.distinct_times(plays, weekdays={}),
+        "users": dimensions.distinct_users(plays),
+        "songs": dimensions.distinct_songs(records),
+        "artists": dimensions.distinct_artists(records),
+    }
+    stored = run_together(spark, *[partial(materialize, rows) for rows in star.values()])
+    return star_checks.key_report(dict(zip(star, stored)))
+
+
 def event_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense, repeatable key from 0 for each distinct event, in event order."""
     events = read_table(spark, data_dir, ACTIVITY_LOG)
@@ -72,7 +90,8 @@ def artists_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per artist in two loads, so that records with a known year get first say."""
     spec = replace(ARTISTS, columns=f"{ARTISTS.columns}, load_number INT")
     artists = Warehouse.temporary(spark).create(spec)
-    named = dimensions.as_artists(read_table(spark, data_dir, SONG_CATALOG)).dropna(subset="name")
+    records = read_table(spark, data_dir, SONG_CATALOG)
+    named = dimensions.as_artists(records).where(not_null("name"))
     for number, offered in enumerate([named.where(F.col("year") > 0), named], start=1):
         insert_ignore(artists, offered.withColumn("load_number", F.lit(number)), CATALOG_ORDER)
     return artists.read()

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,42 +38,47 @@ def load_days(
     """Stage the event files of some days, add their plays, refresh the dimensions and check them.
 
     ``log_template`` locates a day's files, like ``logs/{year}/{month:02d}/{day:02d}``; days
-    without files are skipped. Users, songs and artists are refilled from everything staged so
-    far. With ``append_dimensions`` they only gain the rows that this run brings, which spares
-    reading the history. The run fails if a table of the star is empty, and else returns the counts.
+    without files are skipped. The dimensions are refilled from everything loaded so far. With
+    ``append_dimensions`` they only gain the rows that this run brings, which spares reading the
+    history. The run fails if a table of the star is empty, and else returns the row counts.
     """
-    spark = warehouse.spark
     event_stage = warehouse.create(STAGING_EVENTS)
     song_stage = warehouse.create(staging.STAGING_SONGS)
     star = {spec.name: warehouse.create(spec) for spec in (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)}
-    files = paths.dated_paths(spark, log_template, paths.days_between(first_day, last_day))
-    days = list(files)
-
-    def stage_events() -> None:
-        if days:
-            events = staging.staged_events(spark, [path for day in days for path in files[day]])
-            event_stage.replace_partitions(events.withColumn("file_date", paths.file_day()), days)
-
-    run_together(spark, stage_events, lambda: song_stage.reload(staging.staged_songs(spark, songs)))
+    days, _ = run_together(
+        warehouse.spark,
+        lambda: _stage_days(event_stage, log_template, paths.days_between(first_day, last_day)),
+        lambda: song_stage.reload(staging.staged_songs(warehouse.spark, songs)),
+    )
 
-    records = song_stage.read()
-    all_plays = facts.plays_in(event_stage.read())
-    new_plays = all_plays.where(F.col("file_date").isin(days))
-    users = dimensions.distinct_users(new_plays if append_dimensions else all_plays)
+    plays, records = facts.plays_in(event_stage.read()), song_stage.read()
+    of_this_run = F.col("file_date").isin(days)
     fill = insert_new_rows if append_dimensions else Table.reload
+    in_scope = of_this_run if append_dimensions else F.lit(True)
 
     def load_plays_and_time() -> None:
-        star["songplays"].replace_partitions(facts.hashed_plays(new_plays, records), days)
-        stored = star["songplays"].read()
-        star["time"].reload(dimensions.distinct_times(stored, {"weekday": Weekday.SUNDAY_IS_0}))
+        fact = star["songplays"]
+        fact.replace_partitions(facts.hashed_plays(plays.where(of_this_run), records), days)
+        stored = fact.read().where(in_scope)
+        fill(star["time"], dimensions.distinct_times(stored, {"weekday": Weekday.SUNDAY_IS_0}))
 
     run_together(
-        spark,
+        warehouse.spark,
         load_plays_and_time,
-        lambda: fill(star["users"], users),
+        lambda: fill(star["users"], dimensions.distinct_users(plays.where(in_scope))),
         lambda: fill(star["songs"], dimensions.distinct_songs(records)),
         lambda: fill(star["artists"], dimensions.distinct_artists(records)),
     )
     loaded = {name: table.read() for name, table in star.items()}
     require_rows(loaded)
     return check_has_rows(loaded)
+
+
+def _stage_days(stage: Table, log_template: str, days: list[date]) -> list[date]:
+    """Stage the files of those days that have any, and return these days."""
+    files = paths.dated_paths(stage.spark, log_template, days)
+    if files:
+        events = staging.staged_events(stage.spark, list(chain.from_iterable(files.values())))
+        dated = events.withColumn("file_date", paths.file_day())
+        stage.replace_partitions(dated, files.keys(), grouped=True)
+    return list(files)

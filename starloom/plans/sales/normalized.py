@@ -30,7 +30,8 @@ def line_details(tables: OrderTables) -> DataFrame:
 
 def top_products(tables: OrderTables, k: int) -> DataFrame:
     """The product names that earned most; products that share a name merge."""
-    return _top_grossing(tables.lines.join(tables.products, "product_key"), "product_name", k)
+    per_product = tables.lines.groupBy("product_key").agg(F.sum("amount").alias("amount"))
+    return _top_grossing(per_product.join(tables.products, "product_key"), "product_name", k)
 
 
 def top_nations(tables: OrderTables, k: int) -> DataFrame:

@@ -60,9 +60,9 @@ REVENUE_CUBE = "revenue_cube"
 def date_dimension(tables: OrderTables) -> DataFrame:
     """Calendar fields of every day that has an order line."""
     day = F.col("sale_date")
-    days = tables.lines.select(F.col("sale_time").cast("date").alias("sale_date"))
     return (
-        days.dropna()
+        tables.lines.where(F.col("sale_time").isNotNull())
+        .select(F.col("sale_time").cast("date").alias("sale_date"))
         .distinct()
         .select(
             date_key(day).alias("date_key"),

@@ -14,6 +14,7 @@ from starloom.plans.titles.wide_table import crew_lists, describe_titles, title_
 from starloom.session import run_together
 from starloom.sources import paths
 from starloom.sources.scratch import scratch_folder
+from starloom.sources.tables import read_table
 from starloom.sources.warehouse import Warehouse
 
 
@@ -42,7 +43,8 @@ def top_rated_thrillers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of movies released in each year."""
-    titles = read_cells(spark, data_dir, TITLE_BASICS)
+    # A missing-value marker is no movie and no year, and on raw cells the filter reaches the scan.
+    titles = read_table(spark, data_dir, TITLE_BASICS)
     return questions.count_movies_by_year(describe_titles(titles))
 
 

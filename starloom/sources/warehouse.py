@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,25 +129,28 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
-        self._laid_out(rows).write.insertInto(self.identifier)
+        self._insert(self._laid_out(rows), overwrite=False)
 
     def reload(self, rows: DataFrame) -> None:
         """Empty the table and refill it, keeping its schema and layout."""
         arranged = self._laid_out(rows)
         if self.spec.partition_by:
             self.spark.sql(f"TRUNCATE TABLE {self.identifier}")
-        arranged.write.insertInto(self.identifier, overwrite=True)
+        self._insert(arranged, overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[object], grouped: bool = False
+    ) -> None:
         """Make ``rows`` the whole content of the partitions ``values``; others stay as they are.
 
         Repeating the call changes nothing, which is what makes retries and reruns safe. The
-        table must be partitioned by a single date or number column.
+        table must be partitioned by a single date or number column. Rows need no shuffle if they
+        are ``grouped`` already, as when each input file belongs to one partition.
         """
         (column,) = self.spec.partition_by
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         rerun = {row.partition.split("=")[1] for row in listed} & {str(value) for value in values}
-        self._laid_out(rows).write.insertInto(self.identifier, overwrite=True)
+        self._insert(self._laid_out(rows, grouped or len(values) == 1), overwrite=True)
         if rerun:
             # The overwrite does not touch a partition for which there are no rows any more.
             filled = {str(row[0]) for row in rows.select(column).distinct().collect()}
@@ -160,7 +163,7 @@ class Table:
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()[0])
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """Shuffle rows so that each folder or bucket gets a few well-sized files.
 
         Unlike ``repartition``, a rebalance spreads an oversized folder or bucket over many tasks.
@@ -169,14 +172,16 @@ class Table:
         rows = spec.conform(rows)
         if spec.bucket_by:
             bucket = F.pmod(F.hash(spec.bucket_by), F.lit(self._details()["num_buckets"]))
-            rows = rows.withColumn("_bucket", bucket)
-            rows = rows.hint("rebalance", *spec.partition_by, "_bucket")
-        elif spec.partition_by:
-            rows = rows.hint("rebalance", *spec.partition_by)
-            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
-        elif spec.sort_by:
-            rows = rows.orderBy(*spec.sort_by)
-        return rows.select(*self.spark.table(self.identifier).columns)
+            bucketed = rows.withColumn("_bucket", bucket)
+            return bucketed.hint("rebalance", *spec.partition_by, "_bucket")
+        if spec.partition_by:
+            in_folders = rows if grouped else rows.hint("rebalance", *spec.partition_by)
+            return in_folders.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
+        return rows.orderBy(*spec.sort_by) if spec.sort_by else rows
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        in_table_order = rows.select(*self.spark.table(self.identifier).columns)
+        in_table_order.write.insertInto(self.identifier, overwrite)
 
 
 class SwappedTable(Table):
@@ -218,8 +223,10 @@ class SwappedTable(Table):
         standby.reload(rows)
         self.spark.sql(f"ALTER VIEW {self.identifier} AS SELECT * FROM {standby.identifier}")
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
-        self._live().replace_partitions(rows, values)
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[object], grouped: bool = False
+    ) -> None:
+        self._live().replace_partitions(rows, values, grouped)
 
     def _live(self) -> Table:
         definition = self._details()["view_text"].lower()

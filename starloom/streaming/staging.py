@@ -18,7 +18,8 @@ def stage_new_events(
     """
     events = with_staging_numbers(stream_events(spark, logs, files_per_batch))
     writer = DATED_STAGING_EVENTS.conform(events).writeStream.format("parquet")
-    drain(writer.option("path", output), checkpoint=paths.join(output, "_progress"))
+    writer = writer.partitionBy("file_date").option("path", output)
+    drain(writer, checkpoint=paths.join(output, "_progress"))
 
 
 def read_staged_events(spark: SparkSession, output: str) -> DataFrame:

@@ -12,7 +12,6 @@ def spark(tmp_path_factory):
     """A small local session. Its time zone is not UTC, since no result may depend on it."""
     settings = {
         "spark.master": "local[4]",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",

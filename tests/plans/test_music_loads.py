@@ -12,6 +12,7 @@ from starloom.plans.music import (
     lookup_tables,
     scheduled_load,
     staging,
+    star_checks,
     warehouse_build,
 )
 from starloom.sources.delimited import read_delimited
@@ -127,6 +128,7 @@ def test_the_keyed_load_goes_on_after_a_stop(warehouse, tmp_path, monkeypatch):
         ("songplays", "missing:user_id", 1),
         ("songs", "missing:song_id", 1),
     ]
+    assert star_checks.check_star(warehouse, enforcing=True).count() == 9
 
     keyed_load.build_keyed_star(warehouse, logs, songs)
     assert warehouse.read("songplays").count() == 5

@@ -1,10 +1,12 @@
 import threading
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.session import run_together, using_settings
-from starloom.sources.scratch import cached, materialize
+from starloom.sources.scratch import cached, materialize, scratch_folder
 from tests.support import rows_of
 
 
@@ -35,7 +37,16 @@ def test_settings_are_restored(spark):
 def test_materialized_rows_are_frozen_in_the_checkpoint_folder(spark):
     frozen = materialize(spark.range(10).select(F.uuid().alias("id")))
     assert rows_of(frozen) == rows_of(frozen)
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in frozen.inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(urlparse(shared).path in file for file in frozen.inputFiles())
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
 
 
 def test_a_cache_is_released_after_its_block(spark):
