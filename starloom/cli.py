@@ -114,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
     reports = report.add_subparsers(required=True, metavar="REPORT")
     for name, function in available_reports().items():
         _add_command(reports, name, function).add_argument(
-            "--enforcing", action="store_true", help="fail if a check in the report failed"
+            "--enforcing", dest="as_gate", action="store_true", help="fail if a check failed"
         )
     return parser
 
@@ -138,7 +138,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.write.parquet(options.save_to)
     else:
         result.show(_ROWS_SHOWN, truncate=False)
-    if given.get("enforcing") and "enforcing" not in arguments:
+    if given.get("as_gate") and "passed" in result.columns:
         enforce(result)
 
 
@@ -146,7 +146,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run its job in a new session."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(level=logging.WARNING)
-    with build_session(f"starloom {options.job.__name__}") as spark:
+    parameters = inspect.signature(options.job).parameters.values()
+    needs_metastore = any(parameter.annotation is Warehouse for parameter in parameters)
+    with build_session(f"starloom {options.job.__name__}", metastore=needs_metastore) as spark:
         run(spark, options)
 
 

@@ -43,7 +43,8 @@ LOOKUP_TABLES = (BY_SESSION, BY_USER_SESSION, BY_SONG)
 def build_lookup_tables(warehouse: Warehouse, events: str, consolidated: str) -> None:
     """Consolidate daily event CSV files and upsert them into the three lookup tables.
 
-    The tables ``event_nulls`` and ``event_key_check`` report how well the input suits the keys.
+    The consolidated files go to a new location. The tables ``event_nulls`` and ``event_key_check``
+    report how well the input suits the keys.
     """
     daily = event_files.read_daily_events(warehouse.spark, events)
     with cached(event_files.with_artist(daily.withColumn("file_date", paths.file_day()))) as heard:

@@ -65,7 +65,7 @@ def _orders_with_nation(tables: OrderTables) -> DataFrame:
 
 
 def _revenue(lines: DataFrame, *group: str) -> DataFrame:
-    totals = lines.groupBy(*group).agg(F.sum("amount").alias("revenue"))
+    totals = lines.groupBy(*group).agg(F.sum("amount").cast("decimal(28,2)").alias("revenue"))
     return totals.where(F.col("revenue").isNotNull())
 
 

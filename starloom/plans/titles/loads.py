@@ -23,7 +23,8 @@ DAILY_TITLES = replace(
 def build_wide_table(spark: SparkSession, source: str, output: str) -> str:
     """Join the four title TSV files into one wide Parquet table, replacing an earlier build.
 
-    Returns the table's folder, ``<output>/title_details``.
+    ``source`` holds ``title_basics.tsv``, ``title_crew.tsv``, ``name_basics.tsv`` and
+    ``title_ratings.tsv``. Returns the table's folder, ``<output>/title_details``.
     """
     folder = paths.join(output, TITLE_DETAILS.name)
     title_details(TitleSources.from_tsv(spark, source)).write.parquet(folder, mode="overwrite")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,13 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} "
             f"LOCATION {_literal(self.location)}"
         )
+        registered = unquote(spark.catalog.getDatabase(self.database).locationUri)
+        if paths.qualified(spark, registered) != self.location:
+            raise ValueError(f"Database {self.database} lies in {registered}, not in {location}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in shared storage that lasts until the application ends."""
+        """A new warehouse in shared storage whose files last until the application ends."""
         return cls(spark, scratch_folder(spark))
 
     def identifier(self, name: str) -> str:
@@ -97,7 +101,7 @@ class Table:
         return self._details()["location"]
 
     def create(self) -> None:
-        """Create the table unless it exists."""
+        """Create the table unless it exists; an existing one must have the declared columns."""
         spec = self.spec
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({spec.schema.toDDL()}) USING parquet",
@@ -111,6 +115,10 @@ class Table:
                 clauses.append(f"SORTED BY ({_quoted(*spec.sort_by)})")
             clauses.append(f"INTO {self.warehouse.buckets} BUCKETS")
         self.spark.sql(" ".join(clauses))
+        declared = {(field.name, field.dataType.simpleString()) for field in spec.schema}
+        differences = declared ^ set(self.spark.table(self.identifier).dtypes)
+        if differences:
+            raise ValueError(f"Table {self.name} exists with other columns: {sorted(differences)}")
 
     def drop(self) -> None:
         """Drop the table if it exists."""

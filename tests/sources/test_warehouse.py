@@ -40,6 +40,14 @@ def test_a_missing_column_is_refused(spark, warehouse):
         warehouse.create(PLAIN).append(frame_of(spark, "day INT, id INT", [(1, 1)]))
 
 
+def test_an_existing_table_or_database_must_be_the_declared_one(spark, warehouse, tmp_path):
+    warehouse.create(PLAIN)
+    with pytest.raises(ValueError, match="other columns.*'id', 'bigint'"):
+        warehouse.create(replace(PLAIN, columns="day INT, id STRING, name STRING"))
+    with pytest.raises(ValueError, match="lies in"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
+
+
 def test_replace_takes_the_new_schema(spark, warehouse):
     warehouse.replace("result", items(spark, (1, 10, "a")))
     assert rows_of(warehouse.replace("result", spark.range(2))) == [(0,), (1,)]
