@@ -32,7 +32,7 @@ def insert_ignore(table: Table, batch: DataFrame, order_by: Sequence[str] = ())
     key = _key_of(table)
     offered = batch.where(not_null(*key))
     offered = first_per_key(offered, key, order_by) if order_by else offered.dropDuplicates(key)
-    table.append(offered.join(table.read_unbucketed().select(*key), key, "left_anti"))
+    table.append(offered.join(table.stored_keys(), key, "left_anti"))
 
 
 def insert_new_rows(table: Table, batch: DataFrame) -> None:

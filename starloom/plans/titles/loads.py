@@ -54,7 +54,7 @@ def add_new_titles(warehouse: Warehouse, sources: TitleSources, load_number: int
     A load that is repeated after a stop therefore adds only what the first attempt did not.
     """
     table = warehouse.create(DAILY_TITLES)
-    new = title_details(sources.without(table.read().select("title_key")))
+    new = title_details(sources.without(table.stored_keys()))
     table.append(new.withColumn("load_number", F.lit(load_number)))
 
 

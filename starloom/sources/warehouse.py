@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import secrets
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -18,6 +19,7 @@ from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import TableSpec
 
 _COMPRESSION = "zstd"
+_ATTEMPT = str(secrets.randbits(31))
 
 
 class Warehouse:
@@ -58,7 +60,7 @@ class Warehouse:
         return f"{_quoted(self.database)}.{_quoted(name)}"
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows, including those written through another session."""
+        """A table's current rows, including those written by another application."""
         self.spark.catalog.refreshTable(self.identifier(name))
         return self.spark.table(self.identifier(name))
 
@@ -79,10 +81,9 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a query result in place of any earlier table and schema, and read it back."""
-        rows.write.saveAsTable(
-            self.identifier(name), format="parquet", mode="overwrite", compression=_COMPRESSION
-        )
-        return self.read(name)
+        table = self.recreate(TableSpec(name, rows.schema.toDDL()))
+        table.append(rows)
+        return table.read()
 
 
 class Table:
@@ -135,6 +136,12 @@ class Table:
         files = self.spark.read.schema(self.spec.schema).parquet(self.location)
         return files.select(*self.spec.column_names)
 
+    def stored_keys(self) -> DataFrame:
+        """The key of every stored row, first registering folders that a stopped append left."""
+        if self.spec.partition_by:
+            self.spark.catalog.recoverPartitions(self.identifier)
+        return self.read_unbucketed().select(*self.spec.key)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
         self._insert(self._laid_out(rows), overwrite=False)
@@ -188,8 +195,13 @@ class Table:
         return rows.orderBy(*spec.sort_by) if spec.sort_by else rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        # Hadoop publishes every finished task that it finds in the attempt's work folder. With a
+        # shared folder, that would include the tasks of an application that was killed.
+        rows.sparkSession.conf.set("mapreduce.job.application.attempt.id", _ATTEMPT)
         in_table_order = rows.select(*self.spark.table(self.identifier).columns)
         in_table_order.write.insertInto(self.identifier, overwrite)
+        # A stream's batch belongs to a session of its own, and Spark refreshes only that one.
+        self.spark.catalog.refreshTable(self.identifier)
 
 
 class SwappedTable(Table):
@@ -222,6 +234,9 @@ class SwappedTable(Table):
     def read(self) -> DataFrame:
         return self._live().read()
 
+    def stored_keys(self) -> DataFrame:
+        return self._live().stored_keys()
+
     def append(self, rows: DataFrame) -> None:
         self._live().append(rows)
 

@@ -19,6 +19,19 @@ def test_stored_rows_win_and_then_the_first_arrival(spark, warehouse):
     assert files < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize(
+    "leftover",
+    ["_temporary/0/task_202001010000_0001_m_000000/at=4", "at=4"],
+    ids=["task finished", "files moved but not registered"],
+)
+def test_what_a_killed_load_left_behind_is_not_stored_twice(spark, warehouse, leftover):
+    table = warehouse.create(TableSpec("t", COLUMNS, key=("id",), partition_by=("at",)))
+    batch = frame_of(spark, COLUMNS, LATE)
+    batch.where("at = 4").drop("at").write.parquet(f"{table.location}/{leftover}")
+    insert_ignore(table, batch, ["at"])
+    assert rows_of(table.read()) == LATE
+
+
 def test_new_rows_are_told_from_stored_ones_with_nulls(spark, warehouse):
     table = warehouse.create(TableSpec("t", COLUMNS))
     for batch in (EARLY + EARLY, EARLY + LATE):

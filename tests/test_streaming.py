@@ -29,7 +29,7 @@ def test_hourly_totals_count_late_plays_once_across_a_stop(warehouse, tmp_path,
     with pytest.raises(Exception, match="InterruptedError"):
         hourly_plays.update_hourly_plays(warehouse, logs)
     hourly_plays.update_hourly_plays(warehouse, logs)
-    assert rows_of(warehouse.read("hourly_plays")) == [
+    assert rows_of(warehouse.spark.table(warehouse.identifier("hourly_plays"))) == [
         (datetime(2018, 11, 1, 12), "free", 3, 601.5),
         (datetime(2018, 11, 2, 12), "free", 1, 200.5),
         (datetime(2018, 11, 2, 12), "paid", 1, 200.5),
