@@ -42,8 +42,8 @@ class Cube:
     """The sums of one of a star's measures along some axes.
 
     An axis is a fact column such as ``month`` or a dimension attribute such as
-    ``customer.nation``; results name it by its last part. Only the dimensions that are used get
-    joined, and facts without a row in one of those drop out.
+    ``customer.nation``; results call it ``nation``, or ``customer_nation`` if two axes end alike.
+    Only the dimensions that are used get joined, and facts without a row in one of those drop out.
 
     Attributes:
         measure: The fact column to sum.
@@ -83,9 +83,8 @@ class Cube:
         joined = self.star.joined(list(dict.fromkeys(dimensions)))
         for axis, values in self.restrictions:
             joined = joined.where(_column(axis).isin(list(values)))
-        return joined.groupBy(*[_column(axis).alias(_label(axis)) for axis in self.axes]).agg(
-            F.sum(_column(self.measure)).alias(self.total)
-        )
+        coordinates = [_column(axis).alias(self._label(axis)) for axis in self.axes]
+        return joined.groupBy(*coordinates).agg(F.sum(_column(self.measure)).alias(self.total))
 
     def top(self, k: int) -> DataFrame:
         """The ``k`` largest cells."""
@@ -114,7 +113,7 @@ class Cube:
         )
         return (
             self.cells()
-            .groupingSets([list(map(_label, kept)) for kept in sets.values()], *self._labels)
+            .groupingSets([list(map(self._label, kept)) for kept in sets.values()], *self._labels)
             .agg(name_of_set.alias("grouping_set"), self._sum_of_cells)
             .select("grouping_set", *self._labels, self.total)
         )
@@ -123,7 +122,7 @@ class Cube:
         """The rows of :meth:`grouping_sets`, as separate reports stacked and padded with nulls."""
         cells = self.cells()
         reports = {
-            name: cells.groupBy(*map(_label, kept))
+            name: cells.groupBy(*map(self._label, kept))
             .agg(self._sum_of_cells, F.count("*").alias("_cells"))
             .where(F.col("_cells") > 0)
             for name, kept in sets.items()
@@ -135,9 +134,14 @@ class Cube:
     def _left_out_bits(self, kept: Sequence[str]) -> int:
         return sum(1 << bit for bit, axis in enumerate(reversed(self.axes)) if axis not in kept)
 
+    def _label(self, axis: str) -> str:
+        last_parts = [each.split(".")[-1] for each in self.axes]
+        last_part = axis.split(".")[-1]
+        return last_part if last_parts.count(last_part) == 1 else axis.replace(".", "_")
+
     @property
     def _labels(self) -> list[str]:
-        return [_label(axis) for axis in self.axes]
+        return [self._label(axis) for axis in self.axes]
 
     @property
     def _sum_of_cells(self) -> Column:
@@ -148,7 +152,3 @@ class Cube:
 
 def _column(axis: str) -> Column:
     return F.col(axis if "." in axis else f"fact.{axis}")
-
-
-def _label(axis: str) -> str:
-    return axis.split(".")[-1]

@@ -4,6 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from starloom.functions.numbers import (
+    fits_money,
     parse_digits,
     parse_fraction,
     parse_integer,
@@ -45,3 +46,7 @@ def test_money_equals_decimal_rounding(spark):
 def test_money_is_null_where_no_decimal_fits(spark):
     amounts = [None, 1e16, -1e300, float("inf"), float("nan")]
     assert evaluate(spark, to_money, "DOUBLE", amounts) == [None] * len(amounts)
+    assert not any(evaluate(spark, fits_money, "DOUBLE", amounts))
+    largest = [1e16 - 2]
+    assert evaluate(spark, to_money, "DOUBLE", largest) == [Decimal(10**16 - 2)]
+    assert evaluate(spark, fits_money, "DOUBLE", largest) == [True]

@@ -30,6 +30,17 @@ def test_moving_between_levels(cube):
     assert rows_of(local.cells()) == [(1, "North", "Aach", 10), (1, "North", None, 20)]
 
 
+def test_axes_that_end_alike_keep_their_dimension_names(cube):
+    shops = cube.star.dimensions["shop"]
+    star = Star(
+        cube.star.fact.selectExpr("*", "1 AS depot_key"),
+        {"shop": shops, "depot": shops.withColumnRenamed("shop_key", "depot_key")},
+    )
+    routes = Cube(star, ["depot.town", "shop.town"], "amount", "revenue").top(1)
+    assert routes.columns == ["position", "depot_town", "shop_town", "revenue"]
+    assert rows_of(routes) == [(1, "Aach", None, 60)]
+
+
 def test_subtotals_are_told_from_real_nulls(cube):
     january = cube.subtotals().where("month = 1 AND town IS NULL")
     assert rows_of(january) == [(0, 1, None, 20), (1, 1, None, 30)]

@@ -8,6 +8,7 @@ from starloom.plans.sales.inputs import OrderTables
 from starloom.session import using_settings
 from tests.support import AS_IF_LARGE, final_plan, rows_of
 
+# All records here, sound or damaged, are made up for the tests.
 LINES = ['1|2|3|1|5.0|0.1|||"a|b"||1997-01-01 00:00:00.000001\n', "2||||||||| O |\n"]
 FILES = {
     "lineitem0000_part_00.gz": LINES[0],

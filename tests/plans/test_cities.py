@@ -2,6 +2,7 @@ from starloom.plans.cities import files
 from starloom.sources.delimited import read_delimited
 from tests.support import rows_of, write_file
 
+# Point text, partly damaged, made up for the test.
 POINTS = {
     "POINT(139.7 -35)": ("139.7", "-35.0"),
     "point (1 2 3) (4 5)": ("1.0", "2.0"),

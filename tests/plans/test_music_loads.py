@@ -85,7 +85,9 @@ def test_a_scheduled_run_retried_after_a_stop_loads_nothing_twice(
     fail_on_call(monkeypatch, dimensions, "distinct_times", call=1)
     with pytest.raises(InterruptedError):
         load(2, 5)
-    assert rows_of(load(2, 5).drop("passed")) == [
+    load(2, 5)
+    after_days_without_files = load(6, 7)
+    assert rows_of(after_days_without_files.drop("passed")) == [
         ("artists", 3),
         ("songplays", 6),
         ("songs", 3),

@@ -60,6 +60,12 @@ def test_without_labels_every_tag_is_null(spark, post_files):
     assert rows_of(tagged.select("word", "tag")) == [("Ada", None), ("Ada", None), ("met", None)]
 
 
+def test_a_single_known_tag_is_given_to_every_token(spark, post_files):
+    posts = read_posts(spark, post_files)
+    tagged = model_tagger(train_model(posts.where("post_id = 2")))(posts)
+    assert rows_of(tagged.groupBy("tag").count()) == [("NNP", 9)]
+
+
 def test_a_saved_model_counts_proper_nouns(spark, post_files, tmp_path):
     model, output = str(tmp_path / "model"), str(tmp_path / "counts")
     proper_nouns.train_and_save_model(spark, post_files, model)

@@ -19,7 +19,8 @@ def test_the_stored_star_can_be_rebuilt_and_cubed(warehouse, awkward_dir):
     }.items():
         assert_matches_sql(warehouse.read(table), sql, awkward_dir)
     one_year = star.revenue_cube(star.read_star(warehouse), ["month"]).slice("year", 1997)
-    assert "year=1996" not in "".join(one_year.cells().inputFiles())
+    files = "".join(one_year.cells().inputFiles())
+    assert "year=1997" in files and "year=1996" not in files
 
 
 def test_order_totals_hold_each_amount_once(warehouse, awkward_dir):

@@ -11,6 +11,7 @@ BASICS = (
 
 
 def write_sources(folder, *more_titles):
+    # The titles and people, and the damaged cells among them, are made up for the tests.
     files = {
         "title_basics": [
             BASICS,

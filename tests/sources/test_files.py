@@ -53,6 +53,7 @@ def test_delimited_files_never_replace_an_output(spark, tmp_path):
         write_delimited(spark.range(1), str(tmp_path))
 
 
+# The damaged records in this file's tests are made up for them.
 @pytest.mark.parametrize("lines", [["a,b", "1,x"], ["a,b", "1"], ["b,a", "1,2"]])
 def test_a_malformed_record_or_header_fails_the_read(spark, tmp_path, lines):
     location = write_file(tmp_path / "bad.csv", *lines)
