@@ -33,6 +33,7 @@ from starloom.plans.posts import proper_nouns
 from starloom.plans.reviews import columnar
 from starloom.plans.sales import flat_orders, normalized, star
 from starloom.plans.titles import loads as title_loads
+from starloom.plans.titles import questions as title_questions
 from starloom.plans.weblogs import parsing
 from starloom.session import build_session
 from starloom.sources import manifest
@@ -81,7 +82,9 @@ JOBS = {
     "titles-build": title_loads.build_wide_table,
     "titles-load": title_loads.load_wide_table,
     "titles-append": title_loads.append_daily,
+    "titles-search": title_questions.search_stored,
     "sales-star": star.build_star,
+    "sales-reconcile": star.reconcile_stored,
     "sales-cube": star.store_revenue_cube,
     "sales-flatten": flat_orders.store_flat_orders,
     "sales-monthly-revenue": normalized.monthly_revenue_from_files,

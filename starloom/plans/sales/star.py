@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key, date_key_parts
 from starloom.functions.numbers import fits_money, to_money
 from starloom.operators.olap import Cube, Star
+from starloom.operators.quality import enforce
 from starloom.operators.reports import stack
 from starloom.plans.sales.inputs import OrderTables
 from starloom.session import run_together
@@ -169,6 +170,12 @@ def reconcile(tables: OrderTables, star: Star) -> DataFrame:
     )
 
 
+def reconcile_stored(warehouse: Warehouse, source: str, enforcing: bool = False) -> DataFrame:
+    """Compare the stored sales star with the order tables in a folder, month by month."""
+    report = reconcile(OrderTables(warehouse.spark, source), read_star(warehouse))
+    return enforce(report) if enforcing else report
+
+
 def _located(parties: DataFrame, tables: OrderTables, as_of: date) -> DataFrame:
     """No history is kept, so a row's validity begins and ends on the day of the build."""
     located = parties.join(tables.places, "nation_key").drop("nation_key")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import comma_list
 from starloom.operators.ranking import count_values, top_k
+from starloom.plans.titles.wide_table import TITLE_DETAILS
+from starloom.sources.warehouse import Warehouse
 
 
 def search(details: DataFrame, text: str) -> DataFrame:
@@ -19,6 +21,11 @@ def search(details: DataFrame, text: str) -> DataFrame:
     return hits.select("title_key", "primary_title", "title_type", "runtime_minutes", "writers")
 
 
+def search_stored(warehouse: Warehouse, text: str, table: str = TITLE_DETAILS.name) -> DataFrame:
+    """Search a warehouse's wide title table by title text."""
+    return search(warehouse.read(table), text)
+
+
 def best_rated_movies(details: DataFrame, genre: str, least_rating: float, k: int) -> DataFrame:
     """The ``k`` best movies of a genre that reach a rating; more votes settle a tie."""
     # Ratings are floats, and as a double a stored 8.2 would fall just short of 8.2.

@@ -18,6 +18,8 @@ def test_the_stored_star_can_be_rebuilt_and_cubed(warehouse, awkward_dir):
         "revenue_cube": expected_sql.OLAP_CUBE,
     }.items():
         assert_matches_sql(warehouse.read(table), sql, awkward_dir)
+    reconciled = star.reconcile_stored(warehouse, awkward_dir)
+    assert_matches_sql(reconciled, expected_sql.STAR_RECONCILIATION, awkward_dir)
     one_year = star.revenue_cube(star.read_star(warehouse), ["month"]).slice("year", 1997)
     files = "".join(one_year.cells().inputFiles())
     assert "year=1997" in files and "year=1996" not in files

@@ -57,6 +57,8 @@ def test_a_daily_run_adds_only_new_titles(warehouse, tmp_path):
         loads.append_daily(warehouse, source, number)
     stored = warehouse.read("daily_titles").select("title_key", "release_year", "load_number")
     assert rows_of(stored) == [("t1", 1999, 1), ("t2", None, 1), ("t3", 1999, 2)]
+    hits = questions.search_stored(warehouse, "NEW", "daily_titles")
+    assert rows_of(hits) == [("t3", "New", "movie", 90, None)]
 
 
 def test_search_is_literal_and_folds_only_ascii_letters(spark):
