@@ -22,7 +22,7 @@ from starloom.llm.arrays import whole_groups
 from starloom.llm.bit_slices import bit_matrix, close_pairs
 from starloom.llm.documents import ROW_KEY, join_findings, row_key
 from starloom.llm.grouping import bounded_groups, store
-from starloom.llm.tasks import map_texts
+from starloom.llm.tasks import map_texts, ship_library
 from starloom.operators.components import connected_components
 from starloom.operators.skew import reshuffled
 
@@ -106,6 +106,7 @@ def drop_near_duplicates(
 
 def close_fingerprints(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
     """Links ``(one, other)`` that connect the same fingerprints as all close pairs would."""
+    ship_library(prints.sparkSession)
 
     @F.arrow_udf("array<long>")
     def finer_masks(masks: pa.Array) -> pa.Array:
