@@ -1,5 +1,6 @@
 """The Spark session that the jobs are meant to run in."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By session and name: a changed setting's original value, and the values of the open blocks.
+_CHANGED_SETTINGS: dict[tuple[str, str], tuple[str | None, list[str]]] = {}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     app_name: str = "starloom", settings: Mapping[str, str] | None = None, metastore: bool = True
@@ -53,15 +58,27 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Change session settings for the length of a ``with`` block.
+
+    Blocks in different threads may overlap; a setting goes back when the last of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _SETTINGS_LOCK:
         for name, value in settings.items():
+            earlier = spark.conf.get(name, None)
             spark.conf.set(name, value)
+            _CHANGED_SETTINGS.setdefault((session, name), (earlier, []))[1].append(value)
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _SETTINGS_LOCK:
+            for name, value in settings.items():
+                original, wanted = _CHANGED_SETTINGS[session, name]
+                wanted.remove(value)
+                if not wanted:
+                    del _CHANGED_SETTINGS[session, name]
+                restored = wanted[-1] if wanted else original
+                if restored is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, restored)

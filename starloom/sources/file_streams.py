@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.sources import paths
@@ -28,7 +28,16 @@ def stream_json_tree(
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process the files that are waiting, then stop. The checkpoint tells the next run the rest."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finish(start_draining(writer, checkpoint))
+
+
+def start_draining(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """The first half of :func:`drain`. The stream keeps the settings that the session has now."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for a stream to end, and stop it if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:

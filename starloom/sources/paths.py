@@ -7,8 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A date in a path: 2018/11/05, 2018-11-05 or year=2018/month=11/day=5.
-_YEAR_AND_MONTH = r"(?<![0-9])([0-9]{4})[/-](?:month=)?([0-9]{1,2})"
-_DAY = r"[/-](?:day=)?([0-9]{1,2})"
+_DATE = r"(?<![0-9])([0-9]{4})[/-](?:month=)?([0-9]{1,2})[/-](?:day=)?([0-9]{1,2})(?![0-9A-Za-z])"
 
 
 def join(folder: str, *names: str) -> str:
@@ -34,6 +33,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of what lies directly in a folder; none if it does not exist."""
+    file_system, path = hadoop_path(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return {entry.getPath().getName() for entry in entries}
+
+
 def dated_paths(spark: SparkSession, template: str, dates: Iterable[date]) -> dict[date, list[str]]:
     """Find each date's input from a template such as ``logs/{year}/{month:02d}/{day:02d}``.
 
@@ -57,17 +63,8 @@ def months_between(first: date, last: date) -> list[date]:
 
 
 def file_day(path: str = "_metadata.file_path") -> Column:
-    """The day named in a path column, by default the path of the file that a row comes from."""
-    return _last_date(F.col(path), _YEAR_AND_MONTH + _DAY, "$1-$2-$3")
-
-
-def file_month(path: str = "_metadata.file_path") -> Column:
-    """Like :func:`file_day` for paths that name only a month; gives the month's first day."""
-    return _last_date(F.col(path), _YEAR_AND_MONTH, "$1-$2-1")
-
-
-def _last_date(path: Column, pattern: str, spelling: str) -> Column:
-    text = F.regexp_replace(path, f"^.*{pattern}(?![0-9A-Za-z]).*", spelling)
+    """The last day named in a path column, by default the path of a row's own file."""
+    text = F.regexp_replace(path, f"^.*{_DATE}.*", "$1-$2-$3")
     return F.coalesce(
         text.try_cast("date"), F.raise_error(F.concat(F.lit("No date in the path "), path))
     )

@@ -5,6 +5,7 @@ Each table expects one writer at a time, and there are no transactions across ta
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import json
 import secrets
@@ -14,12 +15,18 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import using_settings
 from starloom.sources import paths
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import TableSpec
 
 _COMPRESSION = "zstd"
-_ATTEMPT = str(secrets.randbits(31))
+
+# Hadoop publishes every finished task that it finds in the attempt's work folder. With a shared
+# folder, that would include the tasks of an application that was killed.
+_OWN_ATTEMPT = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+
+_TEMPORARY: list[Warehouse] = []
 
 
 class Warehouse:
@@ -28,7 +35,8 @@ class Warehouse:
     Args:
         database: The name under which SQL finds the tables; derived from the location by default.
         buckets: Bucket count of the tables created with ``bucket_by``. Tables join without a
-            shuffle only if their counts agree. The default is one bucket per core.
+            shuffle only if their counts agree. A join in place has a task per bucket, so the
+            default is the session's ``spark.sql.shuffle.partitions``.
     """
 
     def __init__(
@@ -41,7 +49,7 @@ class Warehouse:
         self.spark = spark
         self.location = paths.qualified(spark, location)
         self.database = database or f"wh_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} "
             f"LOCATION {_literal(self.location)}"
@@ -51,9 +59,11 @@ class Warehouse:
             raise ValueError(f"Database {self.database} lies in {registered}, not in {location}")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """A new warehouse in shared storage whose files last until the application ends."""
-        return cls(spark, scratch_folder(spark))
+    def temporary(cls, spark: SparkSession, buckets: int | None = None) -> Warehouse:
+        """A new warehouse in shared storage that lasts until :func:`drop_temporary_warehouses`."""
+        warehouse = cls(spark, scratch_folder(spark), buckets=buckets)
+        _TEMPORARY.append(warehouse)
+        return warehouse
 
     def identifier(self, name: str) -> str:
         """A table's full name for use in SQL."""
@@ -80,10 +90,28 @@ class Warehouse:
         return self.create(spec)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a query result in place of any earlier table and schema, and read it back."""
-        table = self.recreate(TableSpec(name, rows.schema.toDDL()))
-        table.append(rows)
-        return table.read()
+        """Store a query result in place of any earlier table and schema, and read it back.
+
+        The result is written under another name first, so a failed query leaves the earlier table
+        as it was, and the query may read that table.
+        """
+        staged = self.recreate(TableSpec(f"{name}__next", rows.schema.toDDL()))
+        staged.append(rows)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
+        self.spark.sql(f"ALTER TABLE {staged.identifier} RENAME TO {self.identifier(name)}")
+        return self.read(name)
+
+
+@atexit.register
+def drop_temporary_warehouses() -> None:
+    """Drop the temporary warehouses that this process made, with their catalog entries.
+
+    This happens by itself at exit. Call it first if you stop a session with a metastore yourself.
+    """
+    while _TEMPORARY:
+        warehouse = _TEMPORARY.pop()
+        if warehouse.spark.sparkContext._jsc is not None:
+            warehouse.spark.sql(f"DROP DATABASE IF EXISTS {_quoted(warehouse.database)} CASCADE")
 
 
 class Table:
@@ -158,23 +186,34 @@ class Table:
     ) -> None:
         """Make ``rows`` the whole content of the partitions ``values``; others stay as they are.
 
-        Repeating the call changes nothing, which is what makes retries and reruns safe. The
-        table must be partitioned by a single date or number column. Rows need no shuffle if they
-        are ``grouped`` already, as when each input file belongs to one partition.
+        A row of any other partition fails the call before anything is replaced. Repeating the
+        call changes nothing, which is what makes retries and reruns safe. The table must be
+        partitioned by a single date or number column. Rows need no shuffle if they are ``grouped``
+        already, as when each input file belongs to one partition.
         """
         (column,) = self.spec.partition_by
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        rerun = {row.partition.split("=")[1] for row in listed} & {str(value) for value in values}
-        self._insert(self._laid_out(rows, grouped or len(values) == 1), overwrite=True)
-        if rerun:
-            # The overwrite does not touch a partition for which there are no rows any more.
-            filled = {str(row[0]) for row in rows.select(column).distinct().collect()}
-            for value in rerun - filled:
+        message = F.format_string("Partition %s is not of this load", F.col(column).cast("string"))
+        own = F.when(F.col(column).isin(list(values)), F.col(column))
+        checked = rows.withColumn(column, own.otherwise(F.raise_error(message)))
+
+        rerun = self.partitions() & {str(value) for value in values}
+        location = self.location if rerun else None
+        folders = {value: paths.join(location, f"{column}={value}") for value in rerun}
+        earlier = {value: paths.names_in(self.spark, folder) for value, folder in folders.items()}
+        self._insert(self._laid_out(checked, grouped or len(values) == 1), overwrite=True)
+        # The overwrite does not touch a partition for which there are no rows any more.
+        for value, folder in folders.items():
+            if paths.names_in(self.spark, folder) == earlier[value]:
                 self.spark.sql(
                     f"ALTER TABLE {self.identifier} "
                     f"DROP PARTITION ({_quoted(column)} = {_literal(value)})"
                 )
 
+    def partitions(self) -> set[str]:
+        """The values of the single partition column for which a write has been completed."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        return {row.partition.split("=")[1] for row in listed}
+
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()[0])
 
@@ -195,11 +234,9 @@ class Table:
         return rows.orderBy(*spec.sort_by) if spec.sort_by else rows
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # Hadoop publishes every finished task that it finds in the attempt's work folder. With a
-        # shared folder, that would include the tasks of an application that was killed.
-        rows.sparkSession.conf.set("mapreduce.job.application.attempt.id", _ATTEMPT)
         in_table_order = rows.select(*self.spark.table(self.identifier).columns)
-        in_table_order.write.insertInto(self.identifier, overwrite)
+        with using_settings(rows.sparkSession, _OWN_ATTEMPT):
+            in_table_order.write.insertInto(self.identifier, overwrite)
         # A stream's batch belongs to a session of its own, and Spark refreshes only that one.
         self.spark.catalog.refreshTable(self.identifier)
 
@@ -251,6 +288,9 @@ class SwappedTable(Table):
     ) -> None:
         self._live().replace_partitions(rows, values, grouped)
 
+    def partitions(self) -> set[str]:
+        return self._live().partitions()
+
     def _live(self) -> Table:
         definition = self._details()["view_text"].lower()
         return next(copy for copy in self._copies if copy.identifier.lower() in definition)

@@ -7,7 +7,7 @@ from starloom.plans.music.facts import plays_in
 from starloom.plans.music.inputs import stream_events
 from starloom.session import using_settings
 from starloom.sources import paths
-from starloom.sources.file_streams import drain
+from starloom.sources.file_streams import finish, start_draining
 from starloom.sources.tables import TableSpec
 from starloom.sources.warehouse import Warehouse
 
@@ -47,5 +47,7 @@ def update_hourly_plays(
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         lambda complete, _: table.reload(complete)
     )
+    checkpoint = paths.join(warehouse.location, "_progress", HOURLY_PLAYS.name)
     with using_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
-        drain(writer, checkpoint=paths.join(warehouse.location, "_progress", HOURLY_PLAYS.name))
+        query = start_draining(writer, checkpoint)
+    finish(query)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starloom import TableSpec, Warehouse
 from starloom.session import using_settings
+from starloom.sources.warehouse import drop_temporary_warehouses
 from tests.support import AS_IF_LARGE, final_plan, frame_of, rows_of
 
 PLAIN = TableSpec("items", "day INT, id BIGINT, name STRING")
@@ -53,6 +54,30 @@ def test_replace_takes_the_new_schema(spark, warehouse):
     assert rows_of(warehouse.replace("result", spark.range(2))) == [(0,), (1,)]
 
 
+def test_a_failed_replace_leaves_the_earlier_table(spark, warehouse):
+    earlier = warehouse.replace("result", items(spark, (1, 10, "a")))
+    with pytest.raises(Exception, match="power cut"):
+        warehouse.replace("result", earlier.select(F.raise_error("power cut").cast("int").alias("x")))
+    assert rows_of(warehouse.read("result")) == [(1, 10, "a")]
+    assert rows_of(warehouse.replace("result", earlier.select("name"))) == [("a",)]
+    assert [table.name for table in spark.catalog.listTables(warehouse.database, "r*")] == ["result"]
+
+
+def test_a_write_leaves_the_session_settings_alone(spark, warehouse):
+    before = spark.conf.getAll
+    warehouse.create(PLAIN).append(items(spark, (1, 10, "a")))
+    assert spark.conf.getAll == before and not any("attempt" in name for name in before)
+
+
+def test_temporary_warehouses_take_a_bucket_count_and_leave_the_catalog(spark):
+    temporary = Warehouse.temporary(spark, buckets=3)
+    table = temporary.create(BUCKETED)
+    table.append(items(spark, *[(1, n, "a") for n in range(50)]))
+    assert len(table.read().inputFiles()) == 3
+    drop_temporary_warehouses()
+    assert not spark.catalog.databaseExists(temporary.database)
+
+
 def test_locations_may_hold_spaces_and_quotes(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "it's here")).create(DAILY)
     table.append(items(spark, (1, 10, "a")))
@@ -68,6 +93,24 @@ def test_replacing_partitions_leaves_others_and_clears_emptied_ones(spark, wareh
         assert rows_of(table.read()) == [(1, 10, "a"), (2, 21, "new")]
 
 
+@pytest.mark.parametrize("foreign", [1, None])
+def test_rows_of_other_partitions_are_refused(spark, warehouse, foreign):
+    table = warehouse.create(DAILY)
+    table.replace_partitions(items(spark, (1, 10, "a"), (2, 20, "b")), [1, 2])
+    with pytest.raises(Exception, match="is not of this load"):
+        table.replace_partitions(items(spark, (2, 21, "new"), (foreign, 11, "stray")), [2])
+    assert rows_of(table.read()) == [(1, 10, "a"), (2, 20, "b")]
+
+
+def test_a_rerun_computes_its_rows_once(spark, warehouse):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda day: calls.add(1) or day, "int").asNondeterministic()
+    rows = items(spark, (1, 10, "a")).withColumn("day", counted("day"))
+    for _ in range(2):
+        warehouse.create(DAILY).replace_partitions(rows, [1])
+    assert calls.value == 2
+
+
 def test_a_swapped_table_survives_a_failed_rewrite(spark, warehouse):
     table = warehouse.create(SWAPPED)
     table.reload(items(spark, (1, 10, "a")))

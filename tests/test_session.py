@@ -1,4 +1,5 @@
 import threading
+from contextlib import ExitStack
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -34,6 +35,16 @@ def test_settings_are_restored(spark):
     assert spark.conf.get("starloom.unset", None) is None
 
 
+def test_overlapping_blocks_keep_a_setting_until_the_last_one_ends(spark):
+    first, second = (using_settings(spark, {"starloom.shared": "x"}) for _ in range(2))
+    with ExitStack() as earlier:
+        earlier.enter_context(first)
+        with second:
+            earlier.close()
+            assert spark.conf.get("starloom.shared") == "x"
+    assert spark.conf.get("starloom.shared", None) is None
+
+
 def test_materialized_rows_are_frozen_in_the_checkpoint_folder(spark):
     frozen = materialize(spark.range(10).select(F.uuid().alias("id")))
     assert rows_of(frozen) == rows_of(frozen)
