@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import reload_checked, roomy_schema
+from starloom.operators.periods import with_period
 from starloom.operators.quality import check_has_rows, enforce, require_rows
 from starloom.operators.reports import stack
 from starloom.plans.bikes.tables import MONTHLY_TRIPS, STATIONS, TRIPS
 from starloom.session import run_together
 from starloom.sources import paths
-from starloom.sources.delimited import Dialect, read_delimited
+from starloom.sources.delimited import CSV, Dialect, read_delimited
 from starloom.sources.scratch import cached
 from starloom.sources.tables import TableSpec
 from starloom.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ def load_and_check(
     warehouse: Warehouse,
     spec: TableSpec,
     location: str,
-    delimiter: str = ",",
+    dialect: Dialect = CSV,
     enforcing: bool = False,
 ) -> DataFrame:
     """Create any declared table if missing, refill it from CSV files, and check that it has rows.
@@ -30,7 +31,7 @@ def load_and_check(
     ``enforcing``, an empty table fails the job instead.
     """
     table = warehouse.create(spec)
-    offered = read_delimited(warehouse.spark, location, roomy_schema(spec), Dialect(delimiter))
+    offered = read_delimited(warehouse.spark, location, roomy_schema(spec), dialect)
     with cached(offered):
         rejects = reload_checked(table, offered)
     report = check_has_rows({spec.name: table.read()}).select(
@@ -43,13 +44,13 @@ def load_and_check(
 
 
 def load_trips_and_stations(
-    warehouse: Warehouse, trips: str, stations: str, delimiter: str = ",", enforcing: bool = False
+    warehouse: Warehouse, trips: str, stations: str, dialect: Dialect = CSV, enforcing: bool = False
 ) -> DataFrame:
     """Refill the trips and the stations from CSV files, set bad rows aside, and report on both."""
     reports = run_together(
         warehouse.spark,
-        lambda: load_and_check(warehouse, TRIPS, trips, delimiter, enforcing),
-        lambda: load_and_check(warehouse, STATIONS, stations, delimiter, enforcing),
+        lambda: load_and_check(warehouse, TRIPS, trips, dialect, enforcing),
+        lambda: load_and_check(warehouse, STATIONS, stations, dialect, enforcing),
     )
     return stack(reports)
 
@@ -61,7 +62,9 @@ def reload_all_trips(warehouse: Warehouse, trips: str) -> DataFrame:
     return table.read()
 
 
-def backfill(warehouse: Warehouse, template: str, first_month: date, last_month: date) -> DataFrame:
+def backfill(
+    warehouse: Warehouse, template: str, first_month: date, last_month: date, dialect: Dialect = CSV
+) -> DataFrame:
     """Load the monthly trip files of a range of months, and report on every stored month.
 
     ``template`` locates a month's files, like ``trips/{year}/{month}``; months without files are
@@ -73,9 +76,8 @@ def backfill(warehouse: Warehouse, template: str, first_month: date, last_month:
     files = paths.dated_paths(spark, template, paths.months_between(first_month, last_month))
     if files:
         locations = [location for found in files.values() for location in found]
-        trips = read_delimited(spark, locations, TRIPS.schema, recursive=True)
-        dated = trips.withColumn("file_month", paths.file_month())
-        table.replace_partitions(dated, files.keys(), grouped=True)
+        trips = read_delimited(spark, locations, TRIPS.schema, dialect, recursive=True)
+        table.replace_partitions(with_period(trips, files, "file_month"), files, grouped=True)
     require_rows({table.name: table.read()})
     return monthly_summary(table.read())
 

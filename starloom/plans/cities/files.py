@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import parse_fraction
 from starloom.session import run_together
 from starloom.sources import paths
-from starloom.sources.delimited import read_delimited, write_delimited
+from starloom.sources.delimited import CSV, Dialect, read_delimited, write_delimited
 from starloom.sources.tables import TableSpec
 
 CITY_POINTS = TableSpec(
@@ -35,20 +35,27 @@ def with_coordinates(cities: DataFrame, column: str = "coords") -> DataFrame:
     return cities.withColumns(point_coordinates(F.col(column))).drop(column)
 
 
-def split_coordinates(spark: SparkSession, source: str, output: str) -> None:
+def split_coordinates(
+    spark: SparkSession, source: str, output: str, dialect: Dialect = CSV
+) -> None:
     """Copy the cities' CSV files to a new location with longitude and latitude as columns."""
-    write_delimited(with_coordinates(read_delimited(spark, source)), output)
+    write_delimited(with_coordinates(read_delimited(spark, source, dialect=dialect)), output)
 
 
 def repartition_files(
-    spark: SparkSession, source: str, output: str, folder_column: str, file_count: int
+    spark: SparkSession,
+    source: str,
+    output: str,
+    folder_column: str,
+    file_count: int,
+    dialect: Dialect = CSV,
 ) -> None:
     """Rewrite any CSV data set twice: in folders by a column, and as files of similar size.
 
     The copies go to ``<output>/in_folders`` and ``<output>/balanced``. A value that holds much of
     the data gets several files in its folder, written in parallel.
     """
-    rows = read_delimited(spark, source)
+    rows = read_delimited(spark, source, dialect=dialect)
     run_together(
         spark,
         lambda: write_delimited(rows, paths.join(output, IN_FOLDERS), folders=[folder_column]),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import is_filled
 from starloom.plans.music.inputs import read_events
-from starloom.sources.delimited import Dialect, read_delimited, write_delimited
+from starloom.sources.delimited import CSV, Dialect, read_delimited, write_delimited
 from starloom.sources.tables import TableSpec
 
 # ``ts`` is a double because daily files that went through a spreadsheet spell it like 1.54E+12.
@@ -32,9 +32,9 @@ def with_artist(events: DataFrame) -> DataFrame:
     return events.where(is_filled(F.col("artist")))
 
 
-def read_daily_events(spark: SparkSession, location: str) -> DataFrame:
+def read_daily_events(spark: SparkSession, location: str, dialect: Dialect = CSV) -> DataFrame:
     """Read every daily CSV file under a folder."""
-    return read_delimited(spark, location, DAILY_EVENTS.schema, recursive=True)
+    return read_delimited(spark, location, DAILY_EVENTS.schema, dialect, recursive=True)
 
 
 def write_consolidated(events: DataFrame, output: str) -> None:
@@ -47,9 +47,11 @@ def read_consolidated(spark: SparkSession, location: str) -> DataFrame:
     return read_delimited(spark, location, CONSOLIDATED_EVENTS.schema, _FULLY_QUOTED)
 
 
-def consolidate_events(spark: SparkSession, events: str, output: str) -> None:
+def consolidate_events(
+    spark: SparkSession, events: str, output: str, dialect: Dialect = CSV
+) -> None:
     """Consolidate daily event CSV files into one data set of the rows that name an artist."""
-    write_consolidated(read_daily_events(spark, events), output)
+    write_consolidated(read_daily_events(spark, events, dialect), output)
 
 
 def export_events(spark: SparkSession, logs: str, output: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import Weekday
 from starloom.operators.merges import insert_new_rows
+from starloom.operators.periods import with_period
 from starloom.operators.quality import check_has_rows, require_rows
 from starloom.plans.music import dimensions, facts, staging
 from starloom.plans.music.dimensions import ARTISTS, SONGS, TIME, USERS
@@ -79,6 +80,5 @@ def _stage_days(stage: Table, log_template: str, days: list[date]) -> list[date]
     files = paths.dated_paths(stage.spark, log_template, days)
     if files:
         events = staging.staged_events(stage.spark, list(chain.from_iterable(files.values())))
-        dated = events.withColumn("file_date", paths.file_day())
-        stage.replace_partitions(dated, files.keys(), grouped=True)
+        stage.replace_partitions(with_period(events, files, "file_date"), files, grouped=True)
     return list(files)

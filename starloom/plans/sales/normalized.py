@@ -51,9 +51,11 @@ def product_nation_month_revenue(tables: OrderTables) -> DataFrame:
     return _revenue(sales.where(F.col("sale_time").isNotNull()), "product_name", "nation", "month")
 
 
-def monthly_revenue_from_files(spark: SparkSession, source: str, delimiter: str = ";") -> DataFrame:
+def monthly_revenue_from_files(
+    spark: SparkSession, source: str, dialect: Dialect = Dialect(";")
+) -> DataFrame:
     """Total the revenue in order-line CSV files per month of the year, all years merged."""
-    lines = read_delimited(spark, source, LINEITEM.schema, Dialect(delimiter))
+    lines = read_delimited(spark, source, LINEITEM.schema, dialect)
     return lines.groupBy(F.month("l_shipdate").alias("month")).agg(
         F.sum(to_money(F.col("l_extendedprice"))).alias("revenue")
     )

@@ -19,6 +19,8 @@ class Dialect:
         line_ending: End of a record. With a header it is detected; without one the first line
             break might lie inside a value, so it must be stated.
         quote_all: Quote every field on writing, not only those that need it.
+        single_line: A promise that no value holds a line break. Only then can several tasks share
+            a file, since a task that starts in the middle cannot know whether a quote is open.
     """
 
     delimiter: str = ","
@@ -26,13 +28,11 @@ class Dialect:
     line_ending: str = "\n"
     quote_all: bool = False
     compression: str = "none"
+    single_line: bool = False
 
 
 CSV = Dialect()
 
-# A file up to this size is quickly read by one task.
-LARGE_FILE_BYTES = 64 << 20
-
 # Spark's default would cut times off at the millisecond.
 _TIME_TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -49,21 +49,34 @@ def read_delimited(
     Without a ``schema`` the header names the columns and every column is text. Subfolders named
     ``column=value`` add that column, unless ``recursive`` asks for all files at any depth.
 
-    Spark can split a file over tasks only if no value holds a line break. So when there are large
-    files, a quick scan first finds out whether that is the case.
+    A line without any character is no record. Every other one is, even if it holds only white
+    space or only nulls.
     """
-    return spark.read.csv(
+    syntax = {"sep": dialect.delimiter, "escape": '"', "mode": "FAILFAST"}
+    files = {
+        "lineSep": None if dialect.header else dialect.line_ending,
+        "recursiveFileLookup": recursive,
+    }
+    rows = spark.read.csv(
         location,
         schema=schema,
-        sep=dialect.delimiter,
         header=dialect.header,
-        multiLine=not _should_split(spark, location, recursive),
-        lineSep=None if dialect.header else dialect.line_ending,
-        escape='"',
+        multiLine=not dialect.single_line,
         enforceSchema=False,
-        mode="FAILFAST",
-        recursiveFileLookup=recursive,
+        **syntax,
+        **files,
     )
+    if not dialect.single_line:
+        return rows
+    lines = spark.read.text(location, **files)
+    from_folders = lines.columns[1:]
+    in_files = StructType([field for field in rows.schema if field.name not in from_folders])
+    if len(in_files) > 1 and max(dialect.delimiter) > " ":
+        return rows
+    # Here a record can be all white space, and Spark's line-by-line parser would skip it.
+    blank = lines.where(F.col("value").rlike(r"^[\x00-\x20]+\z"))
+    record = F.from_csv("value", in_files.toDDL(), syntax)
+    return rows.unionByName(blank.select(F.inline(F.array(record)), *from_folders))
 
 
 def write_delimited(
@@ -79,7 +92,8 @@ def write_delimited(
         sep=dialect.delimiter,
         header=dialect.header,
         lineSep=dialect.line_ending,
-        quoteAll=dialect.quote_all,
+        # A lone null needs its quotes, or else its line would be empty.
+        quoteAll=dialect.quote_all or len(rows.columns) - len(folders) == 1,
         compression=dialect.compression,
         timestampFormat=f"{_TIME_TO_THE_MICROSECOND}XXX",
         timestampNTZFormat=_TIME_TO_THE_MICROSECOND,
@@ -92,16 +106,8 @@ def write_delimited(
 def read_unquoted_tsv(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
     """Read the named text columns of tab-separated files in which quotes mean nothing.
 
-    Columns are found through the header, so the files may hold others as well.
+    Columns are found through the header, so the files may hold others as well. A file whose header
+    has them in other places than the first file's fails the read.
     """
-    return spark.read.csv(location, sep="\t", header=True, quote="").select(*columns)
-
-
-def _should_split(spark: SparkSession, location: str | Sequence[str], recursive: bool) -> bool:
-    """Whether a file is large and not gzip, and every line is a record: its quotes pair up."""
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=recursive)
-    large = files.where((F.col("length") > LARGE_FILE_BYTES) & ~F.col("path").endswith(".gz"))
-    if large.select("path").isEmpty():
-        return False
-    lines = spark.read.text(location, recursiveFileLookup=recursive)
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() == 0
+    cells = spark.read.csv(location, sep="\t", header=True, quote="", enforceSchema=False)
+    return cells.select(*columns)

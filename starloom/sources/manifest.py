@@ -1,5 +1,6 @@
 """What lies under an input prefix, counted before anything is loaded."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +8,20 @@ from starloom.sources import paths
 
 
 def file_manifest(spark: SparkSession, prefix: str, name_pattern: str = "*") -> DataFrame:
-    """List the path, size and number of non-blank lines of each non-empty file, at any depth."""
-    lines = spark.read.text(prefix, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return lines.groupBy(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")
-    ).agg(F.count_if(F.trim("value") != "").alias("record_count"))
+    """List the path, size and number of non-blank lines of each file, at any depth."""
+    chosen = {"recursiveFileLookup": True, "pathGlobFilter": name_pattern}
+    path = F.col("_metadata.file_path").alias("path")
+    lines = spark.read.text(prefix, **chosen)
+    records = lines.groupBy(path).agg(F.count_if(F.trim("value") != "").alias("record_count"))
+    sizes = spark.read.load(prefix, "binaryFile", **chosen).select(path, "length")
+    # Scans pass over files of zero bytes, which show only in the listing that Spark plans from.
+    listed = pa.array([file.replace(":///", ":/", 1) for file in lines.inputFiles()], pa.string())
+    return (
+        spark.createDataFrame(pa.table({"path": listed}))
+        .join(sizes.withColumnRenamed("length", "bytes"), "path", "left")
+        .join(records, "path", "left")
+        .fillna(0)
+    )
 
 
 def daily_manifest(spark: SparkSession, prefix: str, name_pattern: str = "*") -> DataFrame:

@@ -56,6 +56,17 @@ def test_a_backfill_reads_its_range_and_a_rerun_replaces_one_month(warehouse, tm
     assert rows_of(summary) == [(2017, 12, 2, 1, 0, Decimal("121.00")), (2018, 2, 1, 1, 1, None)]
 
 
+def test_an_export_date_in_a_file_name_does_not_move_a_month(warehouse, tmp_path):
+    source = tmp_path / "a+b 100% é"
+    write_trips(source / "2018/07/trips.csv", trip(2, "2018-07-02"), trip(3, "2018-07-03"))
+    write_trips(source / "2018/06/export-2018-07-01.csv", trip(1))
+    for month in (date(2018, 7, 1), date(2018, 6, 1)):
+        summary = loads.backfill(warehouse, f"{source}/{{year}}/{{month:02d}}", month, month)
+    assert rows_of(summary.select("month", "trips")) == [(6, 1), (7, 2)]
+    with pytest.raises(ValueError, match="several periods"):
+        loads.backfill(warehouse, f"{source}/{{year}}", date(2018, 6, 1), date(2018, 7, 1))
+
+
 def test_summaries_of_unchecked_trips(warehouse, tmp_path):
     trips = write_trips(
         tmp_path / "trips.csv",

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.inference import infer_column_types, read_undeclared
 from starloom.session import using_settings
-from starloom.sources import delimited, paths
+from starloom.sources import paths
 from starloom.sources.delimited import Dialect, read_delimited, read_unquoted_tsv, write_delimited
 from starloom.sources.json_lines import (
     fields_by_name,
@@ -35,17 +35,28 @@ def test_delimited_files_return_every_character(spark, tmp_path, dialect):
     assert rows_of(read_back) == rows_of(rows.replace("", None))
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_values_hold_line_breaks(
-    spark, tmp_path, monkeypatch, text, is_split
+@pytest.mark.parametrize("single_line", [False, True])
+@pytest.mark.parametrize(("delimiter", "width"), [(",", 2), ("\t", 2), (",", 1)])
+def test_blank_records_survive_in_small_and_large_files(
+    spark, tmp_path, delimiter, width, single_line
 ):
-    rows = frame_of(spark, "n INT, text STRING", [(n, text) for n in range(500)])
-    write_delimited(rows.coalesce(1), str(tmp_path / "out"))
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
-    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read_back = read_delimited(spark, str(tmp_path / "out"), rows.schema)
-        assert (read_back.rdd.getNumPartitions() > 1) == is_split
-        assert rows_of(read_back) == rows_of(rows)
+    dialect = Dialect(delimiter, single_line=single_line)
+    texts = [None, " ", 'say "hi", twice', *([] if single_line else ["two\n\nlines"])]
+    columns = ", ".join(f"c{n} STRING" for n in range(width))
+    for copies in (1, 300):
+        location = str(tmp_path / str(copies))
+        rows = frame_of(spark, columns, [(text,) * width for text in texts] * copies)
+        write_delimited(rows.coalesce(1), location, dialect)
+        with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            read_back = read_delimited(spark, location, rows.schema, dialect)
+            assert rows_of(read_back) == rows_of(rows)
+            assert (read_back.rdd.getNumPartitions() > 2) == (single_line and copies > 1)
+
+
+def test_a_broken_promise_of_single_lines_fails_the_read(spark, tmp_path):
+    location = write_file(tmp_path / "t.csv", "n,text", '1,"two', 'lines"')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_delimited(spark, location, dialect=Dialect(single_line=True)).collect()
 
 
 def test_delimited_files_never_replace_an_output(spark, tmp_path):
@@ -73,6 +84,13 @@ def test_quotes_mean_nothing_in_tsv(spark, tmp_path):
     ]
 
 
+def test_tsv_files_with_unlike_headers_fail_the_read(spark, tmp_path):
+    write_file(tmp_path / "1.tsv", "id\trating\tvotes", "t1\t6.5\t7")
+    write_file(tmp_path / "2.tsv", "id\tvotes\trating", "t2\t7\t6.5")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_unquoted_tsv(spark, str(tmp_path), ["id", "rating"]).collect()
+
+
 def test_types_are_inferred_from_all_files(spark, tmp_path):
     header = "whole;huge;fraction;day;moment;mixed;word;blank"
     write_file(tmp_path / "1.csv", header, "1;1;1;2018-01-01;2018-01-01;1;1d;")
@@ -139,10 +157,8 @@ def test_place_in_file_orders_lines_across_splits(spark, tmp_path):
     ],
 )
 def test_dates_are_found_in_paths(spark, path):
-    dates = frame_of(spark, "path STRING", [(path,)]).select(
-        paths.file_day("path").alias("day"), paths.file_month("path").alias("month")
-    )
-    assert rows_of(dates) == [(date(2018, 11, 5), date(2018, 11, 1))]
+    dates = frame_of(spark, "path STRING", [(path,)]).select(paths.file_day("path"))
+    assert rows_of(dates) == [(date(2018, 11, 5),)]
 
 
 def test_a_path_without_a_date_fails(spark):
@@ -154,6 +170,7 @@ def test_manifests_count_matching_files_only(spark, tmp_path):
     write_file(tmp_path / "2018/11/01/a.json", "{}", "{}")
     write_file(tmp_path / "2018/11/01/late/b.json", "{}", "")
     write_file(tmp_path / "2018/11/02/c.json", "{}")
+    write_file(tmp_path / "2018/11/02/empty upload/e.json")
     write_file(tmp_path / "2018/11/02/done.marker", "ok")
     (tmp_path / "2018/11/02/d.json.gz").write_bytes(gzip.compress(b"{}\n"))
     files = file_manifest(spark, str(tmp_path), "*.json")
@@ -161,8 +178,9 @@ def test_manifests_count_matching_files_only(spark, tmp_path):
         ("a.json", 6, 2),
         ("b.json", 4, 1),
         ("c.json", 3, 1),
+        ("e.json", 0, 0),
     ]
     assert rows_of(daily_manifest(spark, str(tmp_path), "*.json")) == [
         (date(2018, 11, 1), 3, 2, 10),
-        (date(2018, 11, 2), 1, 1, 3),
+        (date(2018, 11, 2), 1, 2, 3),
     ]
