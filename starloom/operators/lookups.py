@@ -1,36 +1,11 @@
-"""Finding rows by key: in a keyed table, a dimension or a dictionary."""
+"""Finding rows by key: in a dimension or a dictionary."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.ordering import number_rows
-from starloom.sources.tables import TableSpec
-from starloom.sources.warehouse import Table
-
-
-def lookup_table(name: str, columns: str, key: Sequence[str]) -> TableSpec:
-    """Declare a table for upserts and lookups: bucketed by its first key column, in key order."""
-    key = tuple(key)
-    return TableSpec(name, columns, key, bucket_by=key[0], sort_by=key, swapped=True)
-
-
-def look_up(table: Table, *values: object) -> DataFrame:
-    """The rows whose leading key columns equal ``values``, with their ``position`` in key order.
-
-    Of a :func:`lookup_table` only one bucket is read, and of that only the row groups that can
-    hold the values.
-    """
-    key = table.spec.key
-    if not 0 < len(values) <= len(key):
-        raise ValueError(f"Table {table.name} takes values for the leading columns of {key}")
-    found = table.read()
-    for name, value in zip(key, values):
-        found = found.where(F.col(name) == value)
-    return number_rows(found, "position", key).orderBy("position")
-
 
 def join_in_role(
     rows: DataFrame, dimension: DataFrame, key: str, role: str, required: bool

@@ -1,4 +1,4 @@
-"""Keyed writes to Parquet tables: insert-or-ignore and two kinds of upsert.
+"""Keyed writes to Parquet tables: insert-or-ignore, and upserts of chosen columns.
 
 The key is the one in the table's declaration, and rows with a null in it stay out. DataFrames have
 no arrival order, so "first" and "last" are decided by explicit ``order_by`` columns.
@@ -40,25 +40,6 @@ def insert_new_rows(table: Table, batch: DataFrame) -> None:
     table.append(table.spec.conform(batch).distinct().subtract(table.read_unbucketed()))
 
 
-def upsert_rows(
-    table: Table, batch: DataFrame, order_by: Sequence[str], count_in: str | None = None
-) -> None:
-    """Let the last write of each key replace its whole row.
-
-    The table is ``swapped`` and stores the ``order_by`` columns, so a batch that comes late loses
-    to newer rows. If ``count_in`` names a column, it counts all writes that the key has received.
-    """
-    key = _key_of(table)
-    tallies = []
-    if count_in:
-        batch = batch.withColumn(count_in, F.lit(1))
-        tallies.append(count_in)
-    stored = table.read_unbucketed().withColumn("_is_new", F.lit(False))
-    offered = table.spec.conform(batch.where(not_null(*key))).withColumn("_is_new", F.lit(True))
-    both = stored.unionByName(offered)
-    table.reload(_one_per_key(both, key, [*order_by, "_is_new"], F.max_by, summed=tallies))
-
-
 def upsert_columns(
     table: Table, batch: DataFrame, order_by: Sequence[str], update: Sequence[str]
 ) -> None:
@@ -90,15 +71,11 @@ def _one_per_key(
     key: Sequence[str],
     order_by: Sequence[str],
     pick: Callable[[Column, Column], Column],
-    summed: Sequence[str] = (),
 ) -> DataFrame:
     """An aggregate rather than a window, so that a hot key is reduced before the shuffle."""
-    picked = [name for name in rows.columns if name not in [*key, *summed]]
-    chosen = rows.groupBy(*key).agg(
-        pick(F.struct(*picked), F.struct(*order_by)).alias("_row"),
-        *[F.sum(name).alias(name) for name in summed],
-    )
-    return chosen.select(*key, *summed, "_row.*").select(*rows.columns)
+    picked = [name for name in rows.columns if name not in key]
+    chosen = rows.groupBy(*key).agg(pick(F.struct(*picked), F.struct(*order_by)).alias("_row"))
+    return chosen.select(*key, "_row.*").select(*rows.columns)
 
 
 def _key_of(table: Table) -> list[str]:

@@ -122,6 +122,48 @@ LISTENERS_OF_SONG = """
     )
 """
 
+SESSION_ITEM_LOOKUP = """
+    WITH stored AS (
+        SELECT sessionid, iteminsession, artist, nullif(song, '') AS song, length::FLOAT AS length
+        FROM activity_log WHERE artist <> ''
+        QUALIFY row_number()
+            OVER (PARTITION BY sessionid, iteminsession ORDER BY file_date DESC) = 1
+    )
+    SELECT 'item_' || iteminsession AS lookup_name, *
+    FROM stored WHERE sessionid = 388 AND iteminsession IN (1, 4)
+    UNION ALL (SELECT 'hit', * FROM stored ORDER BY sessionid DESC, iteminsession DESC LIMIT 1)
+"""
+
+USER_SESSION_LOOKUP = """
+    WITH stored AS (
+        SELECT userid, sessionid, iteminsession,
+               row_number() OVER (PARTITION BY userid, sessionid ORDER BY iteminsession)::INT
+                   AS position,
+               artist, nullif(song, '') AS song, nullif(firstname, '') AS firstname,
+               nullif(lastname, '') AS lastname
+        FROM (
+            SELECT * FROM activity_log WHERE artist <> '' AND userid <> ''
+            QUALIFY row_number()
+                OVER (PARTITION BY userid, sessionid, iteminsession ORDER BY file_date DESC) = 1
+        )
+    ), longest AS (
+        SELECT userid, sessionid FROM stored ORDER BY position DESC, sessionid, userid LIMIT 1
+    )
+    SELECT 'session_182' AS lookup_name, * FROM stored WHERE userid = '10' AND sessionid = 182
+    UNION ALL SELECT 'hit', stored.* FROM stored JOIN longest USING (userid, sessionid)
+"""
+
+USER_PLAN_HISTORY = """
+    SELECT userid AS user_id, (row_number() OVER in_order)::INT AS version, level, ts AS valid_from,
+           lead(ts) OVER in_order AS valid_to
+    FROM (
+        SELECT * FROM activity_log WHERE page = 'NextSong' AND userid <> '' AND level <> ''
+        QUALIFY level IS DISTINCT FROM
+            lag(level) OVER (PARTITION BY userid ORDER BY ts, sessionid, iteminsession, file_date)
+    )
+    WINDOW in_order AS (PARTITION BY userid ORDER BY ts, sessionid, iteminsession, file_date)
+"""
+
 TITLES_USER_FUNCTION = """
     SELECT song_file, line_no, lower(title) AS title_lower,
            coalesce(len(string_split(title, ',')), 0)::INT AS pieces, title IS NOT NULL AS has_title

@@ -2,12 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from starloom.operators.lookups import lookup_table
-from starloom.operators.merges import upsert_rows
+from starloom.operators.keyed_tables import KeyedSpec, KeyedTable
 from starloom.plans.music.inputs import CATALOG_ORDER
-from starloom.sources.warehouse import Table, Warehouse
+from starloom.sources.warehouse import Warehouse
 
 _COLUMNS = """
     year INT, title STRING, song_id STRING, artist_name STRING, artist_location STRING,
@@ -15,17 +12,13 @@ _COLUMNS = """
 """
 
 
-def open_library(warehouse: Warehouse, key: Sequence[str]) -> Table:
-    """The library's copy for one way of looking records up, created if it is missing."""
-    return warehouse.create(lookup_table("library_by_" + "_".join(key), _COLUMNS, key))
-
-
-def write_records(
-    library: Table, records: DataFrame, order_by: Sequence[str] = CATALOG_ORDER
-) -> None:
-    """Merge records into a library.
+def open_library(
+    warehouse: Warehouse, key: Sequence[str], order_by: Sequence[str] = CATALOG_ORDER
+) -> KeyedTable:
+    """The library's copy for one way of looking records up, created if it is missing.
 
     ``writes`` counts the records that each row stands for. Any value above 1 shows that the key
     is too narrow to keep them apart.
     """
-    upsert_rows(library, records, order_by, count_in="writes")
+    spec = KeyedSpec("library_by_" + "_".join(key), _COLUMNS, tuple(key), tuple(order_by), "writes")
+    return KeyedTable.create(warehouse, spec)

@@ -2,51 +2,57 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from starloom.operators.lookups import look_up, lookup_table
-from starloom.operators.merges import upsert_rows
+from starloom.operators.keyed_tables import KeyedSpec, KeyedTable
+from starloom.operators.ordering import number_rows
 from starloom.operators.profiling import count_missing
 from starloom.operators.quality import check_unique_key
 from starloom.plans.music import event_files
 from starloom.session import run_together
 from starloom.sources import paths
+from starloom.sources.delimited import CSV, Dialect
 from starloom.sources.scratch import cached
-from starloom.sources.tables import TableSpec
 from starloom.sources.warehouse import Warehouse
 
 # Each table keeps the date of the file that a row came in, since the latest file wins.
-BY_SESSION = lookup_table(
+BY_SESSION = KeyedSpec(
     "by_session",
     "sessionid BIGINT, iteminsession INT, artist STRING, song STRING, length FLOAT, file_date DATE",
     key=("sessionid", "iteminsession"),
+    order_by=("file_date",),
 )
-BY_USER_SESSION = lookup_table(
+BY_USER_SESSION = KeyedSpec(
     "by_user_session",
     """
     userid STRING, sessionid BIGINT, iteminsession INT, artist STRING, song STRING,
     firstname STRING, lastname STRING, file_date DATE
     """,
     key=("userid", "sessionid", "iteminsession"),
+    order_by=("file_date",),
 )
-BY_SONG = lookup_table(
+BY_SONG = KeyedSpec(
     "by_song",
     """
     song STRING, sessionid BIGINT, iteminsession INT, firstname STRING, lastname STRING,
     file_date DATE
     """,
     key=("song", "sessionid", "iteminsession"),
+    order_by=("file_date",),
 )
 LOOKUP_TABLES = (BY_SESSION, BY_USER_SESSION, BY_SONG)
 
 
-def build_lookup_tables(warehouse: Warehouse, events: str, consolidated: str) -> None:
+def build_lookup_tables(
+    warehouse: Warehouse, events: str, consolidated: str, dialect: Dialect = CSV
+) -> None:
     """Consolidate daily event CSV files and upsert them into the three lookup tables.
 
     The consolidated files go to a new location. The tables ``event_nulls`` and ``event_key_check``
     report how well the input suits the keys.
     """
-    daily = event_files.read_daily_events(warehouse.spark, events)
+    daily = event_files.read_daily_events(warehouse.spark, events, dialect)
     with cached(event_files.with_artist(daily.withColumn("file_date", paths.file_day()))) as heard:
         nulls = count_missing(event_files.CONSOLIDATED_EVENTS.conform(heard))
         key_check = check_unique_key("session_item", heard, BY_SESSION.key)
@@ -59,24 +65,32 @@ def build_lookup_tables(warehouse: Warehouse, events: str, consolidated: str) ->
         )
 
 
-def upsert_events(warehouse: Warehouse, spec: TableSpec, events: DataFrame) -> None:
+def upsert_events(warehouse: Warehouse, spec: KeyedSpec, events: DataFrame) -> None:
     """Merge events into one of the lookup tables, creating it if it is missing."""
-    upsert_rows(warehouse.create(spec), events, order_by=["file_date"])
+    KeyedTable.create(warehouse, spec).upsert(events)
+
+
+def compact_lookup_tables(warehouse: Warehouse) -> None:
+    """Merge the loads that the lookup tables have gathered, so that a lookup opens fewer files."""
+    run_together(warehouse.spark, *[KeyedTable(warehouse, spec).compact for spec in LOOKUP_TABLES])
 
 
 def session_item(warehouse: Warehouse, sessionid: int, iteminsession: int) -> DataFrame:
     """Look up what was heard at one place in a session."""
-    found = look_up(warehouse.table(BY_SESSION), sessionid, iteminsession)
+    found = KeyedTable(warehouse, BY_SESSION).look_up(sessionid, iteminsession)
     return found.select("artist", "song", "length")
 
 
 def user_session(warehouse: Warehouse, userid: str, sessionid: int) -> DataFrame:
     """Look up what a user heard in one session, in item order."""
-    found = look_up(warehouse.table(BY_USER_SESSION), userid, sessionid)
-    return found.select("iteminsession", "position", "artist", "song", "firstname", "lastname")
+    found = KeyedTable(warehouse, BY_USER_SESSION).look_up(userid, sessionid)
+    in_order = Window.partitionBy("userid", "sessionid").orderBy("iteminsession")
+    numbered = found.withColumn("position", F.row_number().over(in_order)).orderBy("position")
+    return numbered.select("iteminsession", "position", "artist", "song", "firstname", "lastname")
 
 
 def song_listeners(warehouse: Warehouse, song: str) -> DataFrame:
-    """Look up everyone who heard a song, one row per play."""
-    found = look_up(warehouse.table(BY_SONG), song)
-    return found.select("sessionid", "iteminsession", "position", "firstname", "lastname")
+    """Look up everyone who heard a song, one row per play. A hit is read by many tasks."""
+    found = KeyedTable(warehouse, BY_SONG).look_up(song, many=True)
+    numbered = number_rows(found, "position", BY_SONG.key).orderBy("position")
+    return numbered.select("sessionid", "iteminsession", "position", "firstname", "lastname")

@@ -1,6 +1,7 @@
 """Music dimensions and keyed tables, built from the Parquet tables in a folder."""
 
 import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -9,22 +10,27 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import Weekday
 from starloom.functions.nulls import not_null
-from starloom.functions.text import is_filled
+from starloom.functions.text import is_filled, null_if_missing
 from starloom.functions.user_code import PythonFunction, apply_functions
-from starloom.operators.lookups import look_up
+from starloom.operators.keyed_tables import KeyedSpec, KeyedTable
 from starloom.operators.merges import insert_ignore
 from starloom.operators.ordering import consecutive_batches, number_rows
-from starloom.plans.music import dimensions, library, lookup_tables, star_checks
+from starloom.operators.reports import stack_labelled
+from starloom.plans.music import dimensions, library, lookup_tables, plan_history, star_checks
 from starloom.plans.music.dimensions import ARTISTS, CURRENT_USERS, USERS
 from starloom.plans.music.event_files import with_artist
 from starloom.plans.music.facts import audit_match_rules, hashed_plays, plays_in
 from starloom.plans.music.inputs import ACTIVITY_LOG, CATALOG_ORDER, EVENT_ORDER, SONG_CATALOG
 from starloom.session import run_together
-from starloom.sources.jdbc import SqlDatabase
+from starloom.sources.jdbc import SqlDatabase, range_predicates
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_table
 from starloom.sources.warehouse import Warehouse
 
+_BY_LAST_DIGIT = range_predicates(
+    'CAST(SUBSTR("user_id", LENGTH("user_id")) AS CHAR(1))', ["'2'", "'4'", "'6'", "'8'"]
+)
+
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct song descriptions in the catalogue."""
@@ -101,16 +107,16 @@ def library_last_write(spark: SparkSession, data_dir: str, batches: int = 2) ->
     """Write the catalogue to a library keyed by artist and year, counting each key's writes."""
     table = library.open_library(Warehouse.temporary(spark), key=["artist_name", "year"])
     records = read_table(spark, data_dir, SONG_CATALOG)
-    for batch in consecutive_batches(records, "song_file", batches):
-        library.write_records(table, batch)
+    for number, batch in enumerate(consecutive_batches(records, "song_file", batches)):
+        table.upsert(batch, batch_id=number)
     return table.read().select(*table.spec.key, "title", "song_id", "artist_location", "writes")
 
 
 def library_key_lookup(spark: SparkSession, data_dir: str, year: int = 1970) -> DataFrame:
     """Store the whole catalogue keyed by year and title, and look up the titles of one year."""
     table = library.open_library(Warehouse.temporary(spark), key=["year", "title"])
-    library.write_records(table, read_table(spark, data_dir, SONG_CATALOG))
-    found = look_up(table, year)
+    table.upsert(read_table(spark, data_dir, SONG_CATALOG))
+    found = number_rows(table.look_up(year, many=True), "position", ["title"]).orderBy("position")
     return found.select(*table.spec.key, "position", "artist_name", "artist_location")
 
 
@@ -122,20 +128,63 @@ def listeners_of_song(spark: SparkSession, data_dir: str, song: str = "Vorlan Sk
     return lookup_tables.song_listeners(warehouse, song)
 
 
+def session_item_lookup(spark: SparkSession, data_dir: str, session: int = 388) -> DataFrame:
+    """Store all listening keyed by session and item, and make four lookups.
+
+    They ask for items 4 and 1 of a session, for the table's last key, and for the item after that.
+    """
+    table = _stored_listening(spark, data_dir, lookup_tables.BY_SESSION)
+    keys = {"item_4": (session, 4), "item_1": (session, 1)}
+    (last,) = table.read().agg(F.max(F.struct(*table.spec.key))).first()
+    if last:
+        keys |= {"hit": last, "miss": (last.sessionid, last.iteminsession + 1)}
+    return _answers(table, lookup_tables.session_item, keys, ["bigint", "int"])
+
+
+def user_session_lookup(
+    spark: SparkSession, data_dir: str, user: str = "10", session: int = 182
+) -> DataFrame:
+    """Store all listening keyed by user and session, and make three lookups.
+
+    They ask for a user's session, for the longest stored session, and for that one without a user.
+    """
+    table = _stored_listening(spark, data_dir, lookup_tables.BY_USER_SESSION)
+    keys = {f"session_{session}": (user, session)}
+    sessions = table.read().groupBy("userid", "sessionid").count()
+    longest = sessions.orderBy(F.desc("count"), "sessionid", "userid").first()
+    if longest:
+        keys |= {"hit": longest[:2], "miss": ("", longest.sessionid)}
+    return _answers(table, lookup_tables.user_session, keys, ["string", "bigint"])
+
+
+def user_plan_history(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Load all plays into a history of listeners' plans, in batches by file date, retrying one."""
+    warehouse = Warehouse.temporary(spark)
+    loads = consecutive_batches(read_table(spark, data_dir, ACTIVITY_LOG), "file_date", batches)
+    for batch in [*loads, loads[0]]:
+        plan_history.update_history(warehouse, batch)
+    return warehouse.table(plan_history.PLAN_HISTORY).read()
+
+
 def database_publish(
-    spark: SparkSession, data_dir: str, database: SqlDatabase | None = None, table: str = "users"
+    spark: SparkSession,
+    data_dir: str,
+    database: SqlDatabase | None = None,
+    table: str = "users",
+    predicates: Sequence[str] = _BY_LAST_DIGIT,
 ) -> DataFrame:
     """Publish the user dimension to a SQL database and read it back, both in parallel.
 
     Without a ``database``, an embedded one in this process's memory stands in. Executors on other
-    machines cannot see it, so a cluster needs a real one.
+    machines cannot see it, so a cluster needs a real one. ``predicates``, in the database's
+    dialect, divide the table among the readers.
     """
     if database is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("On a cluster, pass a database that every executor can reach")
         database = SqlDatabase(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     database.publish(dim_users(spark, data_dir), table)
-    return database.read(spark, table)
+    return database.read(spark, table, predicates=predicates)
 
 
 def titles_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +200,25 @@ def titles_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays_in(read_table(spark, data_dir, ACTIVITY_LOG))
+
+
+def _stored_listening(spark: SparkSession, data_dir: str, spec: KeyedSpec) -> KeyedTable:
+    """A new lookup table of all events with an artist. As in the CSV files, empty text is null."""
+    heard = with_artist(read_table(spark, data_dir, ACTIVITY_LOG))
+    texts = [name for name, data_type in heard.dtypes if data_type == "string"]
+    table = KeyedTable.create(Warehouse.temporary(spark), spec)
+    table.upsert(heard.withColumns({name: null_if_missing(F.col(name)) for name in texts}))
+    return table
+
+
+def _answers(
+    table: KeyedTable, ask: Callable, keys: Mapping[str, tuple], types: Sequence[str]
+) -> DataFrame:
+    """Stack the answers to named lookups, each row led by the name and the values asked for."""
+
+    def answer(values: tuple) -> DataFrame:
+        given = zip(values, types, table.spec.key)
+        asked = [F.lit(value).try_cast(data_type).alias(name) for value, data_type, name in given]
+        return ask(table.warehouse, *values).select(*asked, "*")
+
+    return stack_labelled({name: answer(values) for name, values in keys.items()}, "lookup_name")

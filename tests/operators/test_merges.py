@@ -1,7 +1,7 @@
 import pytest
 
 from starloom import TableSpec
-from starloom.operators.merges import insert_ignore, insert_new_rows, upsert_columns, upsert_rows
+from starloom.operators.merges import insert_ignore, insert_new_rows, upsert_columns
 from tests.support import frame_of, rows_of
 
 COLUMNS = "id INT, at INT, name STRING, level STRING"
@@ -39,21 +39,6 @@ def test_new_rows_are_told_from_stored_ones_with_nulls(spark, warehouse):
     assert rows_of(table.read()) == rows_of(frame_of(spark, COLUMNS, EARLY + LATE))
 
 
-@pytest.mark.parametrize("batches", [[EARLY, LATE], [LATE, EARLY], [EARLY + LATE, []]])
-def test_the_last_write_replaces_the_whole_row(spark, warehouse, batches):
-    table = warehouse.create(TableSpec("t", f"{COLUMNS}, n BIGINT", key=("id",), swapped=True))
-    for batch in batches:
-        upsert_rows(table, frame_of(spark, COLUMNS, batch), ["at"], count_in="n")
-    assert rows_of(table.read()) == [(1, 3, "Anna", None, 3), (2, 4, "Bo", "free", 1)]
-
-
-def test_a_new_write_wins_a_tie_with_a_stored_one(spark, warehouse):
-    table = warehouse.create(TableSpec("t", COLUMNS, key=("id",), swapped=True))
-    for name in ("wrong", "corrected"):
-        upsert_rows(table, frame_of(spark, COLUMNS, [(1, 1, name, None)]), ["at"])
-    assert rows_of(table.read()) == [(1, 1, "corrected", None)]
-
-
 @pytest.mark.parametrize("batches", [[EARLY, LATE], [LATE, EARLY, LATE]])
 def test_updated_columns_take_the_last_value_and_others_keep_the_first(spark, warehouse, batches):
     seen = "first_seen STRUCT<at INT>, last_seen STRUCT<at INT>"

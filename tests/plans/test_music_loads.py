@@ -1,4 +1,5 @@
 import hashlib
+import json
 from datetime import date, datetime
 
 import pytest
@@ -10,6 +11,7 @@ from starloom.plans.music import (
     keyed_load,
     lake_build,
     lookup_tables,
+    plan_history,
     scheduled_load,
     staging,
     star_checks,
@@ -96,6 +98,16 @@ def test_a_scheduled_run_retried_after_a_stop_loads_nothing_twice(
     ]
 
 
+def test_an_export_date_in_a_file_name_does_not_move_a_day(warehouse, tmp_path):
+    _, songs = write_sources(tmp_path, days=[])
+    for day, name in [(2, "events"), (1, "export-2018-11-02")]:
+        write_file(tmp_path / f"2018/11/{day}/{name}.json", json.dumps(play(day, 0, "7")))
+        days = [date(2018, 11, day)] * 2
+        scheduled_load.load_days(warehouse, f"{tmp_path}/{{year}}/{{month}}/{{day}}", songs, *days)
+    plays = columns(warehouse, "songplays", "session_id", "file_date")
+    assert plays == [(1, date(2018, 11, 1)), (2, date(2018, 11, 2))]
+
+
 def test_a_scheduled_run_fails_if_a_corrected_day_leaves_no_plays(warehouse, tmp_path):
     logs, songs = write_sources(tmp_path, days=[1])
     day = date(2018, 11, 1)
@@ -152,6 +164,7 @@ def test_lookup_tables_answer_from_the_latest_file(spark, warehouse, tmp_path):
         lookup_tables.build_lookup_tables(warehouse, *folders)
 
     assert rows_of(lookup_tables.session_item(warehouse, 3, 4)) == [("Ada", "Corrected", 1.5)]
+    lookup_tables.compact_lookup_tables(warehouse)
     assert rows_of(lookup_tables.session_item(warehouse, 3, 3)) == []
     playlist = lookup_tables.user_session(warehouse, "7", 3).collect()
     assert [row.song for row in playlist] == ["Rain", "Corrected"]
@@ -162,6 +175,26 @@ def test_lookup_tables_answer_from_the_latest_file(spark, warehouse, tmp_path):
     assert consolidated.read_text().splitlines()[1].startswith('"Ada","Kim","F","4","Lee","1.5"')
 
 
+def test_a_late_play_splits_a_stored_version_of_the_plan(warehouse, tmp_path, monkeypatch):
+    first = write_day(tmp_path, 1, [play(1, 0, "7"), play(1, 9, "7"), play(1, 1, "8")])
+    late = write_day(tmp_path, 4, [play(1, 5, "7", level="paid")])
+    plan_history.update_history_from_files(warehouse, first)
+    fail_on_call(monkeypatch, plan_history, "insert_ignore", call=1)
+    with pytest.raises(InterruptedError):
+        plan_history.update_history_from_files(warehouse, late)
+    assert columns(warehouse, "plan_history", "user_id", "version") == [("7", 1), ("8", 1)]
+    plan_history.update_history_from_files(warehouse, late)
+
+    at = [play(1, second, "7")["ts"] for second in range(10)]
+    assert rows_of(warehouse.read("plan_history")) == [
+        ("7", 1, "free", at[0], at[5]),
+        ("7", 2, "paid", at[5], at[9]),
+        ("7", 3, "free", at[9], None),
+        ("8", 1, "free", at[1], None),
+    ]
+    assert warehouse.read("plan_sightings").count() == 4
+
+
 def test_the_csv_export_keeps_times_as_plain_digits(spark, tmp_path):
     logs, _ = write_sources(tmp_path, days=[2])
     event_files.export_events(spark, logs, str(tmp_path / "export"))
