@@ -14,28 +14,35 @@ from starloom.operators.reports import stack_labelled
 
 @dataclass(frozen=True)
 class Star:
-    """A fact and its named dimensions. Dimension ``x`` is joined on the column ``x_key``.
+    """A fact and its named dimensions, each unique on its key.
 
     Attributes:
         parents: For a fact whose keys are not checked yet, the table that each key must occur in.
             A dimension holds only such keys, so joining it makes that check unnecessary.
+        keys: The column that a dimension is joined on, where that is not ``<name>_key``.
     """
 
     fact: DataFrame
     dimensions: Mapping[str, DataFrame]
     parents: Mapping[str, DataFrame] = field(default_factory=dict)
+    keys: Mapping[str, str] = field(default_factory=dict)
 
     def joined(self, names: Sequence[str] = ()) -> DataFrame:
-        """The valid facts, aliased ``fact``, joined in the given order to dimensions by name."""
-        rows = self.fact
+        """The valid facts, aliased ``fact``, joined in the given order to dimensions by name.
+
+        Other keys are checked last, when restricted dimensions have thinned the facts out.
+        """
+        rows = self.fact.alias("fact")
+        for name in names:
+            rows = rows.join(self.dimensions[name].alias(name), self._key(name))
         for name, parent in self.parents.items():
             if name not in names:
-                rows = rows.join(parent, f"{name}_key", "left_semi")
-        rows = rows.alias("fact")
-        for name in names:
-            rows = rows.join(self.dimensions[name].alias(name), f"{name}_key")
+                rows = rows.join(parent.select(self._key(name)), self._key(name))
         return rows
 
+    def _key(self, name: str) -> str:
+        return self.keys.get(name, f"{name}_key")
+
 
 @dataclass(frozen=True)
 class Cube:

@@ -124,6 +124,25 @@ REVENUE_PRODUCT_NATION_MONTH = f"""
     SELECT p_name AS product_name, nation, month, {_REVENUE} FROM {_BY_CUSTOMER_PLACE} GROUP BY ALL
 """
 
+SALES_STORED_REPORTS = f"""
+    WITH sales AS (FROM {_BY_CUSTOMER_PLACE})
+    SELECT 'roll_up' AS report, day, product_type, region, NULL::VARCHAR AS nation,
+           NULL::VARCHAR AS segment, {_REVENUE}
+    FROM sales GROUP BY day, product_type, region
+    UNION ALL
+    SELECT 'drill_down', day, product_type, NULL, nation, c_mktsegment, {_REVENUE}
+    FROM sales GROUP BY ALL
+    UNION ALL
+    SELECT 'slice', day, product_type, NULL, nation, NULL, {_REVENUE}
+    FROM sales WHERE product_type = 'PROMO' GROUP BY ALL
+    UNION ALL
+    SELECT 'dice', day, product_type, NULL, nation, NULL, {_REVENUE}
+    FROM sales
+    WHERE day IN (1, 15, 30) AND product_type IN ('PROMO', 'STANDARD')
+      AND nation IN ('NATION_15', 'NATION_16')
+    GROUP BY ALL
+"""
+
 OLAP_TOP_CELLS = _top_revenue("day, product_type, nation", f"FROM {_BY_CUSTOMER_PLACE}", 5)
 
 OLAP_SLICE = _top_revenue(

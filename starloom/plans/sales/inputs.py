@@ -121,6 +121,8 @@ class OrderTables:
     def places(self) -> DataFrame:
         """One row per nation, with its region."""
         regions = self._read(REGION, region_key="r_regionkey", region="r_name")
+        # Seeing that the key is unique, Spark leaves the join out of plans that use no region.
+        regions = regions.groupBy("region_key").agg(F.max("region").alias("region"))
         return self.nations.join(regions, "region_key", "left").drop("region_key")
 
     def _read(self, spec: TableSpec, **source_columns: str) -> DataFrame:

@@ -5,13 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.olap import Cube
-from starloom.plans.sales import flat_orders, normalized, star
+from starloom.plans.sales import flat_orders, normalized, reports, star
 from starloom.plans.sales.inputs import OrderTables
 from starloom.sources.warehouse import Warehouse
 
 AS_OF = date(2020, 1, 1)
 
 _BASIC_AXES = ("day", "product.product_type", "customer.nation")
+_SUB_CUBE = {
+    "day": [1, 15, 30],
+    "product.product_type": ["PROMO", "STANDARD"],
+    "customer.nation": ["NATION_15", "NATION_16"],
+}
 _MONTH_AND_REGION_SETS = {
     "total": [],
     "month": ["month"],
@@ -22,9 +27,21 @@ _MONTH_AND_REGION_SETS = {
 
 def sales_star_build(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the sales star in a new warehouse and return its stored fact."""
-    warehouse = Warehouse.temporary(spark)
-    star.build_star(warehouse, data_dir, as_of)
-    return warehouse.read(star.FACT_SALES.name).drop(*star.FACT_SALES.partition_by)
+    fact = _built_star(spark, data_dir, as_of).read(star.FACT_SALES.name)
+    return fact.drop(*star.FACT_SALES.partition_by)
+
+
+def sales_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star once, and give all cells of a slice, a dice, a roll-up and a drill-down."""
+    wanted = {
+        "slice": {"axes": _BASIC_AXES, "keep": {"product.product_type": ["PROMO"]}},
+        "dice": {"axes": _BASIC_AXES, "keep": _SUB_CUBE},
+        "roll_up": {"axes": ["day", "product.product_type", "customer.region"]},
+        "drill_down": {"axes": [*_BASIC_AXES, "customer.segment"]},
+    }
+    return reports.revenue_reports(_built_star(spark, data_dir), wanted).select(
+        "report", "day", "product_type", "region", "nation", "segment", "revenue"
+    )
 
 
 def sales_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +66,7 @@ def sales_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the lines and revenue that building the star loses."""
-    tables = OrderTables(spark, data_dir)
-    return star.reconcile(tables, star.derive_star(tables, AS_OF))
+    return star.reconcile_stored(_built_star(spark, data_dir), data_dir)
 
 
 def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +97,9 @@ def top_customer_nations(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def revenue_product_nation_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by product name, customer's nation and month, from the star."""
-    return _cube(spark, data_dir, "product.product_name", "customer.nation", "month").cells()
+    """Revenue by product name, customer's nation and month, from a newly built star."""
+    axes = ["product.product_name", "customer.nation", "month"]
+    return reports.revenue_cells(_built_star(spark, data_dir), axes)
 
 
 def revenue_product_nation_month_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +119,7 @@ def olap_slice(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def olap_dice(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The best cells among three days, two product types and two nations."""
-    sub_cube = {
-        "day": [1, 15, 30],
-        "product.product_type": ["PROMO", "STANDARD"],
-        "customer.nation": ["NATION_15", "NATION_16"],
-    }
-    return _cube(spark, data_dir, *_BASIC_AXES).dice(sub_cube).top(k)
+    return _cube(spark, data_dir, *_BASIC_AXES).dice(_SUB_CUBE).top(k)
 
 
 def olap_roll_up(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -155,5 +167,11 @@ def big_spenders(spark: SparkSession, data_dir: str, threshold: float = 300_000)
     return flat_orders.large_orders(OrderTables(spark, data_dir), threshold)
 
 
+def _built_star(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    star.build_star(warehouse, data_dir, as_of)
+    return warehouse
+
+
 def _cube(spark: SparkSession, data_dir: str, *axes: str) -> Cube:
     return star.revenue_cube(star.derive_star(OrderTables(spark, data_dir), AS_OF), axes)

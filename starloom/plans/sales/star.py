@@ -94,40 +94,33 @@ def product_dimension(tables: OrderTables) -> DataFrame:
     return tables.products.withColumn("retail_price", to_money(F.col("retail_price")))
 
 
+def sales_fact(tables: OrderTables) -> DataFrame:
+    """The lines with an amount and a date whose order, customer, product and store all exist."""
+    return (
+        _priced_lines(tables)
+        .join(_orders_of_customers(tables), "order_key")
+        .join(tables.products, "product_key", "left_semi")
+        .join(tables.stores, "store_key", "left_semi")
+    )
+
+
 def derive_star(tables: OrderTables, as_of: date) -> Star:
-    """The star as plans over the normalized tables; nothing is stored.
+    """The star as plans over the normalized tables, for a single question; nothing is stored.
 
-    A sale is a line with an amount and a date whose order, customer, product and store all exist.
+    Customers are attached to their orders before these meet the far more numerous lines.
     """
-    sales = (
-        tables.lines.where(fits_money(F.col("price")) & F.col("sale_time").isNotNull())
-        .withColumn("date_key", date_key(F.col("sale_time")))
-        .join(tables.orders, "order_key")
-        .select(
-            "order_key",
-            "line_number",
-            "date_key",
-            "customer_key",
-            "product_key",
-            "store_key",
-            F.col("amount").alias("sales_amount"),
-        )
-    )
-    dimensions = {
-        "date": date_dimension(tables),
-        "customer": customer_dimension(tables, as_of),
-        "product": product_dimension(tables),
-        "store": store_dimension(tables, as_of),
-    }
-    parents = {"customer": tables.customers, "product": tables.products, "store": tables.stores}
-    return Star(_with_date_parts(sales), dimensions, parents)
+    dimensions = _dimensions(tables, as_of)
+    dimensions["customer"] = tables.orders.join(dimensions["customer"], "customer_key")
+    orders = _orders_of_customers(tables)
+    parents = {"customer": orders, "product": tables.products, "store": tables.stores}
+    return Star(_priced_lines(tables), dimensions, parents, keys={"customer": "order_key"})
 
 
 def build_star(warehouse: Warehouse, source: str, as_of: date) -> None:
     """Turn the normalized order tables in a folder into the five tables of the sales star."""
-    star = derive_star(OrderTables(warehouse.spark, source), as_of)
-    contents = {FACT_SALES: star.joined()}
-    contents |= {spec: star.dimensions[name] for name, spec in DIMENSIONS.items()}
+    tables = OrderTables(warehouse.spark, source)
+    contents = {FACT_SALES: sales_fact(tables)}
+    contents |= {DIMENSIONS[name]: rows for name, rows in _dimensions(tables, as_of).items()}
     reloads = [partial(warehouse.create(spec).reload, rows) for spec, rows in contents.items()]
     run_together(warehouse.spark, *reloads)
 
@@ -176,6 +169,31 @@ def reconcile_stored(warehouse: Warehouse, source: str, enforcing: bool = False)
     return enforce(report) if enforcing else report
 
 
+def _dimensions(tables: OrderTables, as_of: date) -> dict[str, DataFrame]:
+    return {
+        "date": date_dimension(tables),
+        "customer": customer_dimension(tables, as_of),
+        "product": product_dimension(tables),
+        "store": store_dimension(tables, as_of),
+    }
+
+
+def _priced_lines(tables: OrderTables) -> DataFrame:
+    lines = tables.lines.where(fits_money(F.col("price")) & F.col("sale_time").isNotNull()).select(
+        "order_key",
+        "line_number",
+        date_key(F.col("sale_time")).alias("date_key"),
+        "product_key",
+        "store_key",
+        F.col("amount").alias("sales_amount"),
+    )
+    return _with_date_parts(lines)
+
+
+def _orders_of_customers(tables: OrderTables) -> DataFrame:
+    return tables.orders.join(tables.customers, "customer_key", "left_semi")
+
+
 def _located(parties: DataFrame, tables: OrderTables, as_of: date) -> DataFrame:
     """No history is kept, so a row's validity begins and ends on the day of the build."""
     located = parties.join(tables.places, "nation_key").drop("nation_key")

@@ -59,6 +59,24 @@ TITLE_FEATURES = f"""
     FROM wide JOIN basics ON title_key = tconst
 """
 
+TITLE_STORED_REPORT = f"""
+    WITH {_SOURCES}, by_genre AS (
+        SELECT *, unnest(coalesce(list_distinct(string_split(genres, ',')), [NULL])) AS genre
+        FROM (
+            SELECT *, count(*) OVER (PARTITION BY release_year) AS year_movies
+            FROM wide WHERE title_type = 'movie'
+        )
+    )
+    SELECT release_year, genre, count(*) OVER cell AS movies,
+           count(*) FILTER (average_rating >= 8) OVER cell AS high_rated, year_movies,
+           if(average_rating IS NULL, NULL, title_key) AS best_key,
+           if(average_rating IS NULL, NULL, primary_title) AS best_title,
+           average_rating AS best_rating
+    FROM by_genre
+    WINDOW cell AS (PARTITION BY release_year, genre)
+    QUALIFY row_number() OVER (cell ORDER BY average_rating DESC, num_votes DESC, title_key) = 1
+"""
+
 TITLE_SEARCH = f"""
     WITH {_SOURCES}
     SELECT title_key, primary_title, title_type, runtime_minutes, writers

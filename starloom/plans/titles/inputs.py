@@ -52,12 +52,16 @@ class TitleSources:
 
     def without(self, title_keys: DataFrame) -> TitleSources:
         """Leave out some titles, so that nothing is spent on resolving their crews."""
-        unwanted = title_keys.toDF("tconst")
-        return replace(
-            self,
-            titles=self.titles.join(unwanted, "tconst", "left_anti"),
-            crew=self.crew.join(unwanted, "tconst", "left_anti"),
-        )
+        return self._narrowed(title_keys, "left_anti")
+
+    def only(self, title_keys: DataFrame) -> TitleSources:
+        """Keep just some titles, so that no other crew is resolved."""
+        return self._narrowed(title_keys, "left_semi")
+
+    def _narrowed(self, title_keys: DataFrame, how: str) -> TitleSources:
+        keys = title_keys.toDF("tconst")
+        titles, crew = (rows.join(keys, "tconst", how) for rows in (self.titles, self.crew))
+        return replace(self, titles=titles, crew=crew)
 
 
 def read_cells(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -26,8 +26,13 @@ def build_wide_table(spark: SparkSession, source: str, output: str) -> str:
     ``source`` holds ``title_basics.tsv``, ``title_crew.tsv``, ``name_basics.tsv`` and
     ``title_ratings.tsv``. Returns the table's folder, ``<output>/title_details``.
     """
+    return store_wide_table(TitleSources.from_tsv(spark, source), output)
+
+
+def store_wide_table(sources: TitleSources, output: str) -> str:
+    """Write the wide table to ``<output>/title_details`` and return that folder."""
     folder = paths.join(output, TITLE_DETAILS.name)
-    title_details(TitleSources.from_tsv(spark, source)).write.parquet(folder, mode="overwrite")
+    title_details(sources).write.parquet(folder, mode="overwrite")
     return folder
 
 

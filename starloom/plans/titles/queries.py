@@ -12,7 +12,6 @@ from starloom.plans.titles import loads, questions
 from starloom.plans.titles.inputs import TITLE_BASICS, TitleSources, read_cells
 from starloom.plans.titles.wide_table import crew_lists, describe_titles, title_details
 from starloom.session import run_together
-from starloom.sources import paths
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import read_table
 from starloom.sources.warehouse import Warehouse
@@ -33,7 +32,16 @@ def title_crew_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_search(spark: SparkSession, data_dir: str, text: str = "drumel thavir") -> DataFrame:
     """Runtime and writers of the titles that contain a text."""
-    return questions.search(_details(spark, data_dir), text)
+    sources = TitleSources.from_parquet(spark, data_dir)
+    hits = describe_titles(sources.titles).where(questions.title_contains(text))
+    return questions.search(title_details(sources.only(hits.select("title_key"))), text)
+
+
+def title_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the wide table, and report from it each year's and genre's movies and the best one."""
+    folder = scratch_folder(spark)
+    loads.store_wide_table(TitleSources.from_parquet(spark, data_dir), folder)
+    return questions.stored_genre_report(spark, folder)
 
 
 def top_rated_thrillers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +58,8 @@ def movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide table, load it into a new warehouse and report its quality checks."""
-    folder = paths.join(scratch_folder(spark), "title_details")
-    _details(spark, data_dir).write.parquet(folder)
+    sources = TitleSources.from_parquet(spark, data_dir)
+    folder = loads.store_wide_table(sources, scratch_folder(spark))
     return loads.load_wide_table(Warehouse.temporary(spark), folder)
 
 

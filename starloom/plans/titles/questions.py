@@ -2,22 +2,28 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import comma_list
 from starloom.operators.ranking import count_values, top_k
 from starloom.plans.titles.wide_table import TITLE_DETAILS
+from starloom.sources import paths
 from starloom.sources.warehouse import Warehouse
 
 
-def search(details: DataFrame, text: str) -> DataFrame:
-    """Runtime and writers of the titles that contain ``text``, ASCII letters in either case."""
+def title_contains(text: str) -> Column:
+    """Whether ``primary_title`` contains ``text``, ASCII letters in either case."""
 
     def folded(value: Column) -> Column:
         return F.translate(value, ascii_uppercase, ascii_lowercase)
 
-    hits = details.where(folded(F.col("primary_title")).contains(folded(F.lit(text))))
+    return folded(F.col("primary_title")).contains(folded(F.lit(text)))
+
+
+def search(details: DataFrame, text: str) -> DataFrame:
+    """Runtime and writers of the titles that contain ``text``."""
+    hits = details.where(title_contains(text))
     return hits.select("title_key", "primary_title", "title_type", "runtime_minutes", "writers")
 
 
@@ -28,11 +34,9 @@ def search_stored(warehouse: Warehouse, text: str, table: str = TITLE_DETAILS.na
 
 def best_rated_movies(details: DataFrame, genre: str, least_rating: float, k: int) -> DataFrame:
     """The ``k`` best movies of a genre that reach a rating; more votes settle a tie."""
-    # Ratings are floats, and as a double a stored 8.2 would fall just short of 8.2.
-    reaches_rating = F.col("average_rating") >= F.lit(least_rating).cast("float")
     in_genre = F.array_contains(comma_list(F.col("genres")), genre)
     shown = ["title_key", "primary_title", "average_rating", "num_votes"]
-    candidates = _movies(details).where(in_genre & reaches_rating).select(*shown)
+    candidates = _movies(details).where(in_genre & _rated_at_least(least_rating)).select(*shown)
     return top_k(candidates, [F.desc("average_rating"), F.desc("num_votes"), "title_key"], k)
 
 
@@ -41,5 +45,62 @@ def count_movies_by_year(details: DataFrame) -> DataFrame:
     return count_values(_movies(details), "release_year", "movies")
 
 
+def summarize_genres(details: DataFrame, title_type: str, least_rating: float) -> DataFrame:
+    """For each release year and genre: the titles of a type, the highly rated ones, and the best.
+
+    A title counts under each of its genres, but only once in ``year_movies``. The best is that with
+    the highest rating, then the most votes, then the first key.
+    """
+    rating, votes = F.col("average_rating"), F.col("num_votes").cast("bigint")
+    genres = F.posexplode_outer(F.array_distinct(comma_list(F.col("genres"))))
+    rank = F.when(rating.isNotNull(), F.struct(-rating, votes.isNull(), -votes, "title_key"))
+    described = F.struct(
+        F.col("title_key").alias("best_key"),
+        F.col("primary_title").alias("best_title"),
+        rating.alias("best_rating"),
+    )
+    return (
+        details.where(F.col("title_type") == title_type)
+        .select("*", genres.alias("place", "genre"))
+        .groupBy("release_year", "genre")
+        .agg(
+            F.count("*").alias("movies"),
+            F.count_if(_rated_at_least(least_rating)).alias("high_rated"),
+            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("listed_first"),
+            F.min_by(described, rank).alias("best"),
+        )
+        .withColumn("year_movies", F.sum("listed_first").over(Window.partitionBy("release_year")))
+        .select("release_year", "genre", "movies", "high_rated", "year_movies", "best.*")
+    )
+
+
+def stored_genre_report(
+    spark: SparkSession, folder: str, title_type: str = "movie", least_rating: float = 8.0
+) -> DataFrame:
+    """Report by year and genre from the wide table in a warehouse's or a build's folder."""
+    return summarize_genres(_stored(spark, folder), title_type, least_rating)
+
+
+def stored_best_rated(
+    spark: SparkSession, folder: str, genre: str, least_rating: float = 8.0, k: int = 100
+) -> DataFrame:
+    """List a genre's best movies from the wide table in a warehouse's or a build's folder."""
+    return best_rated_movies(_stored(spark, folder), genre, least_rating, k)
+
+
+def stored_movies_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each year's movies from the wide table in a warehouse's or a build's folder."""
+    return count_movies_by_year(_stored(spark, folder))
+
+
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(TITLE_DETAILS.schema).parquet(paths.join(folder, TITLE_DETAILS.name))
+
+
+def _rated_at_least(rating: float) -> Column:
+    """Ratings are floats, and as a double a stored 8.2 would fall just short of 8.2."""
+    return F.col("average_rating") >= F.lit(rating).cast("float")
+
+
 def _movies(details: DataFrame) -> DataFrame:
     return details.where(F.col("title_type") == "movie")

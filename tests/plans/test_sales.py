@@ -1,9 +1,14 @@
+import shutil
 from datetime import date
 from decimal import Decimal
+from urllib.parse import urlparse
 
-from starloom.plans.sales import expected_sql, flat_orders, normalized, queries, star
+import pytest
+
+from starloom.operators.quality import QualityError
+from starloom.plans.sales import expected_sql, flat_orders, normalized, queries, reports, star
 from starloom.plans.sales.inputs import LINEITEM
-from tests.support import assert_matches_sql, final_plan, rows_of, write_file
+from tests.support import assert_matches_sql, final_plan, rows_of, sample_data, write_file
 
 
 def test_the_stored_star_can_be_rebuilt_and_cubed(warehouse, awkward_dir):
@@ -25,6 +30,25 @@ def test_the_stored_star_can_be_rebuilt_and_cubed(warehouse, awkward_dir):
     assert "year=1997" in files and "year=1996" not in files
 
 
+def test_stored_questions_read_only_the_star_and_a_lost_folder_is_noticed(warehouse):
+    source = sample_data("sf0.001")
+    star.build_star(warehouse, source, date(2020, 1, 1))
+    axes, promo = ["day", "product.product_type", "customer.nation"], ["PROMO"]
+    best = reports.revenue_cells(warehouse, axes, {"product.product_type": promo}, top=5)
+    assert_matches_sql(best, expected_sql.OLAP_SLICE, source)
+    sets = {"total": [], "month": ["month"], "region": ["store.region"]}
+    totals = reports.revenue_totals(warehouse, sets | {"month_region": ["month", "store.region"]})
+    assert_matches_sql(totals, expected_sql.OLAP_GROUPING_SETS, source)
+    for report in (best, totals):
+        assert all("/warehouse/" in file for file in report.inputFiles())
+        assert "l_orderkey" not in final_plan(report)
+
+    star.reconcile_stored(warehouse, source, enforcing=True)
+    shutil.rmtree(f"{urlparse(warehouse.location).path}/fact_sales/year=1997")
+    with pytest.raises(QualityError, match="year=1997"):
+        star.reconcile_stored(warehouse, source, enforcing=True)
+
+
 def test_order_totals_hold_each_amount_once(warehouse, awkward_dir):
     flat_orders.store_flat_orders(warehouse, awkward_dir)
     totals = warehouse.read("order_totals").selectExpr("count(*) AS n", "sum(amount_spent) AS sum")
@@ -52,4 +76,4 @@ def test_monthly_revenue_merges_years_and_keeps_undated_lines(spark, tmp_path):
 def test_a_slice_reaches_the_scans_and_reads_only_what_it_needs(spark, awkward_dir):
     plan = final_plan(queries.olap_slice(spark, awkward_dir))
     assert "EqualTo(p_type,PROMO)" in plan
-    assert "l_quantity" not in plan and "c_name" not in plan
+    assert "l_quantity" not in plan and "c_name" not in plan and "r_regionkey" not in plan

@@ -50,6 +50,16 @@ def test_an_enforcing_load_names_the_failed_check(spark, warehouse, tmp_path):
         loads.load_wide_table(warehouse, built, enforcing=True)
 
 
+def test_questions_are_answered_from_a_build_or_a_warehouse(spark, warehouse, tmp_path):
+    built = loads.build_wide_table(spark, write_sources(tmp_path), str(tmp_path))
+    loads.load_wide_table(warehouse, built)
+    for folder in (str(tmp_path), warehouse.location):
+        assert rows_of(questions.stored_movies_per_year(spark, folder)) == [(1999, 1)]
+        assert questions.stored_best_rated(spark, folder, "Thriller").first().title_key == "t1"
+        shorts = questions.stored_genre_report(spark, folder, "short")
+        assert rows_of(shorts) == [(None, None, 1, 0, 1, None, None, None)]
+
+
 def test_a_daily_run_adds_only_new_titles(warehouse, tmp_path):
     loads.append_daily(warehouse, write_sources(tmp_path), load_number=1)
     source = write_sources(tmp_path, r"t3|movie|New|N|0|1999|\N|90|Drama")
