@@ -3,7 +3,11 @@
 from dataclasses import replace
 from functools import partial
 
-from starloom.plans.sales.inputs import CUSTOMER, LINEITEM, ORDERS, PART, SUPPLIER
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from starloom.plans.sales.inputs import CUSTOMER, LINEITEM, NATION, ORDERS, PART, REGION, SUPPLIER
 from starloom.session import run_together
 from starloom.sources import paths
 from starloom.sources.delimited import Dialect, read_delimited
@@ -20,18 +24,28 @@ LAYOUTS = {
     CUSTOMER: replace(CUSTOMER, sort_by=("c_custkey",)),
     SUPPLIER: replace(SUPPLIER, sort_by=("s_suppkey",)),
 }
+PLACE_LAYOUTS = {
+    NATION: replace(NATION, sort_by=("n_nationkey",)),
+    REGION: replace(REGION, sort_by=("r_regionkey",)),
+}
 SINGLE_FILE_LINEITEM = replace(LINEITEM, name="lineitem_single_file")
 
 
 def load_schemas(
-    plain: Warehouse, laid_out: Warehouse, source: str, single_file: str | None = None
+    plain: Warehouse,
+    laid_out: Warehouse,
+    source: str,
+    single_file: str | None = None,
+    with_places: bool = False,
 ) -> None:
     """Recreate the five benchmark tables in both schemas and load them from gzip files.
 
     A table's input is every file or folder under ``source`` whose name begins with the table's.
     The text is parsed once: the laid-out schema is filled from the plain one. ``single_file``
-    names one large file of order lines, which goes into a table of its own.
+    names one large file of order lines, which goes into a table of its own. ``with_places``
+    adds the nations and regions, which the benchmark's questions need.
     """
+    layouts = LAYOUTS | PLACE_LAYOUTS if with_places else LAYOUTS
 
     def load(spec: TableSpec) -> None:
         files = paths.matching(plain.spark, paths.join(source, f"{spec.name}*"))
@@ -39,9 +53,9 @@ def load_schemas(
             raise FileNotFoundError(f"No input for {spec.name} under {source}")
         table = plain.recreate(spec)
         table.append(read_delimited(plain.spark, files, spec.schema, GZIP_PARTS))
-        laid_out.recreate(LAYOUTS[spec]).append(table.read())
+        laid_out.recreate(layouts[spec]).append(table.read())
 
-    loads = [partial(load, spec) for spec in LAYOUTS]
+    loads = [partial(load, spec) for spec in layouts]
     if single_file:
         loads.insert(0, partial(load_single_file, plain, single_file))
     run_together(plain.spark, *loads)
@@ -50,8 +64,16 @@ def load_schemas(
 def load_single_file(warehouse: Warehouse, location: str) -> None:
     """Load order lines that came as one gzip file.
 
-    Gzip cannot be split, so one task has to read it; ask for several files where possible. The
-    Parquet that it writes can be split, so every later step is parallel again.
+    Gzip cannot be split, so one task has to inflate it; ask for several files where possible. That
+    task deals out the cells as text, and many tasks type, check and write them.
     """
-    lines = read_delimited(warehouse.spark, location, LINEITEM.schema, GZIP_PARTS)
-    warehouse.recreate(SINGLE_FILE_LINEITEM).append(lines)
+    as_text = StructType([StructField(name, StringType()) for name in LINEITEM.column_names])
+    cells = read_delimited(warehouse.spark, location, as_text, GZIP_PARTS).hint("rebalance")
+    warehouse.recreate(SINGLE_FILE_LINEITEM).append(cells.select(*map(_typed, LINEITEM.schema)))
+
+
+def _typed(field: StructField) -> Column:
+    cell = F.col(field.name)
+    malformed = F.raise_error(F.format_string(f"Malformed {field.name}: '%s'", cell))
+    value = F.coalesce(cell.try_cast(field.dataType), malformed)
+    return F.when(cell.isNotNull(), value).alias(field.name)

@@ -66,9 +66,12 @@ def ssb_drill(
     )
 
 
-def ssb_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The discount given per order date, from lines and products that are stored together."""
-    warehouse = Warehouse.temporary(spark)
+def ssb_colocated(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The discount given per order date, from lines and products that are stored together.
+
+    The join has a task per bucket. By default there are as many as shuffle partitions.
+    """
+    warehouse = Warehouse.temporary(spark, buckets)
     colocated.store_together(warehouse, OrderTables(spark, data_dir))
     return colocated.lines_with_products(warehouse).groupBy("order_date").agg(_discount_given())
 

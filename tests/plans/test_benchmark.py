@@ -3,7 +3,7 @@ import gzip
 import pytest
 
 from starloom import Warehouse
-from starloom.plans.benchmark import bulk_load, colocated
+from starloom.plans.benchmark import bulk_load, colocated, comparison
 from starloom.plans.sales.inputs import OrderTables
 from starloom.session import using_settings
 from tests.support import AS_IF_LARGE, final_plan, rows_of
@@ -18,6 +18,8 @@ FILES = {
     "orders/0.gz": "1|4|O|1.0|1997-01-01|1-URGENT\n",
     "customer/0.gz": "4|C|1|0.0|AUTO\n",
     "supplier/0.gz": "3|S|1|0.0\n",
+    "nation/0.gz": "1|NATION_15|1\n",
+    "region/0.gz": "1|AMERICA\n",
 }
 
 
@@ -46,6 +48,37 @@ def test_a_malformed_record_fails_the_load(warehouse, tmp_path):
         bulk_load.load_single_file(warehouse, f"{source}/lines.gz")
 
 
+def test_a_cell_of_the_wrong_type_fails_the_load(warehouse, tmp_path):
+    source = write_gzip(tmp_path / "in", {"lines.gz": LINES[0].replace("5.0", "five")})
+    with pytest.raises(Exception, match="Malformed l_quantity: 'five'"):
+        bulk_load.load_single_file(warehouse, f"{source}/lines.gz")
+
+
+def test_a_single_file_is_typed_and_written_by_many_tasks(spark, warehouse, tmp_path):
+    lines = "".join(f"{n}{LINES[0]}" for n in range(400))
+    source = write_gzip(tmp_path / "in", {"lines.gz": lines})
+    with using_settings(spark, AS_IF_LARGE):
+        bulk_load.load_single_file(warehouse, f"{source}/lines.gz")
+    stored = warehouse.read("lineitem_single_file")
+    assert (stored.count(), len(stored.inputFiles())) == (400, 8)
+
+
+def test_both_schemas_give_the_same_answers_to_comma_joins(spark, warehouse, tmp_path):
+    sold = {"lineitem0002_part_00.gz": "1|2|3|2|5.0|100.0|0.02||||\n"}
+    laid_out = Warehouse(spark, str(tmp_path / "laid_out"))
+    source = write_gzip(tmp_path / "in", FILES | sold)
+    bulk_load.load_schemas(warehouse, laid_out, source, with_places=True)
+    answers, timings = comparison.compare_layouts(warehouse, laid_out)
+    revenues = [("colocated", 2.0), ("one_dim", 2.0), ("two_dim", 98.0)]
+    expected = [(layout, *each) for layout in ("laid_out", "plain") for each in revenues]
+    assert rows_of(answers.select("layout", "question", "revenue")) == expected
+    assert timings.where("plain_seconds > 0 AND saved_percent < 100").count() == 4
+    with using_settings(spark, AS_IF_LARGE):
+        for question in comparison.QUESTIONS.values():
+            plan = comparison.ask(laid_out, question)._jdf.queryExecution().executedPlan().toString()
+            assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
 def test_lines_join_products_in_place_with_best_sellers_apart(spark, warehouse, awkward_dir):
     colocated.store_together(warehouse, OrderTables(spark, awkward_dir))
     assert warehouse.read("products").where("best_seller").count() == 1
