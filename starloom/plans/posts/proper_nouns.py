@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from starloom.operators.ranking import count_values
 from starloom.plans.posts.fields import read_posts
-from starloom.plans.posts.tagging import Tagger, model_tagger, train_model
+from starloom.plans.posts.tagging import (
+    ModelLoader,
+    Tagger,
+    model_tagger,
+    python_tagger,
+    train_model,
+)
 
 # The Penn Treebank tags of singular and plural proper nouns.
 PROPER_NOUN_TAGS = ("NNP", "NNPS")
@@ -32,6 +38,15 @@ def count_in_files(
     return counts.where(F.col("occurrences") > 0)
 
 
+def count_with_own_model(spark: SparkSession, posts: str, load_model: ModelLoader) -> DataFrame:
+    """Count the proper nouns in JSON posts with any pretrained Python model.
+
+    ``load_model`` runs once in each task, and returns a function from a title's tokens to as many
+    tags.
+    """
+    return count_in_files(spark, posts, python_tagger(load_model))
+
+
 def train_and_save_model(spark: SparkSession, posts: str, model: str) -> None:
     """Learn a part-of-speech model from the annotated posts in JSON files and save it."""
     trained = train_model(read_posts(spark, posts))

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 Tagger = Callable[[DataFrame], DataFrame]
 
+# Runs once in each task, and returns a function from a title's words to as many tags.
+ModelLoader = Callable[[], Callable[[list[str]], Sequence[str]]]
+
 _TAGGED_COLUMNS = ("post_id", "position", "token", "word", "tag")
 
 # Clues are hashed into a fixed number of slots, so the model takes half a megabyte per tag however
 # large the vocabulary. It is sent to every executor, and tagging then needs no shuffle.
 _CLUE_SLOTS = 1 << 16
-_MAX_TAGS = 500
 _SMOOTHING = 0.01
 
 
@@ -37,11 +39,9 @@ def train_model(posts: DataFrame) -> PipelineModel | None:
     """
     labelled = posts.where(F.array_size("pos") == F.array_size(title_tokens()))
     labels = labelled.select(F.explode("pos.result")).dropna().distinct()
-    tags = sorted(row[0] for row in labels.take(_MAX_TAGS + 1))
+    tags = sorted(row[0] for row in labels.collect())
     if not tags:
         return None
-    if len(tags) > _MAX_TAGS:
-        raise ValueError(f"The labels hold over {_MAX_TAGS} word classes and are likely corrupt")
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_CLUE_SLOTS)
     numbering = StringIndexerModel.from_labels(tags, "known_tag", "label", handleInvalid="skip")
     examples = numbering.transform(_tokens_with_clues(labelled, F.col("pos.result")))
@@ -55,25 +55,34 @@ def model_tagger(model: PipelineModel | None) -> Tagger:
     return partial(_tag_with_model, model)
 
 
-def python_tagger(load_model: Callable[[], Callable[[list[str]], Sequence[str]]]) -> Tagger:
-    """Tag with any pretrained Python model.
+def python_tagger(load_model: ModelLoader) -> Tagger:
+    """Tag with any pretrained Python model."""
+
+    def tag(posts: DataFrame) -> DataFrame:
+        titled = posts.where(F.array_size(title_tokens()) > 0)
+        tokens = _tokens_with_clues(titled, model_tags(load_model, title_tokens()))
+        return tokens.withColumnRenamed("known_tag", "tag").select(*_TAGGED_COLUMNS)
+
+    return tag
 
-    ``load_model`` runs once in each task and returns a function from a title's tokens to as many
-    tags.
-    """
+
+def model_tags(load_model: ModelLoader, words: Column) -> Column:
+    """The tags that a Python model gives to a list of words; too few or too many fail the job."""
 
     @F.pandas_udf("array<string>")
     def tag_titles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = load_model()
-        for titles in batches:
-            yield titles.map(lambda tokens: list(model(list(tokens))))
 
-    def tag(posts: DataFrame) -> DataFrame:
-        titled = posts.where(F.array_size(title_tokens()) > 0)
-        tokens = _tokens_with_clues(titled, tag_titles(title_tokens()))
-        return tokens.withColumnRenamed("known_tag", "tag").select(*_TAGGED_COLUMNS)
+        def tag(title: Sequence[str]) -> list[str]:
+            tags = list(model(list(title))) if len(title) else []
+            if len(tags) != len(title):
+                raise ValueError(f"The model gave {len(tags)} tags for {len(title)} words")
+            return tags
 
-    return tag
+        for titles in batches:
+            yield titles.map(tag)
+
+    return tag_titles(words)
 
 
 def _tag_with_model(model: PipelineModel | None, posts: DataFrame) -> DataFrame:

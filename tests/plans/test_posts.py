@@ -1,11 +1,12 @@
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans.posts import proper_nouns, queries
+from starloom.plans.posts import annotations, proper_nouns, queries
 from starloom.plans.posts.fields import FORUM_POSTS, flatten, read_posts
-from starloom.plans.posts.tagging import model_tagger, python_tagger, train_model
+from starloom.plans.posts.tagging import model_tagger, train_model
 from starloom.sources.tables import read_table
 from tests.support import assert_matches_sql, rows_of, run_sql, sample_data, write_file
 
@@ -74,11 +75,40 @@ def test_a_saved_model_counts_proper_nouns(spark, post_files, tmp_path):
 
 
 def test_any_python_model_can_tag(spark, post_files):
-    tagger = python_tagger(lambda: lambda tokens: ["NNPS"] + ["NN"] * (len(tokens) - 1))
-    counts = proper_nouns.count_in_files(spark, post_files, tagger)
+    def load_model():
+        return lambda tokens: ["NNPS"] + ["NN"] * (len(tokens) - 1)
+
+    counts = proper_nouns.count_with_own_model(spark, post_files, load_model)
     assert rows_of(counts) == [("Ada", 2), ("Bo", 1)]
 
 
+def test_annotations_are_stored_for_every_post_and_can_be_counted(spark, post_files, tmp_path):
+    def load_model():
+        return lambda words: ["NNP" if word.istitle() else "X" for word in words]
+
+    output = str(tmp_path / "annotations")
+    annotations.annotate_files(spark, post_files, load_model, output)
+    lengths = spark.read.parquet(output).select("post_id", F.size("pos"))
+    assert rows_of(lengths) == [(1, 3), (2, 3), (3, 3), (4, 0)]
+    counts = annotations.stored_proper_nouns(spark, output)
+    assert rows_of(counts) == [('"Ada"', 1), ("Ada", 3), ("Bo", 2)]
+    with pytest.raises(Exception, match="gave 1 tags for 3 words"):
+        annotations.annotate(read_posts(spark, post_files), lambda: lambda _: ["X"]).collect()
+
+
+def test_a_saved_model_finds_the_proper_nouns_of_posts_it_never_saw(spark, tmp_path):
+    posts = read_table(spark, sample_data("sf0.1"), FORUM_POSTS).where("pos IS NOT NULL")
+    unseen = posts.where("post_id % 5 = 0")
+    posts.where("post_id % 5 <> 0").write.json(f"{tmp_path}/seen")
+    unseen.drop("pos").write.json(f"{tmp_path}/unseen")
+    model, output = str(tmp_path / "model"), str(tmp_path / "counts")
+    proper_nouns.train_and_save_model(spark, f"{tmp_path}/seen", model)
+    proper_nouns.write_proper_noun_counts(spark, f"{tmp_path}/unseen", model, output)
+    found = Counter(dict(rows_of(spark.read.parquet(output))))
+    true = Counter(dict(rows_of(proper_nouns.count_annotated(unseen))))
+    assert (found & true).total() >= 0.9 * max(found.total(), true.total())
+
+
 def test_paths_through_lists_skip_nulls(spark, post_files):
     flat = flatten(read_posts(spark, post_files), {"id": "post_id", "tags": "pos.result"})
     assert rows_of(flat) == [(1, "NNP VBD NNP"), (2, "NNP NNP"), (3, None), (4, None)]
