@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import plans
 from starloom.operators.quality import enforce
-from starloom.plans.benchmark import bulk_load
+from starloom.plans.benchmark import bulk_load, comparison
 from starloom.plans.bikes import loads as bike_loads
 from starloom.plans.bikes import summaries as bike_summaries
 from starloom.plans.cities import files as city_files
@@ -24,19 +24,22 @@ from starloom.plans.music import (
     keyed_load,
     lake_build,
     lookup_tables,
+    plan_history,
     scheduled_load,
     staging,
     star_checks,
     warehouse_build,
 )
-from starloom.plans.posts import proper_nouns
+from starloom.plans.posts import annotations, proper_nouns
 from starloom.plans.reviews import columnar
 from starloom.plans.sales import flat_orders, normalized, star
+from starloom.plans.sales import reports as sales_reports
 from starloom.plans.titles import loads as title_loads
 from starloom.plans.titles import questions as title_questions
 from starloom.plans.weblogs import parsing
 from starloom.session import build_session
 from starloom.sources import manifest
+from starloom.sources.delimited import Dialect
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import hourly_plays, star_refresh
 from starloom.streaming import staging as stream_staging
@@ -70,6 +73,8 @@ JOBS = {
     "music-keyed-resume": keyed_load.load_logs,
     "music-check-star": star_checks.check_star,
     "music-lookup-tables": lookup_tables.build_lookup_tables,
+    "music-lookup-compact": lookup_tables.compact_lookup_tables,
+    "music-plan-history": plan_history.update_history_from_files,
     "look-up-session-item": lookup_tables.session_item,
     "look-up-user-session": lookup_tables.user_session,
     "look-up-song-listeners": lookup_tables.song_listeners,
@@ -83,12 +88,19 @@ JOBS = {
     "titles-load": title_loads.load_wide_table,
     "titles-append": title_loads.append_daily,
     "titles-search": title_questions.search_stored,
+    "titles-best-rated": title_questions.stored_best_rated,
+    "titles-per-year": title_questions.stored_movies_per_year,
+    "titles-by-genre": title_questions.stored_genre_report,
     "sales-star": star.build_star,
     "sales-reconcile": star.reconcile_stored,
+    "sales-cells": sales_reports.revenue_cells,
+    "sales-reports": sales_reports.revenue_reports,
+    "sales-totals": sales_reports.revenue_totals,
     "sales-cube": star.store_revenue_cube,
     "sales-flatten": flat_orders.store_flat_orders,
     "sales-monthly-revenue": normalized.monthly_revenue_from_files,
     "benchmark-load": bulk_load.load_schemas,
+    "benchmark-compare": comparison.time_layouts,
     "bikes-load": bike_loads.load_trips_and_stations,
     "bikes-backfill": bike_loads.backfill,
     "bikes-station-traffic": bike_summaries.rebuild_station_traffic,
@@ -101,6 +113,9 @@ JOBS = {
     "reviews-convert": columnar.convert_reviews,
     "posts-train-tagger": proper_nouns.train_and_save_model,
     "posts-proper-nouns": proper_nouns.write_proper_noun_counts,
+    "posts-own-model-nouns": proper_nouns.count_with_own_model,
+    "posts-annotate": annotations.annotate_files,
+    "posts-annotated-nouns": annotations.stored_proper_nouns,
     "manifest-files": manifest.file_manifest,
     "manifest-days": manifest.daily_manifest,
     "sql": run_query,
@@ -189,6 +204,10 @@ def _how_to_parse(annotation: object) -> dict:
         return {"action": "store_true"}
     if annotation is date:
         return {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    if annotation is Dialect:
+        return {"type": lambda text: Dialect(**json.loads(text)), "metavar": "JSON"}
+    if get_origin(annotation) is Callable:
+        return {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     if get_origin(annotation) is Sequence:
         return {"nargs": "+"}
     if get_origin(annotation) is Mapping:

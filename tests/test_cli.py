@@ -9,6 +9,7 @@ import pytest
 import starloom
 from starloom import cli
 from starloom.operators.quality import QualityError
+from starloom.sources.delimited import Dialect
 from tests.music_files import write_day, write_sources
 from tests.support import rows_of, sample_data
 
@@ -30,6 +31,12 @@ def test_options_take_the_types_of_their_parameters():
     assert (options.nations, options.month) == (["A", "B"], date(1998, 2, 1))
     options = parse('events-stage --warehouse w --logs l --json-paths {"ts":"$.time"}')
     assert options.json_paths == {"ts": "$.time"}
+    options = parse('cities-coordinates --source s --output o --dialect {"single_line":true}')
+    assert options.dialect == Dialect(single_line=True)
+    options = parse("posts-annotate --posts p --output o --load-model os:getcwd")
+    assert options.load_model is os.getcwd
+    options = parse('sales-cells --warehouse w --axes day month --keep {"day":[1]} --top 3')
+    assert (options.axes, options.keep, options.top) == (["day", "month"], {"day": [1]}, 3)
 
 
 def test_a_report_is_saved_or_shown_and_can_be_a_gate(spark, tmp_path, capsys):
