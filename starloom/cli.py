@@ -8,7 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,13 +51,19 @@ def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every subject's ``queries`` module, by name."""
     reports = {}
     for subject in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{subject.name}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                reports[name] = function
+        reports |= reports_in(importlib.import_module(f"{plans.__name__}.{subject.name}.queries"))
     return reports
 
 
+def reports_in(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def run_query(warehouse: Warehouse, query: str) -> DataFrame:
     """Answer a Spark SQL query over a warehouse's tables."""
     warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
@@ -137,6 +143,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def parser_for(program: str, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    """Describe the jobs of another program, to be passed to :func:`main`."""
+    parser = argparse.ArgumentParser(prog=program)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
+        _add_command(commands, name, job)
+    return parser
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, and show or save the table that it returns, if any."""
     given = vars(options)
@@ -160,9 +175,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         enforce(result)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Parse the command line and run its job in a new session."""
-    options = build_parser().parse_args(argv)
+    options = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(level=logging.WARNING)
     parameters = inspect.signature(options.job).parameters.values()
     needs_metastore = any(parameter.annotation is Warehouse for parameter in parameters)

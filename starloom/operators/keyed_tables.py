@@ -2,7 +2,7 @@
 
 Each batch is reduced to one row per key and stored in a folder of its own, so an upsert costs what
 the batch costs and never touches earlier files. Readers pick each key's winner among the batches.
-All batches share buckets by the first key column, so a lookup reads one bucket and shuffles nothing.
+All batches are bucketed by the first key column, so a lookup reads one bucket and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -79,8 +79,9 @@ class KeyedTable:
         if self.spec.count_in:
             added[self.spec.count_in] = F.lit(1)
         offered = self._batches.spec.conform(batch.withColumns(added))
-        reduced = self._winners(offered.where(not_null(*self.spec.key)))
-        self._batches.replace_partitions(reduced.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        winners = self._winners(offered.where(not_null(*self.spec.key)))
+        marked = winners.withColumn("batch_id", F.lit(batch_id))
+        self._batches.replace_partitions(marked, [batch_id])
 
     def compact(self) -> None:
         """Merge all batches into the latest, which makes reads cheaper; a stop loses nothing."""
@@ -101,7 +102,7 @@ class KeyedTable:
         """
         key = self.spec.key
         if not 0 < len(values) <= len(key):
-            raise ValueError(f"Table {self.spec.name} takes values for the leading columns of {key}")
+            raise ValueError(f"{self.spec.name} takes values for the leading columns of {key}")
         found = self.read() if many else self._winners(self._batches.read())
         for name, value in zip(key, values):
             found = found.where(F.col(name) == value)

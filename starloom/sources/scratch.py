@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources import paths
 
+_REMOVALS: ContextVar[list[Callable[[], object]]] = ContextVar("removals")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -25,11 +28,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and freezes values, such as partition numbers, that a second evaluation
     might assign differently. Later reads get column pruning and true sizes from Parquet.
     """
-    location = paths.join(scratch_folder(rows.sparkSession), "rows")
+    folder = scratch_folder(rows.sparkSession)
+    file_system, path = paths.hadoop_path(rows.sparkSession, folder)
+    _REMOVALS.get([]).append(lambda: file_system.delete(path, True))
+    location = paths.join(folder, "rows")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def releasable() -> Iterator[Callable[[], None]]:
+    """Give a function that removes what this thread materializes within the ``with`` block.
+
+    A long job calls it once those results are no longer read, rather than keep them until exit.
+    """
+    removals = []
+
+    def release() -> None:
+        while removals:
+            removals.pop()()
+
+    outer = _REMOVALS.set(removals)
+    try:
+        yield release
+    finally:
+        _REMOVALS.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Parse or compute ``rows`` once for the several actions of a ``with`` block.

@@ -12,7 +12,9 @@ USERS = KeyedSpec("users", f"{COLUMNS}, n BIGINT", key=("id",), order_by=("at",)
 EARLY = [(1, 1, None, "free"), (1, 2, "Ann", "paid"), (None, 1, "no key", "free")]
 LATE = [(1, 3, "Anna", None), (2, 4, "Bo", "free")]
 MERGED = [(1, 3, "Anna", None, 3), (2, 4, "Bo", "free", 1)]
-ALBUMS = KeyedSpec("albums", "year INT, artist STRING, title STRING", ("year", "artist"), ("title",))
+ALBUMS = KeyedSpec(
+    "albums", "year INT, artist STRING, title STRING", key=("year", "artist"), order_by=("title",)
+)
 
 
 @pytest.fixture

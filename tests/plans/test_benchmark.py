@@ -75,7 +75,8 @@ def test_both_schemas_give_the_same_answers_to_comma_joins(spark, warehouse, tmp
     assert timings.where("plain_seconds > 0 AND saved_percent < 100").count() == 4
     with using_settings(spark, AS_IF_LARGE):
         for question in comparison.QUESTIONS.values():
-            plan = comparison.ask(laid_out, question)._jdf.queryExecution().executedPlan().toString()
+            answer = comparison.ask(laid_out, question)
+            plan = answer._jdf.queryExecution().executedPlan().toString()
             assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 

@@ -57,10 +57,10 @@ def test_replace_takes_the_new_schema(spark, warehouse):
 def test_a_failed_replace_leaves_the_earlier_table(spark, warehouse):
     earlier = warehouse.replace("result", items(spark, (1, 10, "a")))
     with pytest.raises(Exception, match="power cut"):
-        warehouse.replace("result", earlier.select(F.raise_error("power cut").cast("int").alias("x")))
+        warehouse.replace("result", earlier.selectExpr("int(raise_error('power cut')) AS other"))
     assert rows_of(warehouse.read("result")) == [(1, 10, "a")]
     assert rows_of(warehouse.replace("result", earlier.select("name"))) == [("a",)]
-    assert [table.name for table in spark.catalog.listTables(warehouse.database, "r*")] == ["result"]
+    assert not spark.catalog.tableExists(warehouse.identifier("result__next"))
 
 
 def test_a_write_leaves_the_session_settings_alone(spark, warehouse):

@@ -1,3 +1,4 @@
+import os
 import threading
 from contextlib import ExitStack
 from unittest.mock import Mock
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.session import run_together, using_settings
-from starloom.sources.scratch import cached, materialize, scratch_folder
+from starloom.sources.scratch import cached, materialize, releasable, scratch_folder
 from tests.support import rows_of
 
 
@@ -52,6 +53,15 @@ def test_materialized_rows_are_frozen_in_the_checkpoint_folder(spark):
     assert all(urlparse(shared).path in file for file in frozen.inputFiles())
 
 
+def test_only_what_a_block_materialized_is_released(spark):
+    with releasable() as release:
+        inside = materialize(spark.range(3))
+    outside = materialize(inside)
+    release()
+    assert not any(os.path.exists(urlparse(file).path) for file in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
