@@ -112,7 +112,7 @@ class _Best:
     def offer(
         self, queries: np.ndarray, own_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray
     ) -> None:
-        """Take in a matrix of ``scores``, with a row for each of some queries and a column per id."""
+        """Take in a matrix of ``scores``, with a row per query and a column per id."""
         k = self.scores.shape[1]
         loses_tie = (scores == self.scores[queries, -1:]) & (ids >= self.ids[queries, -1:])
         enters = (scores >= self.floors[queries, None]) & ~loses_tie & (ids != own_ids[:, None])

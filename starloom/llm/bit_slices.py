@@ -20,7 +20,7 @@ _COMPARISONS_PER_STEP = 1 << 14
 def close_pairs(
     fingerprints: np.ndarray, stops: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield, in bounded batches, all ``i < j < stops[i]`` that differ in at most ``radius`` bits."""
+    """Yield, in bounded batches, all ``i < j < stops[i]`` within ``radius`` bits."""
     planes = _bit_planes(fingerprints)
     probes = np.flatnonzero(np.arange(len(fingerprints)) + 1 < stops)
     first_blocks = (probes + 1) // _LANES
@@ -28,10 +28,11 @@ def close_pairs(
     for run in bounded_runs(block_counts, _COMPARISONS_PER_STEP):
         owners, blocks = expand_ranges(first_blocks[run], block_counts[run])
         rows = probes[run][owners]
-        lanes = _lanes_from(rows + 1 - blocks * _LANES) & ~_lanes_from(stops[rows] - blocks * _LANES)
+        bases = blocks * _LANES
+        lanes = _lanes_from(rows + 1 - bases) & ~_lanes_from(stops[rows] - bases)
         survivors, lanes = _within_radius(planes, fingerprints[rows], blocks, lanes, radius)
         hits, lane = np.nonzero(bit_matrix(lanes))
-        yield rows[survivors[hits]], blocks[survivors[hits]] * _LANES + lane
+        yield rows[survivors[hits]], bases[survivors[hits]] + lane
 
 
 def bit_matrix(words: np.ndarray) -> np.ndarray:

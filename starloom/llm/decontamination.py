@@ -6,7 +6,6 @@ word. The corpus is never shuffled for this: the benchmark goes to the tasks, in
 size, and each block costs those two scans.
 """
 
-import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,8 +22,6 @@ from starloom.llm.grouping import store
 from starloom.llm.tasks import readable_text, ship_library
 from starloom.llm.texts import Words, strings, text_runs
 
-_LOG = logging.getLogger(__name__)
-
 _PART_WORDS = 200
 _PAIRS_PER_STEP = 1 << 18
 _WORDS_PER_ALIGNMENT = 1 << 12
@@ -68,8 +65,8 @@ def find_benchmark_copies(
 
     Rows hold ``doc_id``, the row key, ``item_id``, ``score``, ``similarity``, and the passage as
     ``start`` and ``stop``, in characters from 0. Of equally good passages the first is given. Null
-    and empty texts match nothing, on either side, and long ones are searched whole. Ids may be null.
-    Repeated documents and repeated items are listed once.
+    and empty texts match nothing, on either side, and long ones are searched whole. Ids may be
+    null. Repeated documents and repeated items are listed once.
     """
     ship_library(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), *row_key(), readable_text())
@@ -161,7 +158,6 @@ class _ItemIndex:
         spared = rank <= self.criteria.spared_share * np.bincount(part)[part]
         is_common = frequencies[ngram[commonest_first]] > common_above
         seeds = self._seeds[:, commonest_first[~(spared & is_common)]]
-        _LOG.info("%d of %d benchmark n-grams are seeds", seeds.shape[1], len(part))
         self._seeds = np.ascontiguousarray(seeds[:, np.argsort(seeds[0])])
 
     def copies_in(self, words: Words) -> Iterator[tuple[np.ndarray, list]]:
@@ -188,8 +184,8 @@ class _ItemIndex:
     def _seeded_passages(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of parts, each with the first and the end word of a passage to align it with.
 
-        A seed says where its part would begin in the text. Rounding that to a multiple of the part's
-        length lets the many seeds of one copy agree, and a passage reaches far enough either way.
+        A seed says where its part would begin in the text. Rounding that to a multiple of the
+        part's length lets the many seeds of one copy agree; the passage reaches well beyond it.
         """
         first_words, hashes = words.ngrams(self.criteria.seed_words)
         places, ngrams = self.ngrams.find(hashes)

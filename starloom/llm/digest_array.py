@@ -35,8 +35,10 @@ class DigestArray:
     files: dict[int, str]
 
     @classmethod
-    def build(cls, entries: DataFrame, max_bytes: int, part_bytes: int = 128 << 20) -> "DigestArray":
-        """Publish rows with a unique text ``key`` and a ``value`` to all present and later executors.
+    def build(
+        cls, entries: DataFrame, max_bytes: int, part_bytes: int = 128 << 20
+    ) -> "DigestArray":
+        """Publish rows with a unique text ``key`` and a ``value`` to present and later executors.
 
         Files of over ``max_bytes`` in all are refused.
         """

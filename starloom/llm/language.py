@@ -63,7 +63,7 @@ class ProfileSpace:
     def bind(self, trigrams: np.ndarray) -> np.ndarray:
         """The vector of each row of three code points. A set bit means -1, so XOR multiplies."""
         letters, places = np.unique(trigrams, return_inverse=True)
-        bits = np.array([_letter_bits(code, self.dimensions, self.seed) for code in letters.tolist()])
+        bits = np.array([_letter_bits(self, code) for code in letters.tolist()])
         first, second, third = places.reshape(-1, 3).T
         bound = np.roll(bits, 2, axis=1)[first] ^ np.roll(bits, 1, axis=1)[second] ^ bits[third]
         return (1 - 2 * np.unpackbits(bound, axis=1).view(np.int8)).astype(np.float32)
@@ -96,7 +96,7 @@ def train_language_model(
     documents: DataFrame,
     label: str = "lang",
     space: ProfileSpace = ProfileSpace(),
-    max_languages: int = 10_000,
+    max_languages: int = 2500,
 ) -> LanguageModel:
     """Bundle a prototype for each value of ``label`` from all its documents.
 
@@ -167,6 +167,6 @@ def _count_trigrams(texts: Sequence[str]) -> tuple[np.ndarray, Iterator[np.ndarr
 
 
 @lru_cache(maxsize=1 << 16)
-def _letter_bits(code_point: int, dimensions: int, seed: int) -> np.ndarray:
-    words = np.random.PCG64([seed, code_point]).random_raw(dimensions // 64)
+def _letter_bits(space: ProfileSpace, code_point: int) -> np.ndarray:
+    words = np.random.PCG64([space.seed, code_point]).random_raw(space.dimensions // 64)
     return words.astype("<u8").view(np.uint8)

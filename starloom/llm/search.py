@@ -44,11 +44,12 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query never
-    finds its own id, ties go to the smaller id, and with fewer than ``k`` candidates it gets them
-    all. A shorter vector counts as padded with zeros. Rows take no part if the id, the vector or a
-    component is null, or if the vector is so long that a score might not fit into 64 bits. Repeated
-    rows count once; of different queries with one id, the first in sort order is asked.
+    Both inputs have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query
+    never finds its own id, ties go to the smaller id, and with fewer than ``k`` candidates it gets
+    them all. A shorter vector counts as padded with zeros. Rows take no part if the id, the vector
+    or a component is null, or if the components are so large that a score might not fit into 64
+    bits. Repeated rows count once; of different queries with one id, the first in sort order is
+    asked.
 
     The three sizes bound a task's memory and work, and have no effect on the result.
     """
@@ -67,9 +68,9 @@ def top_k_search(
     def search(tree: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64)] * 3
         if len(tree) and len(block):
-            ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
-            index = pickle.loads(tree["tree"][0].as_py())
-            found = index.search(ids, _matrix(block["vector"], width), floors, k)
+            ids, vectors = block["query_id"].to_numpy(), _matrix(block["vector"], width)
+            floors = block["floor"].fill_null(NO_SCORE).to_numpy()
+            found = pickle.loads(tree["tree"][0].as_py()).search(ids, vectors, floors, k)
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
     best, searched = None, 0
@@ -101,7 +102,8 @@ def _ball_trees(candidates: DataFrame, shards: int, width: int, leaf_rows: int)
     """One row per shard that has vectors, holding its serialized ``tree``."""
 
     def build(shard: pa.Table) -> pa.Table:
-        tree = BallTree.build(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_rows)
+        vectors = _matrix(shard["vector"], width)
+        tree = BallTree.build(shard["vec_id"].to_numpy(), vectors, leaf_rows)
         return pa.table({"shard": shard["shard"][:1], "tree": [pickle.dumps(tree)]})
 
     dealt = candidates.distinct().withColumn("shard", _dealt(shards, "vec_id", "vector"))

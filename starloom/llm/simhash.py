@@ -101,7 +101,8 @@ def drop_near_duplicates(
     kept = join_findings(documents, single, "inner")
     if repeated.isEmpty():
         return kept
-    return kept.union(join_findings(documents, repeated, "inner").dropDuplicates(["doc_id", "text"]))
+    all_copies = join_findings(documents, repeated, "inner")
+    return kept.union(all_copies.dropDuplicates(["doc_id", "text"]))
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:

@@ -38,8 +38,8 @@ class UrlRules:
         ``?`` or ``#`` that no path could match are passed over. A rule with both verdicts blocks.
         Every executor keeps the index on its disk, so one of over ``max_bytes`` is refused.
         """
-        parsed = rules.where(F.col("verdict").isin(*VERDICTS) & F.col("rule").rlike(r"^(?!/)[^?#]+\z"))
-        parsed = parsed.select(
+        is_sound = F.col("verdict").isin(*VERDICTS) & F.col("rule").rlike(r"^(?!/)[^?#]+\z")
+        parsed = rules.where(is_sound).select(
             _lower_ascii(F.substring_index("rule", "/", 1)).alias("host"),
             F.regexp_extract("rule", "(?s)/.*", 0).alias("path"),
             "verdict",
@@ -84,13 +84,13 @@ class UrlRules:
 
 
 def judge_urls(pages: DataFrame, rules: UrlRules, default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that decides, and its ``verdict``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; the path
-    goes on from there up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. The
-    longest rule that fits wins, and of equally long ones that with the longer host. If none fits,
-    the rule is null and the verdict is ``default``. Every row is judged, repeated or not, and URLs
-    may have any length.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; the
+    path goes on from there up to ``?`` or ``#``. Both are empty if the URL is null or has no
+    ``://``. The longest rule that fits wins, and of equally long ones that with the longer host.
+    If none fits, the rule is null and the verdict is ``default``. Every row is judged, repeated or
+    not, and URLs may have any length.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")

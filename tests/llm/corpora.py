@@ -20,8 +20,8 @@ CLASHING_NAMES = """
 
 def prose(seed: int, words: int, syllables: str = "ka lo mi ren tu sha vo ni pel da") -> str:
     """A repeatable text of invented words, in sentences of twelve."""
-    chance = random.Random(seed)
-    made = ["".join(chance.choices(syllables.split(), k=chance.randint(2, 4))) for _ in range(words)]
+    chance, parts = random.Random(seed), syllables.split()
+    made = ["".join(chance.choices(parts, k=chance.randint(2, 4))) for _ in range(words)]
     return " ".join(word + "." * (place % 12 == 11) for place, word in enumerate(made))
 
 

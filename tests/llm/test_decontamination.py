@@ -38,7 +38,8 @@ def plain_score(item, passage):
     for word in item:
         row = [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            diagonal = above[at] + (2 if word == other else -1)
+            row.append(max(0, diagonal, above[at + 1] - 1, row[-1] - 1))
         best, above = max(best, *row), row
     return best
 

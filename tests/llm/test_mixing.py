@@ -28,7 +28,7 @@ def test_weights_are_tempered_shares_with_the_target_entropy(mix):
     ((exponent,),) = rows_of(mix.select("exponent").distinct())
     weights = dict(rows_of(mix.select("source", "weight").distinct()))
     mass = sum(count**exponent for count in TOKENS.values())
-    assert weights == pytest.approx({name: count**exponent / mass for name, count in TOKENS.items()})
+    assert weights == pytest.approx({name: size**exponent / mass for name, size in TOKENS.items()})
     entropy = -sum(weight * math.log(weight, 3) for weight in weights.values())
     assert 0.8 <= entropy < 0.8001
 

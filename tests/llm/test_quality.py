@@ -83,7 +83,8 @@ def test_the_sample_is_bounded_and_has_one_row_per_id(spark):
 
 
 def test_held_out_documents_get_their_labels(spark):
-    scored = {row.doc_id: row for row in queries.quality_scores(spark, sample_data("sf0.1")).collect()}
+    report = queries.quality_scores(spark, sample_data("sf0.1"))
+    scored = {row.doc_id: row for row in report.collect()}
     assert len(scored) == 10_000
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in scored.items())
     labels = [row for row in sample_rows("labels", "sf0.1") if scored[row["doc_id"]].held_out]

@@ -78,7 +78,8 @@ def test_odd_rows_get_groups(spark):
     groups = near_duplicate_groups(with_clashing_columns(documents_of(spark, ODD_ROWS)))
     alone = [(n, n, True) for n in (4, 5, 6, 7, 8, 8, 8, None, -(2**63))]
     without_words = [(1, 1, True), (2, 1, False), (3, 1, False), (None, 1, False)]
-    assert rows_of(groups.select("doc_id", "component_id", "leads")) == in_order(alone + without_words)
+    found = rows_of(groups.select("doc_id", "component_id", "leads"))
+    assert found == in_order(alone + without_words)
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -42,7 +42,9 @@ def test_other_kinds_of_tokenizer_are_refused():
         TokenCounter.prove(Tokenizer(models.WordLevel({"a": 0}, "a")))
 
 
-@pytest.mark.parametrize(("file", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("file", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_counts_equal_the_librarys_on_odd_texts(spark, file, by_word):
     chance = random.Random(1)
     rows = [*ODD_ROWS, *((n, "".join(chance.choices(SCRAPS, k=12))) for n in range(100, 3000))]
