@@ -8,9 +8,11 @@ executor never causes an earlier stage to run twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import cli
 from starloom.llm import decontamination, mixing, repeats, simhash, toxicity
 from starloom.llm.grouping import store
 from starloom.llm.inputs import is_held_out, read_corpus_table
+from starloom.sources.scratch import releasable
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all :data:`STAGES` to ``documents``. The result can be read until the session ends."""
+    """Turn the documents in a folder into a training mix, by all stages in order.
+
+    A stage's files are removed once the next stage is stored; the result lasts until exit.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    release_earlier = None
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with releasable() as release:
+            docs = store(stage(spark, docs, sf_dir))
+        if release_earlier:
+            release_earlier()
+        release_earlier = release
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(parser=cli.parser_for("corpus_pipeline.py", {"run": run}))
