@@ -7,9 +7,9 @@ built by :mod:`starloom.llm.collection_bwt`, in shards of bounded size:
 1. A window's *anchor* is its substring of some shorter length with the least hash. Equal windows
    have equal anchors, and neighbouring windows mostly share one. Only anchor hashes are shuffled
    at first; the windows of an anchor that occurs once can have no neighbour to compare with.
-2. The remaining passages are cut into *pieces*, the runs of windows around one longer anchor.
-   Identical pieces are counted instead of repeated, and pieces with one anchor go to one shard.
-   Where they are too many, they are cut again around still longer anchors.
+2. The remaining passages are cut into *pieces*, the runs of windows around one longer anchor, and
+   the pieces of one anchor go to one shard. Where they are too many, they are cut again around
+   still longer anchors. Identical passages and pieces are counted instead of repeated.
 3. Each shard is indexed, and reports the windows that are unique. These have one owner each, so
    no result is ever joined to the many documents that hold a popular passage.
 
@@ -33,6 +33,7 @@ from starloom.llm.grouping import bounded_groups, store
 from starloom.llm.tasks import open_folder, ship_library, task_folder
 
 _WINDOWS_PER_BLOCK = 1 << 16
+_PIECE = ("before", "anchor", "after")
 _OWNED_RANGE = "id_hash long, text_hash long, start long, stop long"
 
 # In a shard's index, a symbol that is no byte and a three-byte number stand for each anchor.
@@ -61,16 +62,14 @@ def find_repeats(
     anchors = texts.mapInArrow(
         partial(_list_anchors, window=min_bytes), f"{_OWNED_RANGE}, anchor_hash long"
     )
-    counted = anchors.groupBy("anchor_hash").agg(
-        F.count("*").alias("copies"), *_of_sole_owner("start", "stop")
-    )
+    counted = _counted(anchors.withColumn("copies", F.lit(1)), "anchor_hash")
     lone = store(_merged(counted.where(F.col("copies") == 1)))
 
     def cut_finer(crowded: DataFrame, depth: int) -> DataFrame:
-        passages = crowded.withColumn("bytes", F.concat("before", "anchor", "after"))
-        return _pieces(passages, min_bytes, depth)
+        passages = _counted(crowded.withColumn("bytes", F.concat(*_PIECE)), "bytes")
+        return _counted(_pieces(passages, min_bytes, depth), "anchor_hash", *_PIECE)
 
-    pieces = store(_pieces(_doubtful_passages(texts, lone, min_bytes), min_bytes, depth=0))
+    pieces = _pieces(store(_doubtful_passages(texts, lone, min_bytes)), min_bytes, depth=0)
     shards = bounded_groups(pieces, ["anchor_hash"], shard_pieces, cut_finer)
     index = partial(_unique_windows, window=min_bytes, size=shard_pieces, folder=task_folder(spark))
     lone_ranges = lone.select(*ROW_KEY, F.inline(F.arrays_zip("start", "stop")))
@@ -114,9 +113,12 @@ def bytes_outside(spark: SparkSession, ranges: Column, whole_characters: bool =
     return cut_ranges(F.col("text").cast("binary"), ranges)
 
 
-def _of_sole_owner(*columns: str) -> list[Column]:
-    """Aggregates that keep the owner of a group of one row; for larger groups they are not used."""
-    return [F.min(name).alias(name) for name in (*ROW_KEY, *columns)]
+def _counted(rows: DataFrame, *content: str) -> DataFrame:
+    """Add up the ``copies`` of equal rows. Owner and place mean something only for a single one."""
+    place = [name for name in (*ROW_KEY, "start", "stop") if name in rows.columns]
+    return rows.groupBy(*content).agg(
+        F.sum("copies").alias("copies"), *[F.min(name).alias(name) for name in place]
+    )
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
@@ -152,29 +154,24 @@ def _doubtful_passages(texts: DataFrame, lone: DataFrame, window: int) -> DataFr
     """The distinct passages under windows whose anchor recurs, with their number of ``copies``."""
     doubtful = _gaps(F.struct("start", "stop"), F.length("bytes") - (window - 1))
     length = F.col("stop") - F.col("start") + (window - 1)
-    return (
+    passage = F.substr("bytes", F.col("start") + 1, length).alias("bytes")
+    passages = (
         texts.join(lone, list(ROW_KEY), "left")
         .select(*ROW_KEY, "bytes", F.inline(doubtful))
-        .withColumn("bytes", F.substr("bytes", F.col("start") + 1, length))
-        .groupBy("bytes")
-        .agg(F.count("*").alias("copies"), *_of_sole_owner("start"))
+        .select(*ROW_KEY, "start", passage, F.lit(1).alias("copies"))
     )
+    return _counted(passages, "bytes")
 
 
 def _pieces(passages: DataFrame, window: int, depth: int) -> DataFrame:
-    """The distinct pieces of some passages. With depth, an anchor grows to be its whole window."""
+    """Cut passages into pieces. With depth, an anchor grows to be its whole window."""
     cut = partial(_list_pieces, window=window, anchor=window - window // 4 ** (depth + 1))
-    return (
-        passages.select(*ROW_KEY, "start", "copies", "bytes")
-        .mapInArrow(
-            cut,
-            "id_hash long, text_hash long, start long, copies long,"
-            "before binary, anchor binary, after binary",
-        )
-        .groupBy("anchor", "before", "after")
-        .agg(F.sum("copies").alias("copies"), *_of_sole_owner("start"))
-        .withColumn("anchor_hash", F.xxhash64("anchor"))
-    )
+    columns = """
+        id_hash long, text_hash long, start long, copies long,
+        before binary, anchor binary, after binary
+    """
+    pieces = passages.select(*ROW_KEY, "start", "copies", "bytes").mapInArrow(cut, columns)
+    return pieces.withColumn("anchor_hash", F.xxhash64("anchor"))
 
 
 class _Runs(NamedTuple):
@@ -206,7 +203,7 @@ def _list_pieces(
             cuts = runs.starts, runs.anchor_starts, runs.anchor_starts + anchor
             borders = (offsets[runs.rows] + np.array([*cuts, runs.stops + window - 1])).tolist()
             view = data.data
-            for name, lows, highs in zip(("before", "anchor", "after"), borders, borders[1:]):
+            for name, lows, highs in zip(_PIECE, borders, borders[1:]):
                 parts = [view[low:high].tobytes() for low, high in zip(lows, highs)]
                 columns[name] = pa.array(parts, pa.binary())
             yield pa.record_batch(columns)
@@ -248,8 +245,11 @@ def _unique_windows(
 ) -> Iterator[pa.RecordBatch]:
     """The ranges of windows that occur once, from pieces that are sorted by anchor."""
     for table, _ in whole_groups(batches, ["anchor_hash"], size):
-        (pieces,) = table.combine_chunks().to_batches()
-        lengths = sum(_lengths(pieces[name]) for name in ("before", "anchor", "after"))
+        summary = [("copies", "sum"), *((name, "min") for name in (*ROW_KEY, "start"))]
+        distinct = table.group_by(list(_PIECE), use_threads=False).aggregate(summary)
+        plain_names = {f"{name}_{function}": name for name, function in summary}
+        (pieces,) = distinct.rename_columns(plain_names).combine_chunks().to_batches()
+        lengths = sum(_lengths(pieces[name]) for name in _PIECE)
         counts = np.where(pieces["copies"].to_numpy() == 1, lengths - window + 1, 0)
         unique = np.arange(counts.max()) < counts[:, None]
 
