@@ -26,6 +26,8 @@ AS_IF_LARGE = {
 
 def sample_data(name: str) -> str:
     """The folder of one set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
