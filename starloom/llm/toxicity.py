@@ -27,6 +27,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _CANDIDATES_PER_TERM = 64
 _NOMINATIONS = 12
 _SHORT_TEXT_WORDS = 200
+_PASSAGE_WORDS = 500
 
 # Gradient steps, the light penalties on weights, and the log-odds that hold without examples.
 _STEPS = 600
@@ -57,8 +58,20 @@ class ToxicityModel:
     bias: float
 
     def predict(self, texts: Sequence[str]) -> np.ndarray:
-        """The probability that each text is toxic."""
-        return sigmoid(self.bias + _features(texts, self.terms).times(self.weights, len(texts)))
+        """The probability that each text is toxic, which is that of its worst passage.
+
+        A long text is cut into equal passages, so that its length neither waters an insult down nor
+        adds harmless words up to one.
+        """
+        words = Words(texts)
+        lengths = np.diff(words.borders)
+        passages = -(-lengths // _PASSAGE_WORDS)
+        text_of, number = expand_ranges(np.zeros_like(passages), passages)
+        starts = words.borders[text_of] + number * lengths[text_of] // passages[text_of]
+        features = _counted(words, np.append(starts, words.borders[-1]), self.terms)
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, text_of, features.times(self.weights, len(text_of)))
+        return sigmoid(self.bias + worst)
 
 
 def train_toxicity_model(
@@ -110,26 +123,31 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _all_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of a term: the number of its text, and its hash."""
-    kinds = [(slice(None), words.hashes), words.ngrams(2), *map(words.stems, _STEM_LENGTHS)]
-    texts = np.concatenate([words.text_of[at] for at, _ in kinds])
-    return texts, np.concatenate([hashes for _, hashes in kinds])
+    """Every occurrence of any term: the word at which it begins, and its hash."""
+    whole = np.arange(len(words.hashes)), words.hashes
+    kinds = [whole, words.ngrams(2), *map(words.stems, _STEM_LENGTHS)]
+    return tuple(map(np.concatenate, zip(*kinds)))
 
 
-def _features(texts: Sequence[str], terms: HashSet) -> _Cells:
-    """A row per text and a column per term, holding the square root of the term's count.
+def _counted(words: Words, borders: np.ndarray, terms: HashSet) -> _Cells:
+    """A row per stretch of words and a column per term, holding the root of the term's count.
 
-    Long texts are scaled down gently, since they hold more of every term by chance.
+    Long stretches are scaled down gently, since they hold more of every term by chance.
     """
-    words = Words(texts)
-    text_of, hashes = _all_terms(words)
+    at, hashes = _all_terms(words)
     places, members = terms.find(hashes)
-    cells, counts = np.unique(text_of[places] * len(terms) + members, return_counts=True)
-    rows, columns = np.divmod(cells, max(len(terms), 1))
-    scales = (1 + np.diff(words.borders) / _SHORT_TEXT_WORDS) ** 0.25
+    stretches = np.searchsorted(borders, at[places], "right") - 1
+    cells, counts = np.unique(stretches << 32 | members, return_counts=True)
+    rows, columns = np.divmod(cells, 1 << 32)
+    scales = (1 + np.diff(borders) / _SHORT_TEXT_WORDS) ** 0.25
     return _Cells(rows, columns, np.sqrt(counts) / scales[rows])
 
 
+def _features(texts: Sequence[str], terms: HashSet) -> _Cells:
+    words = Words(texts)
+    return _counted(words, words.borders, terms)
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> HashSet:
     """Let every toxic example nominate its terms that are most typical of toxic examples.
 
@@ -138,8 +156,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> HashSet:
     toxic, clean = (examples.where(F.col("label") == label) for label in (1, 0))
 
     def distinct_terms(texts: list[str]) -> np.ndarray:
-        text_of, hashes = _all_terms(Words(texts))
-        return hashes[np.unique(hashes + text_of.view(np.uint64), return_index=True)[1]]
+        words = Words(texts)
+        at, hashes = _all_terms(words)
+        return hashes[np.unique(hashes + words.text_of[at].view(np.uint64), return_index=True)[1]]
 
     hashes, in_toxic = _tally(toxic, distinct_terms, _CANDIDATES_PER_TERM * max_terms)
     candidates = HashSet(hashes)
@@ -203,10 +222,11 @@ def _feature_matrix(examples: DataFrame, terms: HashSet) -> tuple[_Cells, np.nda
 
     def encode(texts: list[str]) -> pa.Array:
         rows, columns, values = _features(texts, terms)
-        cells = pa.StructArray.from_arrays([columns, values], ["term", "value"])
+        compact = [columns.astype(np.int32), values.astype(np.float32)]
+        cells = pa.StructArray.from_arrays(compact, ["term", "value"])
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), cells)
 
-    encoded = map_texts(examples.sparkSession, encode, "array<struct<term: long, value: double>>")
+    encoded = map_texts(examples.sparkSession, encode, "array<struct<term: int, value: float>>")
     table = examples.select("doc_id", "label", encoded.alias("cells")).toArrow().sort_by("doc_id")
     lists = table["cells"].combine_chunks()
     cells = (column.to_numpy() for column in lists.flatten().flatten())

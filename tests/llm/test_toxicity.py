@@ -55,7 +55,7 @@ def test_the_penalty_clears_neutral_mentions_but_not_abuse(biased_examples, mode
 
 
 def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
-    rows = [(1, prose(1, 5000)), (2, prose(1, 5000) + " Idiot! Moron! Idiot!")]
+    rows = [(1, prose(1, 200_000)), (2, prose(1, 200_000) + " Idiot! Moron!")]
     kept = drop_toxic(with_clashing_columns(documents_of(spark, rows)), model)
     assert rows_of(kept.select("doc_id")) == [(1,)]
     assert_only_replaced(kept)
