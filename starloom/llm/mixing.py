@@ -147,7 +147,10 @@ def _with_stopping_points(quotas: DataFrame, sizes: DataFrame, seed: int) -> Dat
 
 def _first_beyond(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per source, the step in ``order`` that exceeds the ``remaining`` tokens, and what is left."""
-    steps = rows.groupBy("source_hash", "remaining", *order).agg(F.sum("n_tokens").alias("size"))
+    # Grouping by the bare source would tie the sums to the tasks of the join before, and Spark
+    # could not split a hot source there.
+    step = F.struct("source_hash", "remaining", *order).alias("step")
+    steps = rows.groupBy(step).agg(F.sum("n_tokens").alias("size")).select("step.*", "size")
     used = F.sum("size").over(Window.partitionBy("source_hash").orderBy(*order)) - F.col("size")
     return (
         steps.withColumn("remaining", F.col("remaining") - used)

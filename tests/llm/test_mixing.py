@@ -5,8 +5,9 @@ import pytest
 
 from starloom.llm import queries
 from starloom.llm.mixing import mix_sources
+from starloom.session import using_settings
 from tests.llm.corpora import ODD_ROWS, assert_only_replaced, with_clashing_columns
-from tests.support import final_plan, frame_of, in_order, rows_of, sample_data
+from tests.support import AS_IF_LARGE, final_plan, frame_of, in_order, rows_of, sample_data
 
 COLUMNS = "doc_id BIGINT, text STRING, source STRING"
 SOURCES = ["web"] * 900 + ["books"] * 90 + [None] * 10
@@ -76,6 +77,13 @@ def test_a_single_source_gives_each_row_with_tokens_once(spark):
     assert rows_of(mix_sources(rows.limit(0))) == []
 
 
+def test_sources_too_many_to_broadcast_give_the_same_mix_and_a_hot_one_is_split(spark, corpus, mix):
+    with using_settings(spark, AS_IF_LARGE):
+        again = mix_sources(corpus, target_entropy=0.8, max_repeats=100)
+        assert "skew=true" in final_plan(again)
+        assert rows_of(again.drop("weight")) == rows_of(mix.drop("weight"))
+
+
 def test_given_token_counts_are_used(corpus):
     sized = corpus.selectExpr("*", "if(source = 'web', 2, NULL) AS size")
     assert mix_sources(sized, token_budget=100, token_column="size").count() == 50
