@@ -16,9 +16,10 @@ from starloom.sources.scratch import releasable
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labels and drop what scores 0.3 or more. Null texts stay."""
+    """Learn from the labelled documents, and drop what scores 0.3 or more. Null texts stay."""
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out("toxic"))
-    return toxicity.drop_toxic(docs, toxicity.train_toxicity_model(docs, labels), threshold=0.3)
+    model = toxicity.train_toxicity_model(read_corpus_table(spark, sf_dir, "documents"), labels)
+    return toxicity.drop_toxic(docs, model, threshold=0.3)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
