@@ -3,11 +3,13 @@
 The vectors are hashed into shards, and each shard is stored as a ball tree. The queries are hashed
 into blocks, and one task searches one shard for one block. A block meets the shards in waves of
 growing size. Between waves every query's current k-th score is shared with all shards still to
-come, which then skip the balls and withhold the rows that cannot reach it.
+come, which then skip the balls and withhold the rows that cannot reach it. A wave stops growing
+when its copies of the queries are twice as many as the vectors, which bounds the disk that it needs.
 """
 
 import math
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,8 @@ def top_k_search(
 
     asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
     queries = store(asked.agg(F.min("vector").alias("vector")))
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    query_count = max(queries.count(), 1)
+    blocks = math.ceil(query_count / block_rows)
 
     def search(tree: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64)] * 3
@@ -73,10 +76,9 @@ def top_k_search(
             found = pickle.loads(tree["tree"][0].as_py()).search(ids, vectors, floors, k)
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-    best, searched = None, 0
+    best = None
     with_floors = queries.withColumn("floor", F.lit(None).cast("long"))
-    while searched < shards:
-        wave = range(searched, min(max(searched * _WAVE_GROWTH, 1), shards))
+    for wave in _waves(shards, widest=max(2 * rows // query_count, _WAVE_GROWTH)):
         tree_cells = trees.where(F.col("shard").between(wave[0], wave[-1])).withColumn(
             "block", _each_of(range(blocks))
         )
@@ -88,10 +90,18 @@ def top_k_search(
         best = store(_ranked(hits if best is None else hits.unionByName(best.drop("rank")), k))
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
         with_floors = queries.join(floors, "query_id", "left")
-        searched = wave.stop
     return best
 
 
+def _waves(shards: int, widest: int) -> Iterator[range]:
+    """All shards, in ranges that grow from one shard up to ``widest``."""
+    start = 0
+    while start < shards:
+        stop = min(max(start * _WAVE_GROWTH, 1), start + widest, shards)
+        yield range(start, stop)
+        start = stop
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     kept = rows.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
