@@ -19,9 +19,12 @@ from starloom.llm.alignment import MATCH, align
 from starloom.llm.arrays import HashSet, bounded_runs, expand_ranges, run_starts
 from starloom.llm.documents import ROW_KEY, join_findings, row_key
 from starloom.llm.grouping import store
-from starloom.llm.tasks import readable_text, ship_library
+from starloom.llm.tasks import map_texts, readable_text, ship_library
 from starloom.llm.texts import Words, strings, text_runs
 
+# How much benchmark text goes to the tasks at a time. Its index takes some 100 MB.
+BLOCK_CHARACTERS = 8_000_000
+
 _PART_WORDS = 200
 _PAIRS_PER_STEP = 1 << 18
 _WORDS_PER_ALIGNMENT = 1 << 12
@@ -42,7 +45,7 @@ class Criteria:
         min_similarity: The similarity that makes a copy.
         min_words: However similar, a copy scores as much as this many words in a row, or is whole.
         enough_words: The score of this many words in a row makes a copy, however long the item.
-        common_share: An n-gram is common in more than this share of the documents.
+        common_share: An n-gram is common in over this share of the documents, and over ten.
         spared_share: The largest share of an item's n-grams that are no seeds, the commonest first.
             A passage that holds more of them is always aligned, even if the corpus is full of it.
     """
@@ -59,7 +62,7 @@ def find_benchmark_copies(
     documents: DataFrame,
     benchmark: DataFrame,
     criteria: Criteria = Criteria(),
-    block_characters: int = 8_000_000,
+    block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
     """The best copy of each benchmark item (``item_id``, ``text``) in each document that has one.
 
@@ -68,15 +71,8 @@ def find_benchmark_copies(
     and empty texts match nothing, on either side, and long ones are searched whole. Ids may be
     null. Repeated documents and repeated items are listed once.
     """
-    ship_library(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), *row_key(), readable_text())
-    common_above = max(criteria.common_share * texts.count(), 10)
-    found = []
-    for block in _blocks(benchmark, block_characters):
-        index = _ItemIndex(block, criteria)
-        index.keep_rare_seeds(_document_frequencies(texts, index), common_above)
-        schema = f"doc_id long, id_hash long, text_hash long, {_MATCHES}"
-        found.append(store(texts.mapInArrow(partial(_copies, index=index), schema)))
+    indexes = _seeded_indexes(documents, benchmark, criteria, block_characters)
+    found = [_stored_copies(documents, index) for index in indexes]
     merit = F.struct("similarity", "score", -F.col("start"), -F.col("stop"))
     return (
         reduce(DataFrame.union, found)
@@ -108,11 +104,41 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    criteria: Criteria = Criteria(),
+    block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
-    """The documents, unchanged, in which :func:`find_benchmark_copies` finds nothing."""
-    copies = find_benchmark_copies(documents, benchmark, criteria)
-    return join_findings(documents, store(copies.select(*ROW_KEY).distinct()), "left_anti")
+    """The documents, unchanged, in which :func:`find_benchmark_copies` finds nothing.
+
+    The benchmark's first block is applied as a filter, so only a larger one costs a join.
+    """
+    indexes = _seeded_indexes(documents, benchmark, criteria, block_characters)
+    first = next(indexes)
+
+    def is_clean(texts: list[str]) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for holders, _ in first.copies_in(Words(texts)):
+            clean[holders] = False
+        return pa.array(clean)
+
+    kept = documents.where(map_texts(documents.sparkSession, is_clean, "boolean"))
+    others = [_stored_copies(documents, index).select(*ROW_KEY) for index in indexes]
+    if not others:
+        return kept
+    return join_findings(kept, store(reduce(DataFrame.union, others).distinct()), "left_anti")
+
+
+def _seeded_indexes(
+    documents: DataFrame, benchmark: DataFrame, criteria: Criteria, block_characters: int
+) -> Iterator["_ItemIndex"]:
+    """Index one block of items after the other, with seeds chosen by counts over all documents."""
+    ship_library(documents.sparkSession)
+    common_above = max(criteria.common_share * documents.count(), 10)
+    for block in _blocks(benchmark, block_characters):
+        index = _ItemIndex(block, criteria)
+        index.keep_rare_seeds(_document_frequencies(documents, index), common_above)
+        yield index
 
 
 def _blocks(benchmark: DataFrame, max_characters: int) -> Iterator[list[tuple]]:
@@ -213,7 +239,7 @@ def _padded_rows(
     return np.where(columns < lengths[:, None], rows, values.dtype.type(padding))
 
 
-def _document_frequencies(texts: DataFrame, index: _ItemIndex) -> np.ndarray:
+def _document_frequencies(documents: DataFrame, index: _ItemIndex) -> np.ndarray:
     """For each n-gram of a block, the number of documents that hold it."""
     ngrams, n = index.ngrams, index.criteria.seed_words
 
@@ -228,16 +254,22 @@ def _document_frequencies(texts: DataFrame, index: _ItemIndex) -> np.ndarray:
                 np.add.at(totals, cells & 0xFFFFFFFF, 1)
         yield pa.record_batch({"ngram": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    counted = texts.select("text").mapInArrow(count, "ngram long, count long")
+    counted = documents.select(readable_text()).mapInArrow(count, "ngram long, count long")
     seen, counts = counted.groupBy("ngram").sum("count").toArrow().columns
     return np.bincount(seen.to_numpy(), counts.to_numpy(), len(ngrams))
 
 
-def _copies(batches: Iterable[pa.RecordBatch], index: _ItemIndex) -> Iterator[pa.RecordBatch]:
+def _stored_copies(documents: DataFrame, index: _ItemIndex) -> DataFrame:
+    """The copies of one block's items; passages that overlap may each give a row."""
     owner = ["doc_id", *ROW_KEY]
-    for batch in batches:
-        for run in text_runs(batch["text"]):
-            for texts, columns in index.copies_in(Words(strings(batch["text"][run]))):
-                if len(texts):
-                    owners = batch[run].select(owner).take(texts).columns
-                    yield pa.record_batch([*owners, *columns], [*owner, *_MATCH_COLUMNS])
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in text_runs(batch["text"]):
+                for holders, columns in index.copies_in(Words(strings(batch["text"][run]))):
+                    if len(holders):
+                        owners = batch[run].select(owner).take(holders).columns
+                        yield pa.record_batch([*owners, *columns], [*owner, *_MATCH_COLUMNS])
+
+    texts = documents.select(F.col("doc_id").cast("long"), *row_key(), readable_text())
+    return store(texts.mapInArrow(search, f"doc_id long, id_hash long, text_hash long, {_MATCHES}"))

@@ -32,9 +32,10 @@ def labelled_sample(
     picked = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
+        .distinct()
+        .join(documents.select("doc_id"), "doc_id")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(documents.select("doc_id").distinct(), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )

@@ -20,7 +20,7 @@ from tests.llm.corpora import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import frame_of, rows_of, sample_data
+from tests.support import final_plan, frame_of, rows_of, sample_data
 
 ITEMS = {1: prose(101, 40), 2: prose(102, 14), 3: prose(103, 900), 4: "Is it so?", 5: "Yes"}
 
@@ -73,6 +73,8 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, block_charac
     verbatim = found.where("doc_id = 1").first()
     assert surrounded(1, ITEMS[1])[verbatim.start : verbatim.stop] == ITEMS[1]
     assert (verbatim.score, verbatim.similarity) == (80, 1.0)
+    kept = drop_contaminated(documents, benchmark, block_characters=block_characters)
+    assert rows_of(kept.select("doc_id")) == [(7,), (8,), (9,)]
 
 
 def test_a_leak_is_found_however_often_it_was_copied(spark):
@@ -80,6 +82,7 @@ def test_a_leak_is_found_however_often_it_was_copied(spark):
     rows = [(n, surrounded(n, edited if n % 3 else "clean")) for n in range(200, 290)]
     kept = drop_contaminated(documents_of(spark, rows), benchmark_of(spark, ITEMS.items()))
     assert rows_of(kept) == [row for row in rows if row[0] % 3 == 0]
+    assert "Exchange" not in final_plan(kept)
 
 
 def test_odd_rows_on_both_sides(spark):
