@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from starloom.operators.lookups import translate
 
 
-def with_period(rows: DataFrame, inputs: Mapping[date, Sequence[str]], name: str) -> DataFrame:
+def with_period(
+    rows: DataFrame,
+    inputs: Mapping[date, Sequence[str]],
+    name: str,
+    path: str = "_metadata.file_path",
+) -> DataFrame:
     """Add to rows just read from some ``dated_paths`` the date under which their file was found.
 
     Other dates in a path, such as that of an export, mean nothing. A location that was found for
@@ -19,6 +24,6 @@ def with_period(rows: DataFrame, inputs: Mapping[date, Sequence[str]], name: str
     if len(period_of) < sum(map(len, inputs.values())):
         raise ValueError("The template names the same location for several periods")
     (depth,) = {location.count("/") + 1 for location in period_of}
-    encoded = F.substring_index("_metadata.file_path", "/", depth)
+    encoded = F.substring_index(path, "/", depth)
     location = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return translate(rows.withColumn(name, location), name, period_of, name, strict=True)

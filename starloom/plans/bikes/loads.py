@@ -76,8 +76,11 @@ def backfill(
     files = paths.dated_paths(spark, template, paths.months_between(first_month, last_month))
     if files:
         locations = [location for found in files.values() for location in found]
-        trips = read_delimited(spark, locations, TRIPS.schema, dialect, recursive=True)
-        table.replace_partitions(with_period(trips, files, "file_month"), files, grouped=True)
+        trips = read_delimited(
+            spark, locations, TRIPS.schema, dialect, recursive=True, path_in="path"
+        )
+        dated = with_period(trips, files, "file_month", "path")
+        table.replace_partitions(dated, files, grouped=True)
     require_rows({table.name: table.read()})
     return monthly_summary(table.read())
 

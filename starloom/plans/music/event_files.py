@@ -33,8 +33,10 @@ def with_artist(events: DataFrame) -> DataFrame:
 
 
 def read_daily_events(spark: SparkSession, location: str, dialect: Dialect = CSV) -> DataFrame:
-    """Read every daily CSV file under a folder."""
-    return read_delimited(spark, location, DAILY_EVENTS.schema, dialect, recursive=True)
+    """Read every daily CSV file under a folder, with the ``path`` that each row came from."""
+    return read_delimited(
+        spark, location, DAILY_EVENTS.schema, dialect, recursive=True, path_in="path"
+    )
 
 
 def write_consolidated(events: DataFrame, output: str) -> None:

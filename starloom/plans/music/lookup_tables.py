@@ -53,7 +53,8 @@ def build_lookup_tables(
     report how well the input suits the keys.
     """
     daily = event_files.read_daily_events(warehouse.spark, events, dialect)
-    with cached(event_files.with_artist(daily.withColumn("file_date", paths.file_day()))) as heard:
+    dated = daily.withColumn("file_date", paths.file_day("path")).drop("path")
+    with cached(event_files.with_artist(dated)) as heard:
         nulls = count_missing(event_files.CONSOLIDATED_EVENTS.conform(heard))
         key_check = check_unique_key("session_item", heard, BY_SESSION.key)
         run_together(

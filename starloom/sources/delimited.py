@@ -43,11 +43,13 @@ def read_delimited(
     schema: StructType | None = None,
     dialect: Dialect = CSV,
     recursive: bool = False,
+    path_in: str | None = None,
 ) -> DataFrame:
     """Read plain or compressed files; a malformed record or a wrong header fails the read.
 
     Without a ``schema`` the header names the columns and every column is text. Subfolders named
     ``column=value`` add that column, unless ``recursive`` asks for all files at any depth.
+    ``path_in`` names a column to add for the path of each row's file.
 
     A line without any character is no record. Every other one is, even if it holds only white
     space or only nulls.
@@ -66,17 +68,20 @@ def read_delimited(
         **syntax,
         **files,
     )
+    columns = rows.schema
+    origin = [F.col("_metadata.file_path").alias(path_in)] if path_in else []
+    rows = rows.select("*", *origin)
     if not dialect.single_line:
         return rows
     lines = spark.read.text(location, **files)
     from_folders = lines.columns[1:]
-    in_files = StructType([field for field in rows.schema if field.name not in from_folders])
+    in_files = StructType([field for field in columns if field.name not in from_folders])
     if len(in_files) > 1 and max(dialect.delimiter) > " ":
         return rows
     # Here a record can be all white space, and Spark's line-by-line parser would skip it.
     blank = lines.where(F.col("value").rlike(r"^[\x00-\x20]+\z"))
     record = F.from_csv("value", in_files.toDDL(), syntax)
-    return rows.unionByName(blank.select(F.inline(F.array(record)), *from_folders))
+    return rows.unionByName(blank.select(F.inline(F.array(record)), *from_folders, *origin))
 
 
 def write_delimited(

@@ -93,7 +93,8 @@ class Warehouse:
         """Store a query result in place of any earlier table and schema, and read it back.
 
         The result is written under another name first, so a failed query leaves the earlier table
-        as it was, and the query may read that table.
+        as it was, and the query may read that table. A stop between the two catalog steps of the
+        swap leaves the whole result as ``<name>__next``.
         """
         staged = self.recreate(TableSpec(f"{name}__next", rows.schema.toDDL()))
         staged.append(rows)

@@ -6,6 +6,7 @@ import pytest
 from starloom.operators.quality import QualityError
 from starloom.plans.bikes import loads, summaries
 from starloom.plans.bikes.tables import STATIONS, TRIPS
+from starloom.sources.delimited import Dialect
 from tests.support import rows_of, write_file
 
 
@@ -67,6 +68,14 @@ def test_an_export_date_in_a_file_name_does_not_move_a_month(warehouse, tmp_path
         loads.backfill(warehouse, f"{source}/{{year}}", date(2018, 6, 1), date(2018, 7, 1))
 
 
+def test_a_backfill_from_splittable_tab_files_keeps_a_record_of_nulls(warehouse, tmp_path):
+    lines = [",".join(TRIPS.column_names), trip(1), "," * (len(TRIPS.column_names) - 1)]
+    write_file(tmp_path / "6/trips.tsv", *[line.replace(",", "\t") for line in lines])
+    june, dialect = date(2018, 6, 1), Dialect("\t", single_line=True)
+    summary = loads.backfill(warehouse, f"{tmp_path}/{{month}}", june, june, dialect)
+    assert rows_of(summary.select("month", "trips")) == [(6, 2)]
+
+
 def test_summaries_of_unchecked_trips(warehouse, tmp_path):
     trips = write_trips(
         tmp_path / "trips.csv",
