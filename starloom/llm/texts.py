@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ from starloom.llm.arrays import MULTIPLIER, bounded_runs, scramble
 # Kana and the common Han characters, which are written without spaces.
 _UNSPACED = range(0x3040, 0xA000)
 
+_INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+
 
 def text_runs(texts: pa.Array, max_bytes: int = 1 << 18, max_rows: int = 1024) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, so that arrays with a cell per character stay small."""
@@ -57,10 +59,12 @@ class Words:
         self.borders = np.searchsorted(self._starts, self._text_starts)
         self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.borders))
 
-        powers, inverse_powers = _powers(max(len(characters).bit_length(), 19))
-        self._sums = np.cumsum(characters * powers[: len(characters)])
+        # A word's hash is a difference of running sums of characters times powers, scaled back.
+        self._scales = _powers(_INVERSE, len(characters))[self._starts]
+        self._sums = _powers(MULTIPLIER, len(characters))
+        self._sums *= characters
+        np.cumsum(self._sums, out=self._sums)
         self._before = self._sums[self._starts - 1]
-        self._scales = inverse_powers[self._starts]
         self.hashes = self._hash_beginnings(slice(None), self.lengths)
 
     def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +100,6 @@ def _folding(kept: str) -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2**bits`` powers of the hash multiplier and of its inverse modulo 2**64."""
-    inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
-    return tuple(np.cumprod(np.full(1 << bits, base)) for base in (MULTIPLIER, inverse))
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first ``count`` powers of a number, modulo 2**64."""
+    return np.cumprod(np.broadcast_to(base, count))

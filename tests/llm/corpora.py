@@ -49,7 +49,8 @@ def documents_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add a column that says ``mine`` under each clashing name, and one with a dot in its name."""
-    return rows.select("*", *[F.lit("mine").alias(name) for name in [*CLASHING_NAMES, "a.b"]])
+    names = [name for name in [*CLASHING_NAMES, "a.b"] if name not in rows.columns]
+    return rows.select("*", *[F.lit("mine").alias(name) for name in names])
 
 
 def assert_only_replaced(result: DataFrame, *names: str) -> None:
