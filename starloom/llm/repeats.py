@@ -10,8 +10,9 @@ built by :mod:`starloom.llm.collection_bwt`, in shards of bounded size:
 2. The remaining passages are cut into *pieces*, the runs of windows around one longer anchor, and
    the pieces of one anchor go to one shard. Where they are too many, they are cut again around
    still longer anchors. Identical passages and pieces are counted instead of repeated.
-3. Each shard is indexed, and reports the windows that are unique. These have one owner each, so
-   no result is ever joined to the many documents that hold a popular passage.
+3. A shard indexes all different pieces that share an anchor, and reports the unique windows: those
+   of single pieces with no neighbour that close. These have one owner each, so no result is ever
+   joined to the many documents that hold a popular passage.
 
 Hashes only decide where a window goes; whether it repeats is decided on its bytes.
 """

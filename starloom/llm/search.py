@@ -4,7 +4,7 @@ The vectors are hashed into shards, and each shard is stored as a ball tree. The
 into blocks, and one task searches one shard for one block. A block meets the shards in waves of
 growing size. Between waves every query's current k-th score is shared with all shards still to
 come, which then skip the balls and withhold the rows that cannot reach it. A wave stops growing
-when its copies of the queries are twice as many as the vectors, which bounds the disk that it needs.
+when its copies of the queries are twice as many as the vectors, which bounds its use of disk.
 """
 
 import math

@@ -156,6 +156,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> HashSet:
     toxic, clean = (examples.where(F.col("label") == label) for label in (1, 0))
 
     def distinct_terms(texts: list[str]) -> np.ndarray:
+        """Each text's terms once. Adding the text's number keeps those of two texts apart."""
         words = Words(texts)
         at, hashes = _all_terms(words)
         return hashes[np.unique(hashes + words.text_of[at].view(np.uint64), return_index=True)[1]]
