@@ -3,6 +3,10 @@
 ``run(spark, sf_dir)`` reads ``documents``, ``labels`` and ``benchmark`` from a folder of Parquet
 tables. Every stage's result is written under ``spark.checkpoint.dir`` and read again, so a lost
 executor never causes an earlier stage to run twice.
+
+All stages read whole texts, accept nulls in any column, pass other columns through, and turn no
+rows into no rows. Of repeated rows, one outlasts the second stage. Only the last stage adds
+columns, which replace any of the same name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
