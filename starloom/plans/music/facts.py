@@ -53,14 +53,11 @@ def plays_in(events: DataFrame) -> DataFrame:
 def matched_plays(plays: DataFrame, records: DataFrame, rule: str) -> DataFrame:
     """The distinct pairings of a play with a record that matches it; unmatched plays vanish.
 
-    Both sides lose their copies first, so the join does no work that the result does not show.
+    Only the catalogue loses its copies first. For the wide plays that would be one more shuffle.
     """
     on = MATCH_RULES[rule]
-    ids = ["song_id", "artist_id"]
-    own = [name for name in SONGPLAYS.column_names if name not in ids]
-    songs = _as_played(records).select(*on, *ids).distinct()
-    heard = plays.select(*on, *own).distinct()
-    return heard.join(songs, on).select(*SONGPLAYS.column_names).distinct()
+    songs = _as_played(records).select(*on, "song_id", "artist_id").distinct()
+    return plays.join(songs, on).select(*SONGPLAYS.column_names).distinct()
 
 
 def hashed_plays(plays: DataFrame, records: DataFrame) -> DataFrame:
