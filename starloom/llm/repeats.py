@@ -19,6 +19,7 @@ Hashes only decide where a window goes; whether it repeats is decided on its byt
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -196,20 +197,31 @@ def _list_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
 def _list_pieces(
     batches: Iterable[pa.RecordBatch], window: int, anchor: int
 ) -> Iterator[pa.RecordBatch]:
+    """Identical pieces of a block leave as one row; a run of one character has a piece per byte."""
     for batch in batches:
         data, offsets = _buffers(batch["bytes"])
         for runs in _anchor_runs(batch["bytes"], window, anchor):
-            columns = {name: batch[name].take(runs.rows) for name in (*ROW_KEY, "start", "copies")}
-            columns["start"] = pc.add(columns["start"], runs.starts)
             cuts = runs.starts, runs.anchor_starts, runs.anchor_starts + anchor
-            borders = (offsets[runs.rows] + np.array([*cuts, runs.stops + window - 1])).tolist()
-            view = data.data
-            for name, lows, highs in zip(_PIECE, borders, borders[1:]):
-                parts = [view[low:high].tobytes() for low, high in zip(lows, highs)]
-                columns[name] = pa.array(parts, pa.binary())
+            borders = offsets[runs.rows] + np.array([*cuts, runs.stops + window - 1])
+            kinds = _slices(data, borders[0], borders[-1]).dictionary_encode().indices.to_numpy()
+            firsts = np.unique(kinds, return_index=True)[1]
+            copies = np.bincount(kinds, batch["copies"].to_numpy()[runs.rows]).astype(np.int64)
+
+            columns = {name: batch[name].take(runs.rows[firsts]) for name in (*ROW_KEY, "start")}
+            columns |= {"start": pc.add(columns["start"], runs.starts[firsts]), "copies": copies}
+            for name, (starts, stops) in zip(_PIECE, pairwise(borders[:, firsts])):
+                columns[name] = _slices(data, starts, stops)
             yield pa.record_batch(columns)
 
 
+def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Some ranges of bytes that lie near each other, as a binary array."""
+    low = starts.min(initial=len(data))
+    nearby = data[low : stops.max(initial=0)].tobytes()
+    ranges = zip((starts - low).tolist(), (stops - low).tolist())
+    return pa.array([nearby[start:stop] for start, stop in ranges], pa.binary())
+
+
 def _anchor_runs(values: pa.Array, window: int, anchor: int) -> Iterator[_Runs]:
     """Divide all windows of some byte strings into runs, a block of fixed size at a time."""
     data, offsets = _buffers(values)
