@@ -2,12 +2,13 @@
 
 A first scan counts in how many documents each n-gram of the benchmark occurs. The rare ones become
 *seeds*. A second scan joins passages to items by their seeds, and aligns each such pair word by
-word. The corpus is never shuffled for this: the benchmark goes to the tasks, in blocks of bounded
-size, and each block costs those two scans.
+word. The corpus is never shuffled for this: the items are hashed into blocks, tasks index these,
+and the indexes go to the executors. All blocks that fit into ``max_copied_bytes`` share one scan,
+and each block beyond that gets a scan of its own. Neither size has any effect on results.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -15,54 +16,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.alignment import MATCH, align
-from starloom.llm.arrays import HashSet, bounded_runs, expand_ranges, run_starts
 from starloom.llm.documents import ROW_KEY, join_findings, row_key
 from starloom.llm.grouping import store
-from starloom.llm.tasks import map_texts, readable_text, ship_library
+from starloom.llm.item_index import Criteria, ItemIndex
+from starloom.llm.shared_values import RECEIPT, SharedValue, value_groups, write_value
+from starloom.llm.tasks import map_texts, readable_text, ship_library, task_folder
 from starloom.llm.texts import Words, strings, text_runs
 
-# How much benchmark text goes to the tasks at a time. Its index takes some 100 MB.
+# About how much benchmark text one task indexes. The index takes some 100 MB.
 BLOCK_CHARACTERS = 8_000_000
+# How much of each executor's disk the indexes for one scan may take.
+MAX_COPIED_BYTES = 2 << 30
 
-_PART_WORDS = 200
-_PAIRS_PER_STEP = 1 << 18
-_WORDS_PER_ALIGNMENT = 1 << 12
 _MATCH_COLUMNS = ("item_id", "score", "similarity", "start", "stop")
 _MATCHES = "item_id long, score long, similarity double, start long, stop long"
 
 
-@dataclass(frozen=True)
-class Criteria:
-    """When a passage counts as a copy of an item. Case and punctuation never matter.
-
-    An alignment earns 2 for each word that agrees and loses 1 for each that is replaced, added or
-    left out. Its *similarity* is its score over that of a perfect copy. Items of over 200 words are
-    aligned in overlapping parts of that length.
-
-    Attributes:
-        seed_words: The length of the n-grams. A shorter item is never found.
-        min_similarity: The similarity that makes a copy.
-        min_words: However similar, a copy scores as much as this many words in a row, or is whole.
-        enough_words: The score of this many words in a row makes a copy, however long the item.
-        common_share: An n-gram is common in over this share of the documents, and over ten.
-        spared_share: The largest share of an item's n-grams that are no seeds, the commonest first.
-            A passage that holds more of them is always aligned, even if the corpus is full of it.
-    """
-
-    seed_words: int = 3
-    min_similarity: float = 0.4
-    min_words: int = 8
-    enough_words: int = 13
-    common_share: float = 1e-4
-    spared_share: float = 0.15
-
-
 def find_benchmark_copies(
     documents: DataFrame,
     benchmark: DataFrame,
     criteria: Criteria = Criteria(),
     block_characters: int = BLOCK_CHARACTERS,
+    max_copied_bytes: int = MAX_COPIED_BYTES,
 ) -> DataFrame:
     """The best copy of each benchmark item (``item_id``, ``text``) in each document that has one.
 
@@ -71,8 +46,8 @@ def find_benchmark_copies(
     and empty texts match nothing, on either side, and long ones are searched whole. Ids may be
     null. Repeated documents and repeated items are listed once.
     """
-    indexes = _seeded_indexes(documents, benchmark, criteria, block_characters)
-    found = [_stored_copies(documents, index) for index in indexes]
+    scans = _seeded_indexes(documents, benchmark, criteria, block_characters, max_copied_bytes)
+    found = [_stored_copies(documents, indexes) for indexes in scans]
     merit = F.struct("similarity", "score", -F.col("start"), -F.col("stop"))
     return (
         reduce(DataFrame.union, found)
@@ -83,15 +58,22 @@ def find_benchmark_copies(
 
 
 def flag_contaminated(
-    documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    criteria: Criteria = Criteria(),
+    block_characters: int = BLOCK_CHARACTERS,
+    max_copied_bytes: int = MAX_COPIED_BYTES,
 ) -> DataFrame:
     """Add to every row what :func:`find_benchmark_copies` finds in it.
 
     These are ``contaminated``, ``n_items``, and the ``item_id`` and ``similarity`` of the closest
     copy: of equals the smaller id, and null and 0 in a clean document.
     """
+    found = find_benchmark_copies(
+        documents, benchmark, criteria, block_characters, max_copied_bytes
+    )
     closest = F.struct(-F.col("similarity"), "item_id")
-    summary = find_benchmark_copies(documents, benchmark, criteria).groupBy(*ROW_KEY).agg(
+    summary = found.groupBy(*ROW_KEY).agg(
         F.lit(True).alias("contaminated"),
         F.count("*").alias("n_items"),
         F.min_by("item_id", closest).alias("item_id"),
@@ -108,165 +90,109 @@ def drop_contaminated(
     benchmark: DataFrame,
     criteria: Criteria = Criteria(),
     block_characters: int = BLOCK_CHARACTERS,
+    max_copied_bytes: int = MAX_COPIED_BYTES,
 ) -> DataFrame:
     """The documents, unchanged, in which :func:`find_benchmark_copies` finds nothing.
 
-    The benchmark's first block is applied as a filter, so only a larger one costs a join.
+    This is a filter. Only a benchmark whose indexes exceed ``max_copied_bytes`` costs a join.
     """
-    indexes = _seeded_indexes(documents, benchmark, criteria, block_characters)
-    first = next(indexes)
+    first, *others = _seeded_indexes(
+        documents, benchmark, criteria, block_characters, max_copied_bytes
+    )
 
     def is_clean(texts: list[str]) -> pa.Array:
         clean = np.ones(len(texts), bool)
-        for holders, _ in first.copies_in(Words(texts)):
+        for holders, _ in _copies(texts, first):
             clean[holders] = False
         return pa.array(clean)
 
     kept = documents.where(map_texts(documents.sparkSession, is_clean, "boolean"))
-    others = [_stored_copies(documents, index).select(*ROW_KEY) for index in indexes]
     if not others:
         return kept
-    return join_findings(kept, store(reduce(DataFrame.union, others).distinct()), "left_anti")
+    found = [_stored_copies(documents, indexes).select(*ROW_KEY) for indexes in others]
+    return join_findings(kept, store(reduce(DataFrame.union, found).distinct()), "left_anti")
 
 
 def _seeded_indexes(
-    documents: DataFrame, benchmark: DataFrame, criteria: Criteria, block_characters: int
-) -> Iterator["_ItemIndex"]:
-    """Index one block of items after the other, with seeds chosen by counts over all documents."""
+    documents: DataFrame,
+    benchmark: DataFrame,
+    criteria: Criteria,
+    block_characters: int,
+    max_copied_bytes: int,
+) -> list[Sequence[SharedValue]]:
+    """For each scan the indexes of its blocks, with seeds chosen by counts over all documents."""
     ship_library(documents.sparkSession)
+    folder = task_folder(documents.sparkSession)
     common_above = max(criteria.common_share * documents.count(), 10)
-    for block in _blocks(benchmark, block_characters):
-        index = _ItemIndex(block, criteria)
-        index.keep_rare_seeds(_document_frequencies(documents, index), common_above)
-        yield index
+
+    def list_ngrams(items: pa.Table) -> pa.Table:
+        return write_value(ItemIndex(items, criteria).ngrams, items["block"][0].as_py(), folder)
+
+    def choose_seeds(items: pa.Table, seen: pa.Table) -> pa.Table:
+        index = ItemIndex(items, criteria)
+        frequencies = np.zeros(len(index.ngrams), np.int64)
+        frequencies[seen["ngram"].to_numpy()] = seen["count"].to_numpy()
+        index.keep_rare_seeds(frequencies, common_above)
+        return write_value(index, items["block"][0].as_py(), folder)
+
+    blocks = _in_blocks(benchmark, block_characters).groupBy("block")
+    counts = [
+        _document_frequencies(documents, ngram_sets, criteria.seed_words)
+        for ngram_sets in value_groups(blocks.applyInArrow(list_ngrams, RECEIPT), max_copied_bytes)
+    ]
+    with_counts = blocks.cogroup(reduce(DataFrame.union, counts).groupBy("block"))
+    return value_groups(with_counts.applyInArrow(choose_seeds, RECEIPT), max_copied_bytes)
 
 
-def _blocks(benchmark: DataFrame, max_characters: int) -> Iterator[list[tuple]]:
-    """Stream the items in blocks of bounded size; there is one block even without items."""
+def _in_blocks(benchmark: DataFrame, block_characters: int) -> DataFrame:
+    """The distinct items that have a text, each with the number of its ``block``."""
     items = benchmark.select(F.col("item_id").cast("long"), readable_text()).dropna(subset="text")
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > max_characters:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + 1
-    yield block
-
-
-class _ItemIndex:
-    """One block of items: their words, the parts in which they are aligned, and their n-grams."""
-
-    def __init__(self, items: list[tuple], criteria: Criteria):
-        self.criteria = criteria
-        words = Words([text for _, text in items])
-        self._words = words.hashes
-
-        lengths, stride = np.diff(words.borders), _PART_WORDS // 2
-        beyond = (lengths - _PART_WORDS).clip(min=0)
-        item, number = expand_ranges(np.zeros_like(lengths), 1 - (-beyond // stride))
-        self._item_ids = pa.array([item_id for item_id, _ in items], pa.int64()).take(item)
-        self._starts = words.borders[item] + np.minimum(number * stride, beyond[item])
-        self._lengths = np.minimum(lengths[item], _PART_WORDS)
-
-        first_words, hashes = words.ngrams(criteria.seed_words)
-        self.ngrams = HashSet(hashes)
-        counts = (self._lengths - criteria.seed_words + 1).clip(min=0)
-        part, word = expand_ranges(self._starts, counts)
-        ngram = self.ngrams.find(hashes[np.searchsorted(first_words, word)])[1]
-        self._seeds = np.array([ngram, part, word - self._starts[part]], np.int32)
-
-    def keep_rare_seeds(self, frequencies: np.ndarray, common_above: float) -> None:
-        """Drop each part's commonest n-grams, and sort the others for :meth:`copies_in`."""
-        ngram, part, _ = self._seeds
-        commonest_first = np.lexsort((-frequencies[ngram], part))
-        rank = np.arange(len(part)) - np.searchsorted(part, part) + 1
-        spared = rank <= self.criteria.spared_share * np.bincount(part)[part]
-        is_common = frequencies[ngram[commonest_first]] > common_above
-        seeds = self._seeds[:, commonest_first[~(spared & is_common)]]
-        self._seeds = np.ascontiguousarray(seeds[:, np.argsort(seeds[0])])
-
-    def copies_in(self, words: Words) -> Iterator[tuple[np.ndarray, list]]:
-        """Batches of copies: the numbers of their texts, and the columns that describe them."""
-        criteria = self.criteria
-        for parts, starts, stops in self._seeded_passages(words):
-            lengths = self._lengths[parts]
-            scores, first, last = align(
-                _padded_rows(self._words, self._starts[parts], lengths, padding=0),
-                _padded_rows(words.hashes, starts, stops - starts, padding=1),
-            )
-            needed = (criteria.min_similarity * lengths).clip(max=criteria.enough_words)
-            needed = np.maximum(needed, np.minimum(lengths, criteria.min_words))
-            hits = np.flatnonzero(scores >= MATCH * needed)
-            first, last = (starts + first)[hits], (starts + last - 1)[hits]
-            yield words.text_of[first], [
-                self._item_ids.take(parts[hits]),
-                scores[hits],
-                scores[hits] / (MATCH * lengths[hits]),
-                words.offsets(first),
-                words.offsets(last) + words.lengths[last],
-            ]
-
-    def _seeded_passages(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of parts, each with the first and the end word of a passage to align it with.
-
-        A seed says where its part would begin in the text. Rounding that to a multiple of the
-        part's length lets the many seeds of one copy agree; the passage reaches well beyond it.
-        """
-        first_words, hashes = words.ngrams(self.criteria.seed_words)
-        places, ngrams = self.ngrams.find(hashes)
-        ngrams = ngrams.astype(self._seeds.dtype)
-        lows, highs = (np.searchsorted(self._seeds[0], ngrams, side) for side in ("left", "right"))
-        for run in bounded_runs(highs - lows, _PAIRS_PER_STEP):
-            hit, seed = expand_ranges(lows[run], highs[run] - lows[run])
-            word = first_words[places[run][hit]]
-            _, part, offset = self._seeds[:, seed]
-            text, length = words.text_of[word], self._lengths[part]
-            begin = word - offset - (word - offset - words.borders[text]) % length
-            starts = np.maximum(begin - length // 2, words.borders[text])
-            stops = np.minimum(begin + 2 * length + length // 2, words.borders[text + 1])
-            order = np.lexsort((stops, starts, part, length))
-            distinct = order[run_starts(part[order], starts[order], stops[order])]
-            for batch in bounded_runs(length[distinct], _WORDS_PER_ALIGNMENT):
-                yield part[distinct[batch]], starts[distinct[batch]], stops[distinct[batch]]
-
-
-def _padded_rows(
-    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, padding: int
-) -> np.ndarray:
-    columns = np.arange(lengths.max())
-    rows = values.take(starts[:, None] + columns, mode="clip")
-    return np.where(columns < lengths[:, None], rows, values.dtype.type(padding))
-
-
-def _document_frequencies(documents: DataFrame, index: _ItemIndex) -> np.ndarray:
-    """For each n-gram of a block, the number of documents that hold it."""
-    ngrams, n = index.ngrams, index.criteria.seed_words
+    items = store(items.distinct())
+    (characters,) = items.agg(F.sum(F.length("text") + 1)).first()
+    blocks = math.ceil((characters or 1) / block_characters)
+    return items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+
+
+def _document_frequencies(
+    documents: DataFrame, ngram_sets: Sequence[SharedValue], n: int
+) -> DataFrame:
+    """For each ``block`` and ``ngram``, the ``count`` of documents that hold it, if any do."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(ngrams), np.int64)
+        totals = {each.number: np.zeros(len(each.value), np.uint32) for each in ngram_sets}
         for batch in batches:
             for run in text_runs(batch["text"]):
                 words = Words(strings(batch["text"][run]))
                 first_words, hashes = words.ngrams(n)
-                places, members = ngrams.find(hashes)
-                cells = np.unique(words.text_of[first_words[places]] << 32 | members)
-                np.add.at(totals, cells & 0xFFFFFFFF, 1)
-        yield pa.record_batch({"ngram": np.flatnonzero(totals), "count": totals[totals > 0]})
+                for each in ngram_sets:
+                    places, members = each.value.find(hashes)
+                    cells = np.unique(words.text_of[first_words[places]] << 32 | members)
+                    np.add.at(totals[each.number], cells & 0xFFFFFFFF, np.uint32(1))
+        for block, counts in totals.items():
+            seen = np.flatnonzero(counts)
+            columns = [np.full(len(seen), block), seen, counts[seen].astype(np.int64)]
+            yield pa.record_batch(columns, ["block", "ngram", "count"])
+
+    texts = documents.select(readable_text())
+    counted = texts.mapInArrow(count, "block long, ngram long, count long")
+    return counted.groupBy("block", "ngram").agg(F.sum("count").alias("count"))
+
 
-    counted = documents.select(readable_text()).mapInArrow(count, "ngram long, count long")
-    seen, counts = counted.groupBy("ngram").sum("count").toArrow().columns
-    return np.bincount(seen.to_numpy(), counts.to_numpy(), len(ngrams))
+def _copies(texts: list[str], indexes: Sequence[SharedValue]) -> Iterator[tuple[np.ndarray, list]]:
+    """What the indexes find in some texts, which are cut into words once for all of them."""
+    words = Words(texts)
+    for index in indexes:
+        yield from index.value.copies_in(words)
 
 
-def _stored_copies(documents: DataFrame, index: _ItemIndex) -> DataFrame:
-    """The copies of one block's items; passages that overlap may each give a row."""
+def _stored_copies(documents: DataFrame, indexes: Sequence[SharedValue]) -> DataFrame:
+    """The copies of some blocks' items; passages that overlap may each give a row."""
     owner = ["doc_id", *ROW_KEY]
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in text_runs(batch["text"]):
-                for holders, columns in index.copies_in(Words(strings(batch["text"][run]))):
+                for holders, columns in _copies(strings(batch["text"][run]), indexes):
                     if len(holders):
                         owners = batch[run].select(owner).take(holders).columns
                         yield pa.record_batch([*owners, *columns], [*owner, *_MATCH_COLUMNS])

@@ -85,6 +85,20 @@ def test_a_leak_is_found_however_often_it_was_copied(spark):
     assert "Exchange" not in final_plan(kept)
 
 
+@pytest.mark.parametrize("max_copied_bytes", [10**9, 30_000, 0], ids=["all", "some", "none"])
+def test_no_block_is_missed_however_many_fit_on_the_executors(spark, max_copied_bytes):
+    items = [(n, prose(n, 30)) for n in range(700, 724)]
+    clean = [(n, prose(n, 100)) for n in range(3)]
+    documents = documents_of(spark, [*clean, *((n, surrounded(1, text)) for n, text in items)])
+    benchmark = benchmark_of(spark, items)
+    sizes = {"block_characters": 2000, "max_copied_bytes": max_copied_bytes}
+    found = find_benchmark_copies(documents, benchmark, **sizes)
+    assert rows_of(found.select("doc_id", "item_id")) == [(n, n) for n, _ in items]
+    kept = drop_contaminated(documents, benchmark, **sizes)
+    assert rows_of(kept) == clean
+    assert ("Join" in final_plan(kept)) == (max_copied_bytes < 10**9)
+
+
 def test_odd_rows_on_both_sides(spark):
     leaks = [(None, ITEMS[1]), (8, ITEMS[2]), (8, ITEMS[2]), (9, f"{prose(1, 50_000)} {ITEMS[2]}")]
     documents = with_clashing_columns(documents_of(spark, [*ODD_ROWS, *leaks]))
