@@ -27,6 +27,10 @@ from starloom.sources.scratch import materialize
 _SEED = 42
 
 
+class TooLargeError(ValueError):
+    """The entries would take more of each executor's disk than was allowed."""
+
+
 @dataclass(frozen=True)
 class DigestArray:
     """The names of the files that hold the entries; ``digest mod parts`` says which one."""
@@ -40,7 +44,7 @@ class DigestArray:
     ) -> "DigestArray":
         """Publish rows with a unique text ``key`` and a ``value`` to present and later executors.
 
-        Files of over ``max_bytes`` in all are refused.
+        Files of over ``max_bytes`` in all are refused with :class:`TooLargeError`.
         """
         spark = entries.sparkSession
         ship_library(spark)
@@ -62,7 +66,7 @@ class DigestArray:
         dealt = entries.withColumn("part", F.pmod("digest", F.lit(parts))).groupBy("part")
         written = dealt.applyInArrow(write, "part long, name string, size long").collect()
         if sum(file.size for file in written) > max_bytes:
-            raise ValueError(f"The entries take more than {max_bytes} bytes on each executor")
+            raise TooLargeError(f"The entries take more than {max_bytes} bytes on each executor")
         for file in written:
             spark.sparkContext.addFile(paths.join(folder, file.name))
         return cls(parts, {file.part: file.name for file in written})

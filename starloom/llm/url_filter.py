@@ -3,7 +3,8 @@
 A rule such as ``example.com/de/`` fits its host and all subdomains, if the URL's path starts with
 the rule's path. The rules lie in a :class:`DigestArray`, along with an entry for each of their
 hosts that lists the lengths of its paths. A URL thus costs one probe per label of its host, and
-one more for each length of path that a listed host has.
+one more for each length of path that a listed host has. Only a list that is too large for an
+executor's disk stays a table, in which the same keys are looked up by joins.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.digest_array import DigestArray
+from starloom.llm.digest_array import DigestArray, TooLargeError
+from starloom.llm.documents import spare_name
+from starloom.operators.skew import reshuffled
+from starloom.sources.scratch import materialize
 
 VERDICTS = ("allow", "block")
 
@@ -27,7 +31,7 @@ _RULING = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
 class UrlRules:
     """Rules that are ready for :func:`judge_urls`, for as long as the application runs."""
 
-    entries: DigestArray
+    entries: DigestArray | DataFrame
     longest_host: int
 
     @classmethod
@@ -36,7 +40,7 @@ class UrlRules:
 
         Hosts are taken without regard to case. Rows with a null, an unknown verdict, no host, or a
         ``?`` or ``#`` that no path could match are passed over. A rule with both verdicts blocks.
-        Every executor keeps the index on its disk, so one of over ``max_bytes`` is refused.
+        An index of up to ``max_bytes`` goes to every executor's disk; no verdict depends on that.
         """
         is_sound = F.col("verdict").isin(*VERDICTS) & F.col("rule").rlike(r"^(?!/)[^?#]+\z")
         parsed = rules.where(is_sound).select(
@@ -54,7 +58,10 @@ class UrlRules:
             "key", F.struct("verdict", "path_lengths").alias("value")
         )
         (longest_host,) = parsed.agg(F.max(F.length("host"))).first()
-        return cls(DigestArray.build(entries, max_bytes), longest_host or 0)
+        try:
+            return cls(DigestArray.build(entries, max_bytes), longest_host or 0)
+        except TooLargeError:
+            return cls(materialize(entries), longest_host or 0)
 
     def rulings(self, hosts: Sequence[str], paths: Sequence[str]) -> Iterator[tuple | None]:
         """Within a task, the winning rule and its verdict for each URL that some rule fits."""
@@ -97,16 +104,39 @@ def judge_urls(pages: DataFrame, rules: UrlRules, default: str = "allow") -> Dat
 
     @F.arrow_udf("rule string, verdict string")
     def ruling(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = rules.rulings(hosts.to_pylist(), paths.to_pylist())
-        return pa.array([each or (None, default) for each in found], _RULING)
+        return pa.array(list(rules.rulings(hosts.to_pylist(), paths.to_pylist())), _RULING)
 
     url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
-    return (
-        pages.withColumns({"host": _lower_ascii(host), "path": path})
-        .withColumn("rule", ruling("host", "path"))
-        .withColumns({"rule": F.col("rule")["rule"], "verdict": F.col("rule")["verdict"]})
+    pages = pages.withColumns({"host": _lower_ascii(host), "path": path})
+    name = spare_name(pages)
+    found = F.col(name)
+    if isinstance(rules.entries, DigestArray):
+        pages = pages.withColumn(name, ruling("host", "path"))
+    else:
+        same_url = (F.col("host") == found["host"]) & (F.col("path") == found["path"])
+        pages = pages.join(reshuffled(_joined_rulings(pages, rules).toDF(name)), same_url, "left")
+    verdict = F.coalesce(found["verdict"], F.lit(default))
+    return pages.withColumns({"rule": found["rule"], "verdict": verdict}).drop(name)
+
+
+def _joined_rulings(pages: DataFrame, rules: UrlRules) -> DataFrame:
+    """A struct of ``host``, ``path``, ``rule`` and ``verdict`` for each URL that some rule fits."""
+    most_labels = F.size(F.split(F.right("host", F.lit(rules.longest_host)), r"\."))
+    domain = F.expr("substring_index(host, '.', -labels)")
+    fitting = (
+        pages.select("host", "path")
+        .distinct()
+        .withColumn("labels", F.explode(F.sequence(F.lit(1), most_labels)))
+        .withColumn("key", F.concat(domain, F.lit(_HOST_MARK)))
+        .join(rules.entries.select("key", F.explode("value.path_lengths").alias("length")), "key")
+        .where(F.col("length") <= F.length("path"))
+        .withColumn("rule", F.concat(domain, F.left("path", "length")))
+        .join(rules.entries.select(F.col("key").alias("rule"), "value.verdict"), "rule")
     )
+    ruling = F.struct("host", "path", "rule", "verdict")
+    winner = F.max_by(ruling, F.struct(F.length("rule"), "labels"))
+    return fitting.groupBy("host", "path").agg(winner).drop("host", "path")
 
 
 def _lower_ascii(text: Column) -> Column:

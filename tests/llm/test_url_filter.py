@@ -57,6 +57,16 @@ def test_the_longest_fitting_rule_decides(spark, pages):
     assert rows_of(judge_urls(pages.limit(0), rules)) == []
 
 
+def test_rules_too_large_for_the_executors_give_the_same_verdicts_by_joins(spark, pages):
+    listed = frame_of(spark, RULE_COLUMNS, RULES)
+    judged = judge_urls(pages, UrlRules.build(listed, max_bytes=0))
+    assert rows_of(judged.select("url", "host", "path", "rule", "verdict")) == in_order(CASES)
+    assert_only_replaced(judged, "host", "path", "rule", "verdict")
+    assert judged.dtypes == judge_urls(pages, UrlRules.build(listed)).dtypes
+    plan = final_plan(judged)
+    assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop"))
+
+
 def test_without_rules_the_default_holds(spark, pages):
     judged = judge_urls(pages, UrlRules.build(frame_of(spark, RULE_COLUMNS, [])), default="block")
     assert rows_of(judged.select("rule", "verdict")) == [(None, "block")] * len(CASES)
