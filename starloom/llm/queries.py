@@ -19,7 +19,7 @@ from starloom.llm import (
     toxicity,
 )
 from starloom.llm.inputs import is_held_out, read_corpus_table
-from starloom.llm.token_counts import TokenCounter, count_tokens
+from starloom.llm.token_counts import count_tokens, load_counter
 from starloom.llm.url_filter import UrlRules, judge_urls
 
 URL_RULES = {
@@ -117,7 +117,7 @@ def document_tokens(
 ) -> DataFrame:
     """Count every document's bytes and tokens, and mark those of over ``limit`` tokens."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return count_tokens(documents, TokenCounter.load(tokenizer)).select(
+    return count_tokens(documents, load_counter(tokenizer)).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens",

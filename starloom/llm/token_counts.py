@@ -17,8 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from starloom.llm.piece_counts import PieceCounter
 from starloom.llm.tasks import readable_text, ship_library
 from starloom.llm.texts import text_runs
 
@@ -54,15 +56,6 @@ class TokenCounter:
     added_tokens: tuple[str, ...]
     by_word: bool
 
-    @classmethod
-    def load(cls, file: str, folder: str | None = None) -> "TokenCounter":
-        """Read a ``tokenizers`` file, which only this machine needs to have.
-
-        A relative path starts at ``folder``, by default that in the variable ``TOKENIZER_DIR``.
-        """
-        folder = os.environ.get("TOKENIZER_DIR", "") if folder is None else folder
-        return cls.prove(Tokenizer.from_file(os.path.join(folder, file)))
-
     @classmethod
     def prove(cls, tokenizer: Tokenizer) -> "TokenCounter":
         """Encode every vocabulary string on its own, and keep those that stay whole."""
@@ -97,11 +90,24 @@ class TokenCounter:
         return total
 
 
-def count_tokens(documents: DataFrame, counter: TokenCounter) -> DataFrame:
+def load_counter(file: str, folder: str | None = None) -> TokenCounter | PieceCounter:
+    """Read a SentencePiece ``.model`` or a ``tokenizers`` file; executors need not have it.
+
+    A relative path starts at ``folder``, by default that in the variable ``TOKENIZER_DIR``.
+    """
+    folder = os.environ.get("TOKENIZER_DIR", "") if folder is None else folder
+    path = os.path.join(folder, file)
+    if path.endswith(".model"):
+        return PieceCounter.prove(SentencePieceProcessor(model_file=path))
+    return TokenCounter.prove(Tokenizer.from_file(path))
+
+
+def count_tokens(documents: DataFrame, counter: TokenCounter | PieceCounter) -> DataFrame:
     """Add ``n_tokens``, the length that each whole ``text`` has when encoded, without a shuffle.
 
-    Null and empty texts have 0. Nothing is truncated, padded or added, and a special token's string
-    within a text counts as that token. Every row is counted by its text alone, repeated or not.
+    Null and empty texts have 0. Nothing is truncated, padded or added. A special token's string
+    within a text is that token to ``tokenizers`` and plain text to SentencePiece, as is their
+    default. Every row is counted by its text alone, repeated or not.
     """
     ship_library(documents.sparkSession)
 

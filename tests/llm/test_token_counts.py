@@ -2,10 +2,12 @@ import os
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from starloom.llm import queries
-from starloom.llm.token_counts import TokenCounter, count_tokens
+from starloom.llm.piece_counts import PieceCounter
+from starloom.llm.token_counts import TokenCounter, count_tokens, load_counter
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_only_replaced,
@@ -19,11 +21,16 @@ from tests.support import in_order, rows_of, sample_data
 SCRAPS = [
     *" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u200b\u0301\u0338\x00'sΣİß東🙂²1.>",
     *["the", "The", "n't", "'LL", "  ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"],
+    *["▁", " " * 19, "<s>", "</s>", "<unk>", "<0x41>"],
 ]
 
 
 def library_counts(file, texts):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    if file.endswith(".model"):
+        model = SentencePieceProcessor(model_file=path)
+        return [len(model.encode(text or "")) for text in texts]
+    tokenizer = Tokenizer.from_file(path)
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
@@ -42,13 +49,27 @@ def test_other_kinds_of_tokenizer_are_refused():
         TokenCounter.prove(Tokenizer(models.WordLevel({"a": 0}, "a")))
 
 
+def test_names_of_control_and_byte_pieces_are_not_whole():
+    whole = load_counter("piece_bpe_32k.model").whole_tokens
+    assert "▁the" in whole and whole.isdisjoint({"<s>", "<unk>", "<0x41>"})
+
+
+def test_a_model_with_a_piece_across_words_is_refused():
+    # One piece is respelled for the test, with as many bytes as it had.
+    sound = load_counter("piece_bpe_32k.model").model.serialized_model_proto()
+    altered = sound.replace("▁because".encode(), "be▁cause".encode())
+    with pytest.raises(ValueError, match="within a word"):
+        PieceCounter.prove(SentencePieceProcessor(model_proto=altered))
+
+
 @pytest.mark.parametrize(
-    ("file", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+    ("file", "by_word"),
+    [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False), ("piece_bpe_32k.model", False)],
 )
 def test_counts_equal_the_librarys_on_odd_texts(spark, file, by_word):
     chance = random.Random(1)
     rows = [*ODD_ROWS, *((n, "".join(chance.choices(SCRAPS, k=12))) for n in range(100, 3000))]
-    counter = TokenCounter.load(file)
+    counter = load_counter(file)
     assert counter.by_word == by_word
     counted = count_tokens(with_clashing_columns(documents_of(spark, rows)), counter)
     expected = zip(rows, library_counts(file, [text for _, text in rows]))
@@ -59,11 +80,14 @@ def test_counts_equal_the_librarys_on_odd_texts(spark, file, by_word):
     assert rows_of(count_tokens(documents_of(spark, []), counter)) == []
 
 
-def test_the_report_equals_the_library_on_the_sample(spark):
+@pytest.mark.parametrize("choice", [{}, {"tokenizer": "piece_bpe_32k.model"}])
+def test_the_report_equals_the_library_on_the_sample(spark, choice):
     documents = sample_rows("documents")
-    counts = library_counts("word_bpe_49k.json", [row["text"] for row in documents])
+    file = choice.get("tokenizer", "word_bpe_49k.json")
+    counts = library_counts(file, [row["text"] for row in documents])
     expected = [
         (row["doc_id"], len(row["text"].encode()), count, count > 2048)
         for row, count in zip(documents, counts)
     ]
-    assert rows_of(queries.document_tokens(spark, sample_data("sf0.01"))) == sorted(expected)
+    report = queries.document_tokens(spark, sample_data("sf0.01"), **choice)
+    assert rows_of(report) == sorted(expected)
