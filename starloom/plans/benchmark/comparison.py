@@ -57,11 +57,16 @@ class Comparison(NamedTuple):
 
 
 def ask(schema: Warehouse, question: str) -> DataFrame:
-    """Answer a SQL query in which the benchmark's table names mean one schema's stored tables."""
+    """Answer a SQL query in which the benchmark's table names mean one schema's stored tables.
+
+    Laid-out lines and parts join in place, unless a best seller would then stall one task.
+    """
     names = [spec.name for spec in LAYOUTS | PLACE_LAYOUTS]
     stored = [name for name in names if schema.spark.catalog.tableExists(schema.identifier(name))]
-    tables = ", ".join(f"{name} AS (SELECT * FROM {schema.identifier(name)})" for name in stored)
-    return schema.spark.sql(f"WITH {tables} SELECT * FROM ({question})")
+    tables = schema.read_for_joins(*stored)
+    aliases = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in stored)
+    escaped = question.replace("{", "{{").replace("}", "}}")
+    return schema.spark.sql(f"WITH {aliases} SELECT * FROM ({escaped})", **tables)
 
 
 def compare_layouts(

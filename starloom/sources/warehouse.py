@@ -26,6 +26,9 @@ _COMPRESSION = "zstd"
 # folder, that would include the tasks of an application that was killed.
 _OWN_ATTEMPT = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
 
+# Spark ends the name of a bucket's file with the bucket's number, as in ``_00003.c000.parquet``.
+_BUCKET_IN_PATH = r"_([0-9]+)\.[^/_]*$"
+
 _TEMPORARY: list[Warehouse] = []
 
 
@@ -74,6 +77,27 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.identifier(name))
         return self.spark.table(self.identifier(name))
 
+    def read_for_joins(self, *names: str) -> dict[str, DataFrame]:
+        """Some tables by name, read so that no hot key holds up a join between them.
+
+        Bucketed tables join in place, with one task per bucket. If any has a bucket that is skewed
+        by the session's ``spark.sql.adaptive.skewJoin`` settings, all are read as plain files,
+        because Spark splits a hot key only where it shuffles both sides. The rows are the same.
+        """
+        tables = {name: self.read(name) for name in names}
+        details = {name: self.details(name) for name in names}
+        bucketed = [name for name in names if "num_buckets" in details[name]]
+        if any(self._has_hot_bucket(details[name]) for name in bucketed):
+            for name in bucketed:
+                reader = self.spark.read.schema(tables[name].schema)
+                tables[name] = reader.parquet(details[name]["location"])
+        return tables
+
+    def details(self, name: str) -> dict:
+        """What the catalog knows about a table or view."""
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier(name)} AS JSON")
+        return json.loads(description.first()[0])
+
     def table(self, spec: TableSpec) -> Table:
         """A table that exists already."""
         return SwappedTable(self, spec) if spec.swapped else Table(self, spec)
@@ -102,6 +126,25 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {staged.identifier} RENAME TO {self.identifier(name)}")
         return self.read(name)
 
+    def _has_hot_bucket(self, details: dict) -> bool:
+        """Compare the largest bucket with the mean of the others, by file sizes alone."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        largest, total = (
+            reader.load(details["location"])
+            .groupBy(F.regexp_extract("path", _BUCKET_IN_PATH, 1))
+            .agg(F.sum("length").alias("bytes"))
+            .agg(F.max("bytes").alias("largest"), F.sum("bytes").alias("total"))
+            .fillna(0)
+            .first()
+        )
+        factor, threshold = (
+            self.spark.conf.get(f"spark.sql.adaptive.skewJoin.{setting}")
+            for setting in ("skewedPartitionFactor", "skewedPartitionThresholdInBytes")
+        )
+        usual = (total - largest) / max(details["num_buckets"] - 1, 1)
+        as_bytes = self.spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+        return largest > max(float(factor) * usual, as_bytes(threshold))
+
 
 @atexit.register
 def drop_temporary_warehouses() -> None:
@@ -216,7 +259,7 @@ class Table:
         return {row.partition.split("=")[1] for row in listed}
 
     def _details(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").first()[0])
+        return self.warehouse.details(self.name)
 
     def _laid_out(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
         """Shuffle rows so that each folder or bucket gets a few well-sized files.

@@ -1,12 +1,13 @@
 import gzip
+import random
 
 import pytest
 
 from starloom import Warehouse
 from starloom.plans.benchmark import bulk_load, colocated, comparison
-from starloom.plans.sales.inputs import OrderTables
+from starloom.plans.sales.inputs import LINEITEM, PART, OrderTables
 from starloom.session import using_settings
-from tests.support import AS_IF_LARGE, final_plan, rows_of
+from tests.support import AS_IF_LARGE, final_plan, frame_of, in_order, rows_of
 
 # All records here, sound or damaged, are made up for the tests.
 LINES = ['1|2|3|1|5.0|0.1|||"a|b"||1997-01-01 00:00:00.000001\n', "2||||||||| O |\n"]
@@ -80,6 +81,31 @@ def test_both_schemas_give_the_same_answers_to_comma_joins(spark, warehouse, tmp
             assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+@pytest.mark.parametrize("hot", [False, True], ids=["even sales", "a best seller"])
+def test_a_question_joins_in_place_unless_a_hot_part_must_be_split(spark, warehouse, hot):
+    chance = random.Random(1)
+    sales = [(0 if hot and n % 3 == 0 else n % 500, chance.random()) for n in range(9000)]
+    lines = [{"l_partkey": part, "l_extendedprice": price} for part, price in sales]
+    parts = [{"p_partkey": part, "p_name": "{bolt}"} for part in range(500)]
+    for spec, rows in [(PART, parts), (LINEITEM, lines[:4500]), (LINEITEM, lines[4500:])]:
+        warehouse.create(bulk_load.LAYOUTS[spec]).append(frame_of(spark, spec.columns, rows))
+    question = """
+        SELECT p_partkey, l_extendedprice FROM lineitem, part
+        WHERE l_partkey = p_partkey AND p_name = '{bolt}'
+    """
+    # Spark splits a hot key between the tasks that read it, so the bucket must exceed one of those.
+    with using_settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "16k"}):
+        answer = comparison.ask(warehouse, question)
+        plan = final_plan(answer)
+        assert rows_of(answer) == in_order(sales)
+    assert ("skew=true" in plan, "Exchange" in plan) == (hot, hot)
+
+
+def test_an_empty_bucketed_table_can_be_asked(warehouse):
+    warehouse.create(bulk_load.LAYOUTS[PART])
+    assert rows_of(comparison.ask(warehouse, "SELECT count(*) FROM part")) == [(0,)]
+
+
 def test_lines_join_products_in_place_with_best_sellers_apart(spark, warehouse, awkward_dir):
     colocated.store_together(warehouse, OrderTables(spark, awkward_dir))
     assert warehouse.read("products").where("best_seller").count() == 1
