@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from starloom.llm.arrays import MULTIPLIER, HashSet, scramble
+
 # What a word that agrees earns, and what a replaced, added or missing word costs.
 MATCH = 2
 PENALTY = 1
@@ -31,3 +33,26 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     stops = (best >> _START_BITS).argmax(axis=1)
     scores, starts = np.divmod(best[np.arange(len(best)), stops], 1 << _START_BITS)
     return scores, starts, stops
+
+
+def score_ceilings(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """For rows of word hashes, scores that :func:`align` cannot exceed, at a fraction of its cost.
+
+    A passage word that the item lacks costs a penalty in any alignment. So do two neighbours that
+    the item has, but nowhere side by side.
+    """
+    known = _in_same_row(passages, items)
+    pairs = (scramble(rows[:, :-1]) + rows[:, 1:] for rows in (passages, items))
+    gaps = np.zeros(known.shape, np.int64)
+    gaps[:, 1:] = PENALTY * (known[:, :-1] & known[:, 1:] & ~_in_same_row(*pairs))
+    gains = np.where(known, MATCH, -PENALTY)
+    totals = np.cumsum(gains - gaps, axis=1)
+    # An alignment does not pay for the gap before its first word.
+    return (totals - np.minimum.accumulate(totals - gains, axis=1)).max(axis=1, initial=0)
+
+
+def _in_same_row(hashes: np.ndarray, members: np.ndarray) -> np.ndarray:
+    salts = np.arange(len(hashes), dtype=np.uint64)[:, None] * MULTIPLIER
+    found = np.zeros(hashes.size, bool)
+    found[HashSet((members + salts).ravel()).find((hashes + salts).ravel())[0]] = True
+    return found.reshape(hashes.shape)

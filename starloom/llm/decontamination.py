@@ -1,8 +1,11 @@
 """Finding benchmark items in a training corpus, also where they were edited or reworded.
 
-A first scan counts in how many documents each n-gram of the benchmark occurs. The rare ones become
-*seeds*. A second scan joins passages to items by their seeds, and aligns each such pair word by
-word. The corpus is never shuffled for this: the items are hashed into blocks, tasks index these,
+The n-grams of the benchmark are its *seeds*, and a first scan counts in how many documents each
+occurs. A second scan joins passages to items by their seeds. A pair with a rare seed is aligned
+word by word. So is a pair with only common seeds, unless a ceiling on its score proves it to be no
+copy. What is found in a document therefore never depends on the other documents.
+
+The corpus is never shuffled for this: the items are hashed into blocks, tasks index these,
 and the indexes go to the executors. All blocks that fit into ``max_copied_bytes`` share one scan,
 and each block beyond that gets a scan of its own. Neither size has any effect on results.
 """
@@ -120,7 +123,7 @@ def _seeded_indexes(
     block_characters: int,
     max_copied_bytes: int,
 ) -> list[Sequence[SharedValue]]:
-    """For each scan the indexes of its blocks, with seeds chosen by counts over all documents."""
+    """For each scan the indexes of its blocks, with seeds marked by counts over all documents."""
     ship_library(documents.sparkSession)
     folder = task_folder(documents.sparkSession)
     common_above = max(criteria.common_share * documents.count(), 10)
@@ -132,7 +135,7 @@ def _seeded_indexes(
         index = ItemIndex(items, criteria)
         frequencies = np.zeros(len(index.ngrams), np.int64)
         frequencies[seen["ngram"].to_numpy()] = seen["count"].to_numpy()
-        index.keep_rare_seeds(frequencies, common_above)
+        index.mark_common_seeds(frequencies, common_above)
         return write_value(index, items["block"][0].as_py(), folder)
 
     blocks = _in_blocks(benchmark, block_characters).groupBy("block")

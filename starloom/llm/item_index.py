@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starloom.llm.alignment import MATCH, align
+from starloom.llm.alignment import MATCH, align, score_ceilings
 from starloom.llm.arrays import HashSet, bounded_runs, expand_ranges, run_starts
 from starloom.llm.texts import Words, strings
 
@@ -21,7 +21,8 @@ class Criteria:
 
     An alignment earns 2 for each word that agrees and loses 1 for each that is replaced, added or
     left out. Its *similarity* is its score over that of a perfect copy. Items of over 200 words are
-    aligned in overlapping parts of that length.
+    aligned in overlapping parts of that length. The two shares only save work, and have no effect
+    on results.
 
     Attributes:
         seed_words: The length of the n-grams. A shorter item is never found.
@@ -29,8 +30,8 @@ class Criteria:
         min_words: However similar, a copy scores as much as this many words in a row, or is whole.
         enough_words: The score of this many words in a row makes a copy, however long the item.
         common_share: An n-gram is common in over this share of the documents, and over ten.
-        spared_share: The largest share of an item's n-grams that are no seeds, the commonest first.
-            A passage that holds more of them is always aligned, even if the corpus is full of it.
+        spared_share: The largest share of an item's n-grams treated as common, the commonest first.
+            A passage with no other seed is spared the alignment if its words cannot score enough.
     """
 
     seed_words: int = 3
@@ -62,29 +63,25 @@ class ItemIndex:
         part, word = expand_ranges(self._starts, counts)
         ngram = self.ngrams.find(hashes[np.searchsorted(first_words, word)])[1]
         self._seeds = np.array([ngram, part, word - self._starts[part]], np.int32)
+        self._is_common = np.zeros(len(ngram), bool)
 
-    def keep_rare_seeds(self, frequencies: np.ndarray, common_above: float) -> None:
-        """Drop each part's commonest n-grams, and sort the others for :meth:`copies_in`."""
+    def mark_common_seeds(self, frequencies: np.ndarray, common_above: float) -> None:
+        """Mark each part's commonest n-grams, and sort all seeds for :meth:`copies_in`."""
         ngram, part, _ = self._seeds
         commonest_first = np.lexsort((-frequencies[ngram], part))
         rank = np.arange(len(part)) - np.searchsorted(part, part) + 1
         spared = rank <= self.criteria.spared_share * np.bincount(part)[part]
         is_common = frequencies[ngram[commonest_first]] > common_above
-        seeds = self._seeds[:, commonest_first[~(spared & is_common)]]
-        self._seeds = np.ascontiguousarray(seeds[:, np.argsort(seeds[0])])
+        by_ngram = np.argsort(ngram[commonest_first])
+        self._seeds = np.ascontiguousarray(self._seeds[:, commonest_first[by_ngram]])
+        self._is_common = (spared & is_common)[by_ngram]
 
     def copies_in(self, words: Words) -> Iterator[tuple[np.ndarray, list]]:
         """Batches of copies: the numbers of their texts, and the columns that describe them."""
-        criteria = self.criteria
         for parts, starts, stops in self._seeded_passages(words):
             lengths = self._lengths[parts]
-            scores, first, last = align(
-                _padded_rows(self._words, self._starts[parts], lengths, padding=0),
-                _padded_rows(words.hashes, starts, stops - starts, padding=1),
-            )
-            needed = (criteria.min_similarity * lengths).clip(max=criteria.enough_words)
-            needed = np.maximum(needed, np.minimum(lengths, criteria.min_words))
-            hits = np.flatnonzero(scores >= MATCH * needed)
+            scores, first, last = align(*self._word_rows(words, parts, starts, stops))
+            hits = np.flatnonzero(scores >= self._needed_scores(parts))
             first, last = (starts + first)[hits], (starts + last - 1)[hits]
             yield words.text_of[first], [
                 self._item_ids.take(parts[hits]),
@@ -99,6 +96,7 @@ class ItemIndex:
 
         A seed says where its part would begin in the text. Rounding that to a multiple of the
         part's length lets the many seeds of one copy agree; the passage reaches well beyond it.
+        Common seeds mostly meet by chance, so their passages are first tested by a score ceiling.
         """
         first_words, hashes = words.ngrams(self.criteria.seed_words)
         places, ngrams = self.ngrams.find(hashes)
@@ -112,11 +110,33 @@ class ItemIndex:
             begin = word - offset - (word - offset - words.borders[text]) % length
             starts = np.maximum(begin - length // 2, words.borders[text])
             stops = np.minimum(begin + 2 * length + length // 2, words.borders[text + 1])
-            order = np.lexsort((stops, starts, part, length))
+            is_common = self._is_common[seed]
+            order = np.lexsort((is_common, stops, starts, part, length))
             distinct = order[run_starts(part[order], starts[order], stops[order])]
+            doubtful, may_match = distinct[is_common[distinct]], ~is_common
+            for batch in bounded_runs(length[doubtful], _WORDS_PER_ALIGNMENT):
+                at = doubtful[batch]
+                ceilings = score_ceilings(*self._word_rows(words, part[at], starts[at], stops[at]))
+                may_match[at] = ceilings >= self._needed_scores(part[at])
+            distinct = distinct[may_match[distinct]]
             for batch in bounded_runs(length[distinct], _WORDS_PER_ALIGNMENT):
                 yield part[distinct[batch]], starts[distinct[batch]], stops[distinct[batch]]
 
+    def _word_rows(
+        self, words: Words, parts: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The word hashes of some parts and of their passages, a row for each."""
+        return (
+            _padded_rows(self._words, self._starts[parts], self._lengths[parts], padding=0),
+            _padded_rows(words.hashes, starts, stops - starts, padding=1),
+        )
+
+    def _needed_scores(self, parts: np.ndarray) -> np.ndarray:
+        """The score that makes a copy of each of some parts."""
+        criteria, lengths = self.criteria, self._lengths[parts]
+        needed = (criteria.min_similarity * lengths).clip(max=criteria.enough_words)
+        return MATCH * np.maximum(needed, np.minimum(lengths, criteria.min_words))
+
 
 def _padded_rows(
     values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, padding: int

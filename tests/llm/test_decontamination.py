@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.llm import queries
-from starloom.llm.alignment import align
+from starloom.llm.alignment import align, score_ceilings
 from starloom.llm.decontamination import (
     drop_contaminated,
     find_benchmark_copies,
@@ -51,6 +51,13 @@ def test_alignment_equals_the_textbook_recurrence(item, passage):
     assert score == plain_score(item, passage) == plain_score(item, passage[start:stop])
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 7), min_size=1, max_size=15)] * 2)
+def test_no_alignment_exceeds_its_ceiling(item, passage):
+    (ceiling,) = score_ceilings(np.array([item], np.uint64), np.array([passage], np.uint64))
+    assert plain_score(item, passage) <= ceiling <= 2 * sum(word in item for word in passage)
+
+
 @pytest.mark.parametrize("block_characters", [10**6, 300])
 def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, block_characters):
     words = ITEMS[1].split()
@@ -85,6 +92,20 @@ def test_a_leak_is_found_however_often_it_was_copied(spark):
     assert "Exchange" not in final_plan(kept)
 
 
+@pytest.mark.parametrize("copies", [1, 11, 2000])
+def test_excerpts_and_heavy_edits_are_found_however_many_documents_share_them(spark, copies):
+    # These leaks are made up for the test. The edited one keeps three words in a row just once.
+    excerpt = ITEMS[3].split()[490:510]
+    edited = ["other" if at and at % 3 == 0 else word for at, word in enumerate(ITEMS[1].split())]
+    phrase = ITEMS[3].split()[40:45]
+    passages = [" ".join(words) for words in (excerpt, edited, phrase)]
+    rows = [(n, surrounded(1000 + n, passages[n % 3])) for n in range(3 * copies)]
+    documents, benchmark = documents_of(spark, rows), benchmark_of(spark, ITEMS.items())
+    found = find_benchmark_copies(documents, benchmark).select("doc_id", "item_id")
+    assert rows_of(found) == [(n, 1 if n % 3 else 3) for n, _ in rows if n % 3 < 2]
+    assert rows_of(drop_contaminated(documents, benchmark)) == rows[2::3]
+
+
 @pytest.mark.parametrize("max_copied_bytes", [10**9, 30_000, 0], ids=["all", "some", "none"])
 def test_no_block_is_missed_however_many_fit_on_the_executors(spark, max_copied_bytes):
     items = [(n, prose(n, 30)) for n in range(700, 724)]
