@@ -94,20 +94,35 @@ def write_delimited(
         location,
         format="csv",
         mode="errorifexists",
-        sep=dialect.delimiter,
         header=dialect.header,
-        lineSep=dialect.line_ending,
-        # A lone null needs its quotes, or else its line would be empty.
-        quoteAll=dialect.quote_all or len(rows.columns) - len(folders) == 1,
         compression=dialect.compression,
-        timestampFormat=f"{_TIME_TO_THE_MICROSECOND}XXX",
-        timestampNTZFormat=_TIME_TO_THE_MICROSECOND,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        **_record_format(dialect, len(rows.columns) - len(folders)),
     )
 
 
+def format_records(rows: DataFrame, dialect: Dialect = CSV) -> DataFrame:
+    """Each row as the text that :func:`write_delimited` stores for it, without the line ending.
+
+    This lets many tasks format the records of a file that only one can write. No header is added.
+    """
+    options = _record_format(dialect, len(rows.columns))
+    return rows.select(F.to_csv(F.struct("*"), options).alias("value"))
+
+
+def _record_format(dialect: Dialect, width: int) -> dict[str, str | bool]:
+    return {
+        "sep": dialect.delimiter,
+        "lineSep": dialect.line_ending,
+        # A lone null needs its quotes, or else its line would be empty.
+        "quoteAll": dialect.quote_all or width == 1,
+        "timestampFormat": f"{_TIME_TO_THE_MICROSECOND}XXX",
+        "timestampNTZFormat": _TIME_TO_THE_MICROSECOND,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+
+
 def read_unquoted_tsv(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
     """Read the named text columns of tab-separated files in which quotes mean nothing.
 

@@ -8,7 +8,13 @@ from pyspark.sql.types import StructType
 from starloom.operators.inference import infer_column_types, read_undeclared
 from starloom.session import using_settings
 from starloom.sources import paths
-from starloom.sources.delimited import Dialect, read_delimited, read_unquoted_tsv, write_delimited
+from starloom.sources.delimited import (
+    Dialect,
+    format_records,
+    read_delimited,
+    read_unquoted_tsv,
+    write_delimited,
+)
 from starloom.sources.json_lines import (
     fields_by_name,
     fields_by_path,
@@ -35,6 +41,19 @@ def test_delimited_files_return_every_character(spark, tmp_path, dialect):
     assert rows_of(read_back) == rows_of(rows.replace("", None))
 
 
+@pytest.mark.parametrize("names", [["first", "n", "at", "last"], ["first"]], ids=["many", "one"])
+def test_formatted_records_equal_the_written_ones(spark, tmp_path, names):
+    dialect, moment = Dialect("|", header=False), datetime(2018, 3, 11, 2, 30, 0, 123456)
+    texts = [*ODD_TEXT, None, "", " padded ", "a|b", "\r", "two\nlines\n", '""', 'ends in \\"']
+    columns = "first STRING, n DOUBLE, at TIMESTAMP_NTZ, last STRING"
+    rows = frame_of(spark, columns, [(text, n / 3, moment, text) for n, text in enumerate(texts)])
+    rows = rows.select(*names).coalesce(1)
+    write_delimited(rows, str(tmp_path / "out"), dialect)
+    (written,) = (tmp_path / "out").glob("*.csv")
+    records = format_records(rows, dialect).collect()
+    assert "".join(f"{text}\n" for (text,) in records).encode() == written.read_bytes()
+
+
 @pytest.mark.parametrize("single_line", [False, True])
 @pytest.mark.parametrize(("delimiter", "width"), [(",", 2), ("\t", 2), (",", 1)])
 def test_blank_records_survive_in_small_and_large_files(
