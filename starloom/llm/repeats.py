@@ -17,24 +17,27 @@ built by :mod:`starloom.llm.collection_bwt`, in shards of bounded size:
 Hashes only decide where a window goes; whether it repeats is decided on its bytes.
 """
 
+import tempfile
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import MULTIPLIER, expand_ranges, run_starts, scramble, whole_groups
+from starloom.llm.arrays import MULTIPLIER, expand_ranges, whole_groups
 from starloom.llm.collection_bwt import build_index
 from starloom.llm.documents import ROW_KEY, join_findings, row_key, spare_name
 from starloom.llm.grouping import bounded_groups, store
-from starloom.llm.tasks import open_folder, ship_library, task_folder
+from starloom.llm.tasks import ship_library
+from starloom.sources.scratch import releasable
 
-_WINDOWS_PER_BLOCK = 1 << 16
+# Just under 2**16, so that a place in a block leaves half of 32 bits to its hash.
+_WINDOWS_PER_BLOCK = 64_000
 _PIECE = ("before", "anchor", "after")
 _OWNED_RANGE = "id_hash long, text_hash long, start long, stop long"
 
@@ -65,17 +68,20 @@ def find_repeats(
         partial(_list_anchors, window=min_bytes), f"{_OWNED_RANGE}, anchor_hash long"
     )
     counted = _counted(anchors.withColumn("copies", F.lit(1)), "anchor_hash")
-    lone = store(_merged(counted.where(F.col("copies") == 1)))
 
     def cut_finer(crowded: DataFrame, depth: int) -> DataFrame:
-        passages = _counted(crowded.withColumn("bytes", F.concat(*_PIECE)), "bytes")
-        return _counted(_pieces(passages, min_bytes, depth), "anchor_hash", *_PIECE)
-
-    pieces = _pieces(store(_doubtful_passages(texts, lone, min_bytes)), min_bytes, depth=0)
-    shards = bounded_groups(pieces, ["anchor_hash"], shard_pieces, cut_finer)
-    index = partial(_unique_windows, window=min_bytes, size=shard_pieces, folder=task_folder(spark))
+        finer = _pieces(_counted(crowded, "bytes"), min_bytes, depth)
+        return _counted(finer, "anchor_hash", "anchor_start", "anchor_length", "bytes")
+
+    with releasable() as release_steps:
+        lone = store(_merged(counted.where(F.col("copies") == 1)))
+        # Sharding reads the pieces up to three times, and cutting them costs more than a scan.
+        pieces = store(_pieces(_doubtful_passages(texts, lone, min_bytes), min_bytes, depth=0))
+        shards = _in_parts(bounded_groups(pieces, ["anchor_hash"], shard_pieces, cut_finer))
+    index = partial(_unique_windows, window=min_bytes, size=shard_pieces)
     lone_ranges = lone.select(*ROW_KEY, F.inline(F.arrays_zip("start", "stop")))
     unique = store(_merged(shards.mapInArrow(index, _OWNED_RANGE).unionByName(lone_ranges)))
+    release_steps()
 
     found = join_findings(documents, unique.select(*ROW_KEY, F.struct("start", "stop").alias(name)))
     repeated = _gaps(F.col(name), F.octet_length("text") - (min_bytes - 1))
@@ -167,13 +173,25 @@ def _doubtful_passages(texts: DataFrame, lone: DataFrame, window: int) -> DataFr
 
 def _pieces(passages: DataFrame, window: int, depth: int) -> DataFrame:
     """Cut passages into pieces. With depth, an anchor grows to be its whole window."""
-    cut = partial(_list_pieces, window=window, anchor=window - window // 4 ** (depth + 1))
+    anchor = window - window // 4 ** (depth + 1)
+    cut = partial(_list_pieces, window=window, anchor=anchor)
     columns = """
-        id_hash long, text_hash long, start long, copies long,
-        before binary, anchor binary, after binary
+        id_hash long, text_hash long, start long, copies long, bytes binary, anchor_start int
     """
     pieces = passages.select(*ROW_KEY, "start", "copies", "bytes").mapInArrow(cut, columns)
-    return pieces.withColumn("anchor_hash", F.xxhash64("anchor"))
+    anchor_hash = F.xxhash64(F.substr("bytes", F.col("anchor_start") + 1, F.lit(anchor)))
+    return pieces.withColumns({"anchor_length": F.lit(anchor), "anchor_hash": anchor_hash})
+
+
+def _in_parts(pieces: DataFrame) -> DataFrame:
+    """Split each piece into its ``anchor`` and the bytes ``before`` and ``after`` it."""
+    start, length = F.col("anchor_start"), F.col("anchor_length")
+    parts = {
+        "before": F.substr("bytes", F.lit(1), start),
+        "anchor": F.substr("bytes", start + 1, length),
+        "after": F.substr("bytes", start + length + 1),
+    }
+    return pieces.withColumns(parts).drop("bytes", "anchor_start", "anchor_length")
 
 
 class _Runs(NamedTuple):
@@ -201,16 +219,16 @@ def _list_pieces(
     for batch in batches:
         data, offsets = _buffers(batch["bytes"])
         for runs in _anchor_runs(batch["bytes"], window, anchor):
-            cuts = runs.starts, runs.anchor_starts, runs.anchor_starts + anchor
-            borders = offsets[runs.rows] + np.array([*cuts, runs.stops + window - 1])
-            kinds = _slices(data, borders[0], borders[-1]).dictionary_encode().indices.to_numpy()
+            borders = offsets[runs.rows] + np.array([runs.starts, runs.stops + window - 1])
+            pieces = _slices(data, *borders).dictionary_encode()
+            kinds = pieces.indices.to_numpy()
             firsts = np.unique(kinds, return_index=True)[1]
             copies = np.bincount(kinds, batch["copies"].to_numpy()[runs.rows]).astype(np.int64)
 
             columns = {name: batch[name].take(runs.rows[firsts]) for name in (*ROW_KEY, "start")}
             columns |= {"start": pc.add(columns["start"], runs.starts[firsts]), "copies": copies}
-            for name, (starts, stops) in zip(_PIECE, pairwise(borders[:, firsts])):
-                columns[name] = _slices(data, starts, stops)
+            anchor_starts = (runs.anchor_starts - runs.starts)[firsts].astype(np.int32)
+            columns |= {"bytes": pieces.dictionary, "anchor_start": anchor_starts}
             yield pa.record_batch(columns)
 
 
@@ -225,22 +243,31 @@ def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array
 def _anchor_runs(values: pa.Array, window: int, anchor: int) -> Iterator[_Runs]:
     """Divide all windows of some byte strings into runs, a block of fixed size at a time."""
     data, offsets = _buffers(values)
-    place_bits = np.uint64(0xFFFFFFFF)
+    bases = np.array([[MULTIPLIER], [pow(int(MULTIPLIER), -1, 1 << 64)]], np.uint64)
+    powers, scales = np.cumprod(np.repeat(bases, _WINDOWS_PER_BLOCK + window, axis=1), axis=1)
     for low in range(offsets[0], offsets[-1] - window + 1, _WINDOWS_PER_BLOCK):
         high = min(low + _WINDOWS_PER_BLOCK, offsets[-1] - window + 1)
-        hashes = data[low : high + window - 1].astype(np.uint64)
-        for step in _doubling_steps(anchor):
-            hashes = hashes[:-step] * np.uint64(pow(int(MULTIPLIER), step, 1 << 64)) + hashes[step:]
-        hashes = scramble(hashes)
-        least = (hashes & ~place_bits) | np.arange(len(hashes), dtype=np.uint64)
+        # A hash is a difference of running sums of bytes times powers, scaled back.
+        sums = np.zeros(high + window - low, np.uint64)
+        sums[1:] = data[low : high + window - 1]
+        sums *= powers[: len(sums)]
+        np.cumsum(sums, out=sums)
+        hashes = sums[anchor:] - sums[:-anchor]
+        hashes *= scales[: len(hashes)]
+
+        place_bits = len(hashes).bit_length()
+        least = (hashes >> (32 + place_bits)).astype(np.uint32) << place_bits
+        least |= np.arange(len(hashes), dtype=np.uint32)
         for step in _doubling_steps(window - anchor + 1):
             least = np.minimum(least[:-step], least[step:])
 
-        starts = np.union1d(run_starts(least) + low, offsets[(offsets > low) & (offsets < high)])
+        opens = np.append(True, least[1:] != least[:-1])
+        opens[offsets[slice(*np.searchsorted(offsets, (low, high)))] - low] = True
+        starts = np.flatnonzero(opens) + low
         rows = np.searchsorted(offsets, starts, "right") - 1
         stops = np.minimum(np.append(starts[1:], high), offsets[rows + 1] - window + 1)
         rows, starts, stops = (column[starts < stops] for column in (rows, starts, stops))
-        places = (least[starts - low] & place_bits).view(np.int64)
+        places = least[starts - low].astype(np.int64) % (1 << place_bits)
         base = offsets[rows]
         yield _Runs(rows, starts - base, stops - base, places + low - base, hashes[places])
 
@@ -254,7 +281,7 @@ def _doubling_steps(width: int) -> Iterator[int]:
 
 
 def _unique_windows(
-    batches: Iterable[pa.RecordBatch], window: int, size: int, folder: str
+    batches: Iterable[pa.RecordBatch], window: int, size: int
 ) -> Iterator[pa.RecordBatch]:
     """The ranges of windows that occur once, from pieces that are sorted by anchor."""
     for table, _ in whole_groups(batches, ["anchor_hash"], size):
@@ -270,7 +297,7 @@ def _unique_windows(
         compared = np.flatnonzero(np.bincount(labels)[labels] > 1)
         if unique[compared].any():
             shard = pieces.take(compared), labels[compared]
-            unique[compared] &= ~_repeated_windows(*shard, window, counts.max(), folder)
+            unique[compared] &= ~_repeated_windows(*shard, window, counts.max())
 
         rows, edges = np.nonzero(np.diff(unique, axis=1, prepend=False, append=False))
         borders = pieces["start"].to_numpy()[rows] + edges
@@ -279,7 +306,7 @@ def _unique_windows(
 
 
 def _repeated_windows(
-    pieces: pa.RecordBatch, labels: np.ndarray, window: int, count: int, folder: str
+    pieces: pa.RecordBatch, labels: np.ndarray, window: int, count: int
 ) -> np.ndarray:
     """Index a shard and say, for the first ``count`` windows of each piece, whether they recur.
 
@@ -307,9 +334,10 @@ def _repeated_windows(
     symbols = pool[expand_ranges(part_starts.ravel(), part_lengths.ravel())[1]]
     lengths = part_lengths.sum(axis=1)
     shortened = window - _lengths(pieces["anchor"]) + _LABEL_LENGTH
-    index = build_index(
-        symbols, np.cumsum(lengths) - lengths, lengths, int(shortened.max()), *open_folder(folder)
-    )
+    starts, cap = np.cumsum(lengths) - lengths, int(shortened.max())
+    # The index rewrites its files for every column and no other task reads them: keep them local.
+    with tempfile.TemporaryDirectory(prefix="starloom-") as folder:
+        index = build_index(symbols, starts, lengths, cap, LocalFileSystem(), folder)
     return index.longest_matches(count)[np.argsort(longest_first)] >= shortened[:, None]
 
 

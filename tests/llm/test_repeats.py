@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyarrow.fs import LocalFileSystem
 
-from starloom.llm import queries
+from starloom.llm import queries, repeats
 from starloom.llm.collection_bwt import build_index
 from starloom.llm.repeats import find_repeats, remove_repeats
+from starloom.sources import scratch
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_only_replaced,
@@ -81,6 +82,27 @@ def test_popular_passages_around_the_length_limit_are_split_over_small_shards(sp
     assert_matches_brute_force(spark, rows, 200, shard_pieces=8)
 
 
+def test_passages_are_cut_once_although_an_anchor_is_crowded(spark, monkeypatch):
+    passages, list_pieces = spark.sparkContext.accumulator(0), repeats._list_pieces
+
+    def counting(batches, window, anchor):
+        for batch in batches:
+            passages.add(len(batch) if anchor == 150 else 0)
+            yield from list_pieces([batch], window, anchor)
+
+    monkeypatch.setattr(repeats, "_list_pieces", counting)
+    rows = [(n, "a" * (300 + n)) for n in range(12)]
+    assert_matches_brute_force(spark, rows, 200, shard_pieces=1)
+    assert passages.value == len(rows)
+
+
+def test_only_the_result_stays_in_shared_storage(spark, monkeypatch, tmp_path):
+    repeats.ship_library(spark)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    assert_matches_brute_force(spark, [(n, f"{n}{prose(1, 80)}{n}") for n in range(3)], 200)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_windows_longer_than_a_byte_can_count(spark):
     passage = prose(1, 400)
     rows = [(1, f"<{passage[:1299]}>"), (2, f"({passage})"), (3, f"[{passage[-1300:]}]")]
