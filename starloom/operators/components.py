@@ -59,18 +59,23 @@ def _large_star(links: DataFrame) -> DataFrame:
     centres = _neighbourhoods(links).select(
         F.col("node").alias("low"), F.least("node", "smallest").alias("centre")
     )
-    return links.join(reshuffled(centres), "low").select("high", F.col("centre").alias("low"))
+    return _with_centres(links, centres, "low").select("high", F.col("centre").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     centres = links.groupBy("high").agg(F.min("low").alias("centre"))
     moved = F.when(F.col("low") == F.col("centre"), F.col("high")).otherwise(F.col("low"))
-    return links.join(reshuffled(centres), "high").select(
+    return _with_centres(links, centres, "high").select(
         moved.alias("high"), F.col("centre").alias("low")
     )
 
 
+def _with_centres(links: DataFrame, centres: DataFrame, end: str) -> DataFrame:
+    """Both sides grow with the graph, so neither is collected for a broadcast in every pass."""
+    return links.join(reshuffled(centres).hint("merge"), end)
+
+
 def _merge_locally(links: DataFrame) -> DataFrame:
     """Replace the edges within each task by stars that connect the same nodes."""
 

@@ -29,6 +29,7 @@ def product_families(reviews: DataFrame) -> DataFrame:
     totals = members.groupBy("family_id").agg(
         F.count("*").alias("family_size"), F.sum("reviews").alias("family_reviews")
     )
-    return members.join(reshuffled(totals), "family_id").select(
+    # There can be as many families as products, so their totals are never broadcast.
+    return members.join(reshuffled(totals).hint("merge"), "family_id").select(
         "product_id", "family_id", "family_size", "family_reviews"
     )

@@ -2,9 +2,10 @@ import random
 
 import pytest
 
+from starloom.operators import components
 from starloom.operators.components import connected_components
 from starloom.session import using_settings
-from tests.support import AS_IF_LARGE, flood_fill, frame_of, rows_of
+from tests.support import AS_IF_LARGE, final_plan, flood_fill, frame_of, rows_of
 
 
 def shuffled_chain(length):
@@ -34,3 +35,10 @@ def test_components_equal_a_flood_fill(spark, edges):
         found = connected_components(frame_of(spark, "a STRING, b STRING", edges), "a", "b")
     links = [(a, b) for a, b in edges if b is not None and a != b]
     assert rows_of(found) == sorted(flood_fill(links).items())
+
+
+def test_a_pass_broadcasts_neither_links_nor_centres(spark):
+    links = frame_of(spark, "high INT, low INT", [(2, 1), (3, 2)])
+    rewired = components._small_star(components._large_star(links))
+    assert "BroadcastExchange" not in final_plan(rewired)
+    assert rows_of(rewired) == [(2, 1), (3, 1)]

@@ -1,7 +1,8 @@
 from collections import Counter
 
 from starloom.plans.reviews import columnar, queries
-from tests.support import flood_fill, rows_of, run_sql, write_file
+from starloom.plans.reviews.families import product_families
+from tests.support import final_plan, flood_fill, frame_of, rows_of, run_sql, write_file
 
 
 def test_files_are_appended_with_a_real_list(warehouse, tmp_path):
@@ -31,3 +32,10 @@ def test_families_equal_a_flood_fill(spark, data_dir):
     assert rows_of(queries.review_product_families(spark, data_dir)) == sorted(
         (product, family, sizes[family], reviews[family]) for product, family in family_of.items()
     )
+
+
+def test_family_totals_are_not_broadcast(spark):
+    columns = "product_id STRING, similar_product_ids ARRAY<STRING>"
+    families = product_families(frame_of(spark, columns, [("B", ["A"]), ("B", []), ("C", None)]))
+    assert "BroadcastExchange" not in final_plan(families)
+    assert rows_of(families) == [("A", "A", 2, 2), ("B", "A", 2, 2), ("C", "C", 1, 1)]
