@@ -68,8 +68,8 @@ def hashed_plays(plays: DataFrame, records: DataFrame) -> DataFrame:
     """
     second = utc_clock(F.col("start_time")).cast("string")
     songplay_id = F.md5(F.concat(F.col("session_id").cast("string"), second))
-    identified = plays.withColumn("songplay_id", songplay_id)
-    return identified.join(_as_played(records), _FULL_MATCH, "left")
+    matched = plays.join(_as_played(records), _FULL_MATCH, "left")
+    return matched.withColumn("songplay_id", songplay_id)
 
 
 def first_songs(records: DataFrame) -> DataFrame:

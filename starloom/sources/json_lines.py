@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Every ``*.json`` file at any depth counts; marker files and folder names do not.
-TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+# Every ``*.json`` or ``*.json.gz`` file at any depth counts; marker files and folder names do not.
+TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{json,json.gz}"}
 
 _JSON_PATH = re.compile(r"\$(\.(?P<dotted>[^.\[]+)|\['(?P<bracketed>[^']+)'\])(?P<deeper>.*)")
 

@@ -26,6 +26,10 @@ _COMPRESSION = "zstd"
 # folder, that would include the tasks of an application that was killed.
 _OWN_ATTEMPT = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
 
+# A task whose rows belong to few partitions keeps a file open for each, rather than sort and spill
+# all of its rows. Beyond this many, Spark sorts the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 # Spark ends the name of a bucket's file with the bucket's number, as in ``_00003.c000.parquet``.
 _BUCKET_IN_PATH = r"_([0-9]+)\.[^/_]*$"
 
@@ -232,8 +236,8 @@ class Table:
 
         A row of any other partition fails the call before anything is replaced. Repeating the
         call changes nothing, which is what makes retries and reruns safe. The table must be
-        partitioned by a single date or number column. Rows need no shuffle if they are ``grouped``
-        already, as when each input file belongs to one partition.
+        partitioned by a single date or number column. Rows need no shuffle or sort by partition if
+        they are ``grouped`` already, as when each input file belongs to one partition.
         """
         (column,) = self.spec.partition_by
         message = F.format_string("Partition %s is not of this load", F.col(column).cast("string"))
@@ -244,7 +248,9 @@ class Table:
         location = self.location if rerun else None
         folders = {value: paths.join(location, f"{column}={value}") for value in rerun}
         earlier = {value: paths.names_in(self.spark, folder) for value, folder in folders.items()}
-        self._insert(self._laid_out(checked, grouped or len(values) == 1), overwrite=True)
+        grouped = grouped or len(values) == 1
+        with using_settings(rows.sparkSession, _OPEN_FILES if grouped else {}):
+            self._insert(self._laid_out(checked, grouped), overwrite=True)
         # The overwrite does not touch a partition for which there are no rows any more.
         for value, folder in folders.items():
             if paths.names_in(self.spark, folder) == earlier[value]:
@@ -272,6 +278,8 @@ class Table:
             bucket = F.pmod(F.hash(spec.bucket_by), F.lit(self._details()["num_buckets"]))
             bucketed = rows.withColumn("_bucket", bucket)
             return bucketed.hint("rebalance", *spec.partition_by, "_bucket")
+        if grouped and not spec.sort_by:
+            return rows
         if spec.partition_by:
             in_folders = rows if grouped else rows.hint("rebalance", *spec.partition_by)
             return in_folders.sortWithinPartitions(*spec.partition_by, *spec.sort_by)

@@ -203,3 +203,11 @@ def test_manifests_count_matching_files_only(spark, tmp_path):
         (date(2018, 11, 1), 3, 2, 10),
         (date(2018, 11, 2), 1, 2, 3),
     ]
+
+
+def test_a_json_tree_may_hold_gzip_files(spark, tmp_path):
+    (tmp_path / "plain.json").write_text('{"id": "1"}\n')
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b'{"id": "2"}\n'))
+    (tmp_path / "notes.txt.gz").write_bytes(gzip.compress(b"no record"))
+    assert rows_of(read_json_tree(spark, str(tmp_path), "id STRING")) == [("1",), ("2",)]
+    assert rows_of(fields_by_name(spark, str(tmp_path), ["id"])) == [("1",), ("2",)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starloom import TableSpec, Warehouse
 from starloom.session import using_settings
 from starloom.sources.warehouse import drop_temporary_warehouses
-from tests.support import AS_IF_LARGE, final_plan, frame_of, rows_of
+from tests.support import AS_IF_LARGE, final_plan, frame_of, rows_of, stage_totals
 
 PLAIN = TableSpec("items", "day INT, id BIGINT, name STRING")
 DAILY = replace(PLAIN, partition_by=("day",))
@@ -102,6 +102,23 @@ def test_rows_of_other_partitions_are_refused(spark, warehouse, foreign):
     assert rows_of(table.read()) == [(1, 10, "a"), (2, 20, "b")]
 
 
+def items_of_days(spark, days):
+    return spark.range(400, numPartitions=1).selectExpr(f"id % {days} AS day", "id", "'a' AS name")
+
+
+def test_grouped_rows_are_neither_shuffled_nor_sorted(spark, warehouse):
+    table, rows = warehouse.create(DAILY), items_of_days(spark, 3)
+    totals = stage_totals(spark, lambda: table.replace_partitions(rows, range(3), grouped=True))
+    assert totals == {"shuffled": 0, "buffered": 0}
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_a_task_may_fill_more_partitions_than_it_keeps_files_open(spark, warehouse):
+    table, rows = warehouse.create(DAILY), items_of_days(spark, 40)
+    table.replace_partitions(rows, range(40), grouped=True)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_a_rerun_computes_its_rows_once(spark, warehouse):
     calls = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda day: calls.add(1) or day, "int").asNondeterministic()

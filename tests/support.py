@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
@@ -92,6 +93,26 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stage_totals(spark: SparkSession, action: Callable[[], object]) -> dict[str, int]:
+    """Run an action and give the bytes that its stages ``shuffled``, and ``buffered`` to sort."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+    assert stages
+    return {
+        "shuffled": sum(stage.shuffleWriteBytes() for stage in stages),
+        "buffered": sum(stage.peakExecutionMemory() for stage in stages),
+    }
+
+
 def fail_on_call(monkeypatch, owner: object, name: str, call: int) -> None:
     """Imitate a stop: the function's given call, counted from 1, raises after doing its work."""
     function, calls = getattr(owner, name), itertools.count(1)
