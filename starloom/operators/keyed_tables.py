@@ -91,8 +91,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All current rows. Tasks are cut by size, so that a hot bucket is shared out."""
-        complete = F.col("batch_id").isin(self._batch_ids())
-        return self._winners(self._batches.read_unbucketed().where(complete))
+        stored = self._batch_ids()
+        writes = self._batches.read_unbucketed().where(F.col("batch_id").isin(stored))
+        # A batch holds each key once, so a single one needs no shuffle to find the winners.
+        return self._winners(writes) if len(stored) > 1 else writes.drop("batch_id")
 
     def look_up(self, *values: object, many: bool = False) -> DataFrame:
         """The current rows whose leading key columns equal ``values``, as a plain lazy query.

@@ -85,10 +85,17 @@ def read_delimited(
 
 
 def write_delimited(
-    rows: DataFrame, location: str, dialect: Dialect = CSV, folders: Sequence[str] = ()
+    rows: DataFrame,
+    location: str,
+    dialect: Dialect = CSV,
+    folders: Sequence[str] = (),
+    gather: bool = True,
 ) -> None:
-    """Write UTF-8 files to a new location, in one folder per value of ``folders`` if given."""
-    if folders:
+    """Write UTF-8 files to a new location, in one folder per value of ``folders`` if given.
+
+    With ``gather`` a shuffle gives each folder few files; without it every task adds its own.
+    """
+    if folders and gather:
         rows = rows.hint("rebalance", *folders)
     rows.write.partitionBy(*folders).save(
         location,

@@ -89,3 +89,13 @@ def test_lookups_by_any_leading_key_columns_write_nothing(albums, monkeypatch, m
 def test_one_key_is_read_from_one_bucket_without_a_shuffle(albums):
     plan = final_plan(albums.look_up(1970))
     assert "SelectedBucketsCount: 1 out of 8" in plan and "Exchange" not in plan
+
+
+def test_a_single_or_compacted_batch_is_read_without_a_shuffle(spark, albums):
+    assert "Exchange" not in final_plan(albums.read())
+    albums.upsert(frame_of(spark, ALBUMS.columns, [(1970, "artist 8", "reissue")]))
+    merged = rows_of(albums.read())
+    assert len(merged) == 60 and (1970, "artist 8", "reissue") in merged
+    albums.compact()
+    assert "Exchange" not in final_plan(albums.read())
+    assert rows_of(albums.read()) == merged
