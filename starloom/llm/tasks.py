@@ -1,21 +1,15 @@
 """Running this package's numpy code inside Spark tasks."""
 
-import io
-import re
-import uuid
-import zipfile
 from collections.abc import Callable
-from functools import lru_cache
-from importlib import resources
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.texts import strings, text_runs
-from starloom.sources import paths
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.executors import open_folder, ship_library, task_folder
+
+__all__ = ["map_texts", "open_folder", "readable_text", "ship_library", "task_folder"]
 
 
 def map_texts(
@@ -37,38 +31,3 @@ def map_texts(
 def readable_text() -> Column:
     """The ``text`` column in a form that Python can always decode."""
     return F.make_valid_utf8("text").alias("text")
-
-
-@lru_cache(maxsize=1)
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, so that it need not be installed there."""
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as sources:
-        waiting = [("starloom", resources.files("starloom"))]
-        while waiting:
-            name, entry = waiting.pop()
-            if entry.is_dir():
-                waiting += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                sources.writestr(name, entry.read_bytes())
-    location = paths.join(scratch_folder(spark), f"starloom-{uuid.uuid4().hex}.zip")
-    file_system, path = paths.hadoop_path(spark, location)
-    stream = file_system.create(path)
-    stream.write(archive.getvalue())
-    stream.close()
-    spark.sparkContext.addPyFile(_uri(spark, location))
-
-
-def task_folder(spark: SparkSession) -> str:
-    """A new folder in shared storage for files that tasks write through :func:`open_folder`."""
-    return _uri(spark, scratch_folder(spark))
-
-
-def open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Reach a folder that Hadoop named, from inside a task."""
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
-def _uri(spark: SparkSession, location: str) -> str:
-    file_system, path = paths.hadoop_path(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()

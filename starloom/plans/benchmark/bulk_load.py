@@ -11,6 +11,7 @@ from starloom.plans.sales.inputs import CUSTOMER, LINEITEM, NATION, ORDERS, PART
 from starloom.session import run_together
 from starloom.sources import paths
 from starloom.sources.delimited import Dialect, read_delimited
+from starloom.sources.gzip_parts import gzip_parts
 from starloom.sources.tables import TableSpec
 from starloom.sources.warehouse import Warehouse
 
@@ -64,12 +65,18 @@ def load_schemas(
 def load_single_file(warehouse: Warehouse, location: str) -> None:
     """Load order lines that came as one gzip file.
 
-    Gzip cannot be split, so one task has to inflate it; ask for several files where possible. That
-    task deals out the cells as text, and many tasks type, check and write them.
+    A large file is cut into parts, which many tasks parse, type, check and write. Any other is read
+    by one task that deals out its cells as text. Either way the file is inflated in order, so
+    several files load faster.
     """
+    spark = warehouse.spark
     as_text = StructType([StructField(name, StringType()) for name in LINEITEM.column_names])
-    cells = read_delimited(warehouse.spark, location, as_text, GZIP_PARTS).hint("rebalance")
-    warehouse.recreate(SINGLE_FILE_LINEITEM).append(cells.select(*map(_typed, LINEITEM.schema)))
+    with gzip_parts(spark, location, GZIP_PARTS) as parts:
+        cells = read_delimited(spark, parts or location, as_text, GZIP_PARTS)
+        if not parts:
+            cells = cells.hint("rebalance")
+        lines = cells.select(*map(_typed, LINEITEM.schema))
+        warehouse.recreate(SINGLE_FILE_LINEITEM).append(lines)
 
 
 def _typed(field: StructField) -> Column:

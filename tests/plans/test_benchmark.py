@@ -7,7 +7,8 @@ from starloom import Warehouse
 from starloom.plans.benchmark import bulk_load, colocated, comparison
 from starloom.plans.sales.inputs import LINEITEM, PART, OrderTables
 from starloom.session import using_settings
-from tests.support import AS_IF_LARGE, final_plan, frame_of, in_order, rows_of
+from starloom.sources.delimited import read_delimited
+from tests.support import AS_IF_LARGE, final_plan, frame_of, in_order, rows_of, stage_totals
 
 # All records here, sound or damaged, are made up for the tests.
 LINES = ['1|2|3|1|5.0|0.1|||"a|b"||1997-01-01 00:00:00.000001\n', "2||||||||| O |\n"]
@@ -64,6 +65,36 @@ def test_a_single_file_is_typed_and_written_by_many_tasks(spark, warehouse, tmp_
     assert (stored.count(), len(stored.inputFiles())) == (400, 8)
 
 
+def many_lines(count):
+    chance = random.Random(1)
+    return "".join(f'{n}|2|3|1|5.0|{chance.random()}|||"a\n""{n}""|"| é |\n' for n in range(count))
+
+
+def test_a_large_single_file_is_parsed_by_many_tasks(spark, warehouse, tmp_path):
+    source = write_gzip(tmp_path / "in", {"lines.gz": many_lines(30_000)})
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        totals = stage_totals(spark, lambda: bulk_load.load_single_file(warehouse, source))
+    stored = warehouse.read("lineitem_single_file")
+    whole = read_delimited(spark, source, LINEITEM.schema, bulk_load.GZIP_PARTS)
+    assert rows_of(stored) == rows_of(whole)
+    assert totals["shuffled"] == 0 and len(stored.inputFiles()) > 4
+
+
+@pytest.mark.parametrize(
+    ("line", "error"),
+    [
+        ("not|a|line\n", "MALFORMED_RECORD|FAILED_READ_FILE"),
+        (LINES[0].replace("5.0", "five"), "Malformed l_quantity: 'five'"),
+    ],
+    ids=["too few cells", "wrong type"],
+)
+def test_a_malformed_record_fails_a_large_single_file(spark, warehouse, tmp_path, line, error):
+    source = write_gzip(tmp_path / "in", {"lines.gz": many_lines(10_000) + line})
+    small_tasks = using_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"})
+    with small_tasks, pytest.raises(Exception, match=error):
+        bulk_load.load_single_file(warehouse, source)
+
+
 def test_both_schemas_give_the_same_answers_to_comma_joins(spark, warehouse, tmp_path):
     sold = {"lineitem0002_part_00.gz": "1|2|3|2|5.0|100.0|0.02||||\n"}
     laid_out = Warehouse(spark, str(tmp_path / "laid_out"))
